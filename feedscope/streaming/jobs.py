@@ -7,11 +7,10 @@ or ``timeout`` seconds pass, and returns the result as a batch DataFrame read
 from the query's sink. Rerunning with the same work folder resumes from the
 checkpoint: lines already processed are not counted again.
 
-Event-time lateness follows Spark's watermark: each micro-batch is one
+Event-time lateness is judged per landed file: each micro-batch is one
 landed file, and a post is late when its ``created_at`` is more than the
-allowed delay before the greatest ``created_at`` of earlier batches. Late
-rows are dropped per row by a deduplication on the line key, which holds
-state only for rows inside the watermark.
+allowed delay before the greatest ``created_at`` of earlier batches
+(:class:`Lateness`).
 """
 
 from __future__ import annotations
@@ -234,32 +233,55 @@ def dedupe_posts(lines: DataFrame, work: str, timeout: float | None = None) -> D
 
 # --------------------------------------------------------------- event time
 
-def on_time_posts(lines: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Posts with ``created_at`` not more than ``delay`` before the watermark.
+class Lateness:
+    """Drop posts created more than ``delay_us`` before the greatest earlier
+    ``created_at``, where earlier means a previous micro-batch (landed file).
 
-    Spark drops a row whose event time is at or below the watermark (the
-    greatest earlier ``created_at`` minus the delay); one extra millisecond of
-    delay makes a post exactly ``delay`` old still on time. Deduplicating on
-    the unique line key removes nothing else and releases its state as the
-    watermark passes.
+    Spark's own watermark filters late rows against the watermark of the
+    batch before last, which lags one landed file behind; this filter keeps
+    the greatest creation time so far in a one-row table per batch under
+    ``path`` and applies it to the next batch exactly. A replayed batch reads
+    the same previous row and rewrites its own, so replays change nothing.
     """
-    posts = feed_posts(lines).where(F.col("created_at").isNotNull())
-    return (posts.withWatermark("created_at", f"{delay} 1 millisecond")
-            .dropDuplicates(["file_name", "line_no", "created_at"]))
 
-
-def _windowed_counts(lines: DataFrame, work: str, window: F.Column, timeout: float | None) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, delay_us: int):
+        self.spark, self.path, self.delay_us = spark, path, delay_us
+
+    def previous_max(self, batch_id: int):
+        if not _exists(self.spark, self.path):
+            return None
+        seen = (self.spark.read.schema("max_us bigint, batch_id bigint").parquet(self.path)
+                .where(F.col("batch_id") < batch_id))
+        return seen.agg(F.max("max_us")).first()[0]
+
+    def on_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        prev = self.previous_max(batch_id)
+        posts = batch.where(F.col("created_at").isNotNull())
+        now = posts.agg(F.max(F.unix_micros("created_at"))).first()[0]
+        running = max(v for v in (prev, now) if v is not None) if (prev or now) else None
+        (self.spark.createDataFrame([(running,)], "max_us bigint")
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+        if prev is None:
+            return posts
+        return posts.where(F.unix_micros("created_at") >= F.lit(prev - self.delay_us))
+
+
+def _windowed_counts(lines: DataFrame, work: str, window: F.Column, timeout: float | None,
+                     delay_us: int = 2 * 3600 * 1_000_000) -> DataFrame:
     spark = _spark(lines)
+    late = Lateness(spark, f"{work}/watermark", delay_us)
+    out = f"{work}/deltas"
 
-    def per_window(batch: DataFrame) -> DataFrame:
-        occ = _hashtags(batch, ("created_at",)).select(window.alias("w"), "hashtag")
-        return (occ.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "hashtag", "n"))
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        occ = _hashtags(late.on_time(batch, batch_id), ("created_at",)).select(window.alias("w"), "hashtag")
+        (occ.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n")
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        batch.unpersist()
 
-    out = f"{work}/deltas"
-    runner.run(on_time_posts(lines), f"{work}/checkpoint", timeout, output_mode="append",
-               foreach_batch=batch_writer(out, per_window))
+    posts = feed_posts(lines).select("created_at", "text")
+    runner.run(posts, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
     schema = "window_start timestamp, window_end timestamp, hashtag string, n bigint"
     if not _exists(spark, out):
         return _empty(spark, schema)
@@ -277,7 +299,7 @@ def hashtag_sliding_windows(lines: DataFrame, work: str, timeout: float | None =
 
 
 def author_sessions(lines: DataFrame, work: str, gap_minutes: int = 30,
-                    timeout: float | None = None) -> DataFrame:
+                    timeout: float | None = None, delay_us: int = 2 * 3600 * 1_000_000) -> DataFrame:
     """Activity sessions per author over on-time posts.
 
     The stream lands each batch's on-time posts; sessions are then formed with
@@ -285,16 +307,23 @@ def author_sessions(lines: DataFrame, work: str, gap_minutes: int = 30,
     continues the session; ``session_end`` is the last post plus the gap.
     """
     spark = _spark(lines)
-    on_time = on_time_posts(lines).where(F.col("author_id").isNotNull()).select("author_id", "created_at")
+    late = Lateness(spark, f"{work}/watermark", delay_us)
     out = f"{work}/posts"
-    runner.run(on_time, f"{work}/checkpoint", timeout, output_mode="append",
-               foreach_batch=batch_writer(out))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        (late.on_time(batch, batch_id).select("author_id", "created_at")
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        batch.unpersist()
+
+    posts = feed_posts(lines).where(F.col("author_id").isNotNull()).select("author_id", "created_at")
+    runner.run(posts, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
     schema = "author_id string, session_start timestamp, session_end timestamp, posts bigint"
     if not _exists(spark, out):
         return _empty(spark, schema)
-    posts = spark.read.schema("author_id string, created_at timestamp, batch_id bigint").parquet(out)
+    rows = spark.read.schema("author_id string, created_at timestamp, batch_id bigint").parquet(out)
     gap = f"{gap_minutes} minutes 1 millisecond"
-    sessions = posts.groupBy("author_id", F.session_window("created_at", gap).alias("s")).agg(
+    sessions = rows.groupBy("author_id", F.session_window("created_at", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("posts"), F.max("created_at").alias("last"))
     return sessions.select("author_id", F.col("s.start").alias("session_start"),
                            (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
