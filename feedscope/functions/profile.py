@@ -72,31 +72,70 @@ def screen_name_field(line: Column) -> Column:
     return F.when(name != "", name)
 
 
+def clean_list_body(content: Column) -> Column:
+    """A list body with every item trimmed and unquoted in place.
+
+    White space next to a comma or an end is removed, then one pair of double
+    quotes enclosing a whole item; the same result as trimming and unquoting
+    each item, done in two passes over the line instead of two per item.
+    """
+    tight = F.regexp_replace(content, r"\s*,\s*|^\s+|\s+$", ",")
+    tight = F.regexp_replace(tight, r"^,|,$", "")
+    return F.regexp_replace(tight, r'(^|,)"([^,]*)"(?=,|$)', "$1$2")
+
+
 def list_items(content: Column) -> Column:
     """Items of a bracketed list body: split on commas, trimmed, unquoted,
     empties dropped; order and repeats kept."""
-    items = F.transform(F.split(content, ","), lambda x: unquote(trim_space(x)))
-    return F.filter(items, lambda x: x != "")
+    return F.filter(F.split(clean_list_body(content), ","), lambda x: x != "")
+
+
+def last_group_body(line: Column) -> Column:
+    """Text inside the line's last ``[...]`` group; empty when there is none.
+
+    String functions find the last ``[`` and the ``]`` after it without a
+    backtracking scan of the line; only a line whose last ``[`` is never
+    closed falls back to the regular expression.
+    """
+    tail = F.substring_index(line, "[", -1)
+    closed = line.contains("[") & tail.contains("]")
+    return F.when(closed, F.substring_index(tail, "]", 1)).otherwise(
+        F.regexp_extract(line, _LAST_GROUP_ITEMS, 1))
 
 
 def last_group_items(line: Column) -> Column:
     """Items of the line's last ``[...]`` group (the friend ids); empty when none."""
-    body = F.regexp_extract(line, _LAST_GROUP_ITEMS, 1)
-    return F.when(line.rlike(_LAST_GROUP_ITEMS), list_items(body)).otherwise(
-        F.array().cast("array<string>"))
+    return list_items(last_group_body(line))
+
+
+def first_group_body(line: Column) -> Column:
+    """Text inside the line's first ``[...]`` group; empty when there is none."""
+    after = F.substr(line, F.instr(line, "[") + 1)
+    closed = line.contains("[") & after.contains("]")
+    return F.when(closed, F.substring_index(after, "]", 1)).otherwise(F.lit(""))
 
 
 def first_group_items(line: Column) -> Column:
-    body = F.regexp_extract(line, _FIRST_GROUP_ITEMS, 1)
-    return F.when(line.rlike(_FIRST_GROUP_ITEMS), list_items(body)).otherwise(
-        F.array().cast("array<string>"))
+    return list_items(first_group_body(line))
 
 
 def masked_fields(line: Column) -> Column:
-    """Comma fields of the line once the first and last bracketed groups are masked."""
+    """Comma fields of the line once the first and last bracketed groups are masked.
+
+    The usual line (a closed first group, then a closed last group) is cut
+    by positions; other shapes use the equivalent regular expressions.
+    """
+    first_open = F.instr(line, "[")
+    first_close = F.locate("]", line, first_open + 1)
+    last_open = F.length(line) - F.instr(F.reverse(line), "[") + 1
+    last_close = F.locate("]", line, last_open + 1)
+    usual = (first_open > 0) & (first_close > 0) & (last_open > first_close) & (last_close > 0)
+    cut = F.concat(F.substr(line, F.lit(1), first_open - 1), F.lit(_TAGS_MARK),
+                   F.substr(line, first_close + 1, last_open - first_close - 1), F.lit(_FRIENDS_MARK),
+                   F.substr(line, last_close + 1))
     two = F.regexp_replace(line, _TWO_GROUPS, f"$1{_TAGS_MARK}$2{_FRIENDS_MARK}$3")
     one = F.regexp_replace(line, _ONE_GROUP, f"$1{_TAGS_MARK}")
-    masked = F.when(line.rlike(_TWO_GROUPS), two).otherwise(one)
+    masked = F.when(usual, cut).when(line.rlike(_TWO_GROUPS), two).otherwise(one)
     return F.split(masked, ",", -1)
 
 

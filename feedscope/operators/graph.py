@@ -48,11 +48,13 @@ def recommend_by_shared_friends(line_friends: DataFrame, screen_name: str, k: in
         raise ValueError("a target screen name is required")
     target = F.lit(screen_name)
     target_friends = (line_friends.where(F.col("screen_name") == target)
-                      .select(F.explode("friends").alias("friend")).distinct())
+                      .select(F.explode_outer("friends").alias("friend"))
+                      .where(F.col("friend").isNotNull()).distinct())
     candidate_edges = (line_friends
                        .where(F.col("screen_name").isNotNull() & (F.col("screen_name") != target)
                               & F.col("id").isNotNull())
-                       .select("id", F.explode("friends").alias("friend")).distinct())
+                       .select("id", F.explode_outer("friends").alias("friend"))
+                       .where(F.col("friend").isNotNull()).distinct())
     shared = candidate_edges.join(broadcast_if_small(target_friends), "friend", "left_semi")
     return ranked(shared.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "n", "id", k)
 

@@ -111,3 +111,39 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
      .coalesce(1).write.option("lineSep", "\n").text(sample))
     fields = FD.schema_fields(FD.infer_feed_schema(spark, sample))
     return spark.createDataFrame(fields, "field string, type string")
+
+
+# ------------------------------------------------------ DuckDB reference SQL
+# A line is a post when it is a JSON object whose ``data`` is an object.
+
+FEED_POSTS_CTE = r"""
+WITH parsed AS (
+  SELECT file_name, line_no, landed_at, value,
+         CASE WHEN json_valid(value) THEN json_type(value) END AS top_type,
+         CASE WHEN json_valid(value) THEN json_type(value, '$.data') END AS data_type,
+         CASE WHEN json_valid(value) THEN json_type(value, '$.errors') END AS errors_type
+  FROM feed_lines),
+feed_posts AS (
+  SELECT file_name, line_no, landed_at,
+         json_extract_string(value, '$.data.id') AS id,
+         json_extract_string(value, '$.data.text') AS text,
+         json_extract_string(value, '$.data.author_id') AS author_id,
+         TRY_CAST(json_extract_string(value, '$.data.created_at') AS TIMESTAMPTZ) AS created_at,
+         json_extract_string(value, '$.data.lang') AS lang,
+         TRY_CAST(json_extract(value, '$.data.public_metrics.like_count') AS BIGINT) AS like_count
+  FROM parsed WHERE top_type = 'OBJECT' AND data_type = 'OBJECT'),
+feed_tokens AS (
+  SELECT * FROM (
+    SELECT file_name, line_no, landed_at, id, created_at,
+           unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS token
+    FROM feed_posts) WHERE token <> ''),
+lexicon AS (
+  SELECT DISTINCT word FROM negative_words WHERE word IS NOT NULL AND word <> '')
+"""
+
+READ_FEED_POSTS_SQL = FEED_POSTS_CTE + """
+SELECT file_name, line_no, id, text, author_id, created_at, lang, like_count FROM feed_posts"""
+FEED_VOLUME_PER_HOUR_SQL = """
+SELECT date_trunc('hour', landed_at) AS hour, count(DISTINCT file_name) AS files, count(*) AS lines,
+       sum(octet_length(encode(value)) + 1)::BIGINT AS bytes
+FROM feed_lines GROUP BY 1"""

@@ -91,11 +91,13 @@ def follow_edges(profile_lines: DataFrame) -> DataFrame:
 
     Self edges and friends without a profile line are kept. The distinct
     hashes on both columns, so accounts followed from everywhere do not skew it.
+    ``explode_outer`` keeps the optimizer from inferring a filter on the
+    parsed list, which would parse every line twice.
     """
     return (line_friends(profile_lines)
             .where(F.col("id").isNotNull())
-            .select("id", F.explode("friends").alias("friend"))
-            .distinct())
+            .select("id", F.explode_outer("friends").alias("friend"))
+            .where(F.col("friend").isNotNull()).distinct())
 
 
 def export_date(file_name) -> F.Column:

@@ -1,0 +1,66 @@
+"""Final results of the streaming replays against batch statements over all feed lines."""
+
+import os
+
+import pytest
+
+from feedscope.plans import feed as FP
+from feedscope.plans import streams as S
+
+from .conftest import duck, rows_of, sql_rows
+
+STREAMS = ["trending_hashtags_stream", "negative_words_stream", "stream_top_liked_posts",
+           "stream_url_counts", "stream_hashtag_upsert", "stream_flagged_posts", "stream_late_posts",
+           "feed_file_health", "stream_dedupe_posts", "stream_hashtag_windows", "stream_author_sessions"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_matches_batch_sql(spark, tiny_dir, name):
+    got = rows_of(getattr(S, name)(spark, tiny_dir))
+    assert got == sql_rows(duck(tiny_dir), getattr(S, name.upper() + "_SQL"))
+    assert got
+
+
+@pytest.mark.parametrize("name", ["read_feed_posts", "feed_volume_per_hour"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_feed_batch_jobs(spark, data_root, name, sf):
+    d = os.path.join(data_root, sf)
+    got = rows_of(getattr(FP, name)(spark, d))
+    assert got == sql_rows(duck(d), getattr(FP, name.upper() + "_SQL"))
+
+
+def test_sliding_windows_cover_each_post_four_times(spark, tiny_dir):
+    hourly = S.stream_hashtag_windows(spark, tiny_dir)
+    sliding = S.stream_hashtag_sliding_windows(spark, tiny_dir)
+    assert sliding.groupBy().sum("n").first()[0] == 4 * hourly.groupBy().sum("n").first()[0]
+
+
+def test_heavy_hitters_within_bounds(spark, tiny_dir):
+    con = duck(tiny_dir)
+    exact = dict(con.execute(FP.FEED_POSTS_CTE + """SELECT token, count(*) FROM feed_tokens
+        WHERE starts_with(token, '#') GROUP BY 1""").fetchall())
+    total = sum(exact.values())
+    got = {r.hashtag: r.n_est for r in S.approx_heavy_hashtags(spark, tiny_dir).collect()}
+    for tag, n in exact.items():
+        if n >= 0.005 * total:
+            assert tag in got
+    for tag, est in got.items():
+        assert exact[tag] >= 0.004 * total
+        assert abs(exact[tag] - est) <= 0.001 * total
+
+
+def test_compaction_keeps_freshest_like_count(spark, tiny_dir):
+    got = {r.id: r.like_count for r in FP.compact_feed_archive(spark, tiny_dir).collect()}
+    con = duck(tiny_dir)
+    want = dict(con.execute(FP.FEED_POSTS_CTE + """
+        SELECT id, max(like_count) FROM (
+          SELECT data.id AS id, data.public_metrics.like_count AS like_count FROM post_archive
+          WHERE data.id IS NOT NULL
+          UNION ALL SELECT id, like_count FROM feed_posts WHERE id IS NOT NULL) GROUP BY id""").fetchall())
+    assert got == want
+
+
+def test_upsert_archive_rerun_is_stable(spark, tiny_dir, work):
+    first = FP.upsert_archive(spark, tiny_dir, f"{work}/archive")
+    second = FP.upsert_archive(spark, tiny_dir, f"{work}/archive")
+    assert rows_of(spark.read.parquet(first)) == rows_of(spark.read.parquet(second))
