@@ -135,11 +135,11 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """
     tags = posts.select(F.array_sort(F.array_distinct(X.hashtag_tokens("text"))).alias("t"))
     tags = tags.where(F.size("t") >= 2)
-    idx = F.sequence(F.lit(0), F.size("t") - 1)
-    pairs = tags.select(F.explode(F.flatten(F.transform(
-        idx, lambda i: F.transform(F.slice("t", i + 2, F.size("t")),
-                                   lambda b: F.struct(F.element_at("t", i + 1).alias("a"), b.alias("b")))))).alias("p"))
-    return count_by(pairs.select("p.a", "p.b"), ["a", "b"])
+    # posexplode materialises the sorted tags once per row; each tag is then
+    # paired with the tags after it, so pairs come out with a < b.
+    firsts = tags.select("t", F.posexplode("t").alias("pos", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("t", F.col("pos") + 2, F.size("t"))).alias("b"))
+    return count_by(pairs, ["a", "b"])
 
 
 def hashtag_counts_by_hour(posts: DataFrame) -> DataFrame:

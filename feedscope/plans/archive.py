@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.similarity import near_duplicate_groups
 from ..operators import engagement as E
 from ..operators import sketches as S
 from ..operators import text as T
@@ -321,3 +322,8 @@ HASHTAG_PAIRS_SQL = POSTS_CTE + """
   WHERE starts_with(token, '#') GROUP BY 1, 2)
 SELECT x.tag AS a, y.tag AS b, count(*) AS n FROM row_tags x JOIN row_tags y
 ON x.rid = y.rid AND x.tag < y.tag GROUP BY 1, 2"""
+
+
+def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of archived posts whose texts are near copies (templates, light edits)."""
+    return near_duplicate_groups(posts(spark, data_dir))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.similarity import als_recommendations
 from ..operators import graph as G
 from ..operators import iterative as I
 from ..operators import profiles as PR
@@ -171,3 +172,8 @@ FOLLOW_DEGREE_DISTRIBUTION_SQL = EDGES_CTE + """
 deg AS (SELECT id, count(*) AS d FROM edges GROUP BY 1)
 SELECT coalesce(d, 0) AS out_degree, count(*) AS users FROM users LEFT JOIN deg USING (id)
 GROUP BY 1 ORDER BY 1"""
+
+
+def als_follow_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten learned follow recommendations per user from an implicit ALS model."""
+    return als_recommendations(edges(spark, data_dir))
