@@ -126,10 +126,13 @@ def masked_fields(line: Column) -> Column:
     by positions; other shapes use the equivalent regular expressions.
     """
     first_open = F.instr(line, "[")
-    first_close = F.locate("]", line, first_open + 1)
+    first_close_rel = F.instr(F.substr(line, first_open + 1), "]")
+    first_close = first_open + first_close_rel
     last_open = F.length(line) - F.instr(F.reverse(line), "[") + 1
-    last_close = F.locate("]", line, last_open + 1)
-    usual = (first_open > 0) & (first_close > 0) & (last_open > first_close) & (last_close > 0)
+    last_close_rel = F.instr(F.substr(line, last_open + 1), "]")
+    last_close = last_open + last_close_rel
+    usual = ((first_open > 0) & (first_close_rel > 0) & (last_open > first_close)
+             & (last_close_rel > 0))
     cut = F.concat(F.substr(line, F.lit(1), first_open - 1), F.lit(_TAGS_MARK),
                    F.substr(line, first_close + 1, last_open - first_close - 1), F.lit(_FRIENDS_MARK),
                    F.substr(line, last_close + 1))

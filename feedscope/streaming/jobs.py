@@ -97,14 +97,31 @@ def negative_words(lines: DataFrame, lexicon: DataFrame, work: str, timeout: flo
 
 
 def top_liked_posts(lines: DataFrame, work: str, k: int = 20, timeout: float | None = None) -> DataFrame:
-    """Top ``k`` posts by their greatest like count seen so far."""
+    """Top ``k`` posts by their greatest like count seen so far.
+
+    A post's greatest like count only grows, so the ``k``-th best value never
+    falls and a post outside the board can only enter it in a batch that
+    raises its own count. Each batch therefore merges its per-post maxima
+    into the previous board alone: the state is ``k`` rows, not every post.
+    """
     spark = _spark(lines)
-    posts = feed_posts(lines).where(F.col("id").isNotNull() & F.col("like_count").isNotNull())
-    best = posts.groupBy("id").agg(F.max("like_count").alias("like_count"))
     out = f"{work}/boards"
-    runner.run(ranked(best, "like_count", "id", k), f"{work}/checkpoint", timeout,
-               output_mode="complete", foreach_batch=batch_writer(out))
     schema = "id string, like_count bigint"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy("id").agg(F.max("like_count").alias("like_count"))
+        if _exists(spark, out):
+            prev = (spark.read.schema(schema + ", batch_id bigint").parquet(out)
+                    .where(F.col("batch_id") < batch_id))
+            last = prev.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                best = best.unionByName(prev.where(F.col("batch_id") == last).drop("batch_id"))
+        board = ranked(best.groupBy("id").agg(F.max("like_count").alias("like_count")), "like_count", "id", k)
+        board.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    posts = feed_posts(lines).where(F.col("id").isNotNull() & F.col("like_count").isNotNull())
+    runner.run(posts.select("id", "like_count"), f"{work}/checkpoint", timeout, output_mode="append",
+               foreach_batch=merge)
     if not _exists(spark, out):
         return _empty(spark, schema)
     return ranked(latest_snapshot(spark, out, schema), "like_count", "id", k)

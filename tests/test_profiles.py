@@ -101,3 +101,24 @@ def test_graph_jobs_match_reference_sql(spark, data_root, name, sf):
     got = rows_of(getattr(PG, name)(spark, d))
     assert got == sql_rows(duck(d), getattr(PG, name.upper() + "_SQL"))
     assert got
+
+
+# Made-up lines with missing, unclosed and nested brackets.
+ODD_SHAPES = ["a,b,[x],1,2,c,3,t,[y, z]", "a,b,c", "a,[x,y", "a,b,[x]", "a,[x],[y],[z]", "[",
+              "a,b,[x],1,2,c,3,t,[y", "a,b,[x[y],1,2,c,3,t,[z]w", "", "a,b,]x[,1,[2]"]
+
+
+def test_string_cuts_equal_regex_cuts(spark):
+    from pyspark.sql import functions as F
+
+    from feedscope.functions import profile as P
+    df = spark.createDataFrame([(s,) for s in ODD_SHAPES], "line string")
+    line = F.col("line")
+    two = F.regexp_replace(line, P._TWO_GROUPS, f"$1{P._TAGS_MARK}$2{P._FRIENDS_MARK}$3")
+    one = F.regexp_replace(line, P._ONE_GROUP, f"$1{P._TAGS_MARK}")
+    ref = F.split(F.when(line.rlike(P._TWO_GROUPS), two).otherwise(one), ",", -1)
+    rows = df.select((P.masked_fields(line) == ref).alias("m"),
+                     (P.last_group_body(line) == F.regexp_extract(line, P._LAST_GROUP_ITEMS, 1)).alias("b"),
+                     (P.first_group_body(line) == F.regexp_extract(line, P._FIRST_GROUP_ITEMS, 1)).alias("f")
+                     ).collect()
+    assert all(r.m and r.b and r.f for r in rows)
