@@ -58,3 +58,15 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/feedscope/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def session(checkpoint_dir: str | None = None) -> SparkSession:
+    """The session a launcher configured (``spark-submit`` sets the master), or
+    a local one when no master is configured."""
+    from pyspark import SparkConf
+    if SparkConf().contains("spark.master"):
+        builder = SparkSession.builder.config("spark.sql.session.timeZone", "UTC")
+        if checkpoint_dir:
+            builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
+        return builder.getOrCreate()
+    return local_session(checkpoint_dir=checkpoint_dir)

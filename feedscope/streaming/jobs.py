@@ -16,7 +16,7 @@ allowed delay before the greatest ``created_at`` of earlier batches
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -25,7 +25,7 @@ from ..operators.lexicon import small_word_list
 from ..operators.ranking import ranked
 from ..sources.feed import classify_feed_lines, feed_posts
 from . import runner
-from .sinks import batch_writer, latest_per_key, latest_snapshot, summed_per_key
+from .sinks import batch_writer, latest_per_key, latest_snapshot
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -285,24 +285,49 @@ class Lateness:
 
 def _windowed_counts(lines: DataFrame, work: str, window: F.Column, timeout: float | None,
                      delay_us: int = 2 * 3600 * 1_000_000) -> DataFrame:
+    """On-time hashtag counts per event-time window, with bounded state.
+
+    Each batch adds its counts to the open windows of the previous batch.
+    A window whose end is at or before the watermark (greatest creation time
+    so far minus the delay) can receive no more on-time posts: it is appended
+    once, final, to ``closed`` and dropped from the open state, so the state
+    only holds windows inside the watermark horizon. Both tables are written
+    per batch with overwrite, so a replayed batch changes nothing.
+    """
     spark = _spark(lines)
     late = Lateness(spark, f"{work}/watermark", delay_us)
-    out = f"{work}/deltas"
+    state_path, closed_path = f"{work}/open", f"{work}/closed"
+    schema = "window_start timestamp, window_end timestamp, hashtag string, n bigint"
+    key = ["window_start", "window_end", "hashtag"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         occ = _hashtags(late.on_time(batch, batch_id), ("created_at",)).select(window.alias("w"), "hashtag")
-        (occ.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n")
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        counts = (occ.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "hashtag", "n"))
+        if _exists(spark, state_path):
+            prev = (spark.read.schema(schema + ", batch_id bigint").parquet(state_path)
+                    .where(F.col("batch_id") < batch_id))
+            last = prev.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                counts = counts.unionByName(prev.where(F.col("batch_id") == last).drop("batch_id"))
+        merged = counts.groupBy(*key).agg(F.sum("n").cast("bigint").alias("n")).persist()
+        mark = late.previous_max(batch_id + 1)
+        watermark = F.lit(mark - delay_us).cast("bigint") if mark is not None else F.lit(None).cast("bigint")
+        is_closed = F.coalesce(F.unix_micros("window_end") <= watermark, F.lit(False))
+        merged.where(is_closed).write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
+        merged.where(~is_closed).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        merged.unpersist()
         batch.unpersist()
 
     posts = feed_posts(lines).select("created_at", "text")
     runner.run(posts, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
-    schema = "window_start timestamp, window_end timestamp, hashtag string, n bigint"
-    if not _exists(spark, out):
+    if not _exists(spark, state_path):
         return _empty(spark, schema)
-    return summed_per_key(spark, out, ["window_start", "window_end", "hashtag"], "n", schema)
+    closed = spark.read.schema(schema + ", batch_id bigint").parquet(closed_path).drop("batch_id")
+    still_open = latest_snapshot(spark, state_path, schema)
+    return closed.unionByName(still_open)
 
 
 def hashtag_windows(lines: DataFrame, work: str, timeout: float | None = None) -> DataFrame:
@@ -315,34 +340,66 @@ def hashtag_sliding_windows(lines: DataFrame, work: str, timeout: float | None =
     return _windowed_counts(lines, work, F.window("created_at", "1 hour", "15 minutes"), timeout)
 
 
+SESSION_SCHEMA = "author_id string, session_start timestamp, last timestamp, posts bigint"
+
+
+def merge_sessions(parts: DataFrame, gap_us: int) -> DataFrame:
+    """Merge session pieces ``(author_id, session_start, last, posts)`` of each
+    author: a piece starting at most ``gap_us`` after the latest end so far
+    continues that session. Work per author is bounded by its open sessions
+    and the posts of one batch."""
+    w = Window.partitionBy("author_id").orderBy("session_start", "last")
+    reach = F.max(F.unix_micros("last")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach.isNull() | (F.unix_micros("session_start") - reach > gap_us), 1).otherwise(0)
+    numbered = (parts.withColumn("_new", starts)
+                .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return numbered.groupBy("author_id", "_sid").agg(
+        F.min("session_start").alias("session_start"), F.max("last").alias("last"),
+        F.sum("posts").cast("bigint").alias("posts")).drop("_sid")
+
+
 def author_sessions(lines: DataFrame, work: str, gap_minutes: int = 30,
                     timeout: float | None = None, delay_us: int = 2 * 3600 * 1_000_000) -> DataFrame:
-    """Activity sessions per author over on-time posts.
+    """Activity sessions per author over on-time posts, with bounded state.
 
-    The stream lands each batch's on-time posts; sessions are then formed with
-    ``session_window``. A post at most ``gap_minutes`` after the previous one
-    continues the session; ``session_end`` is the last post plus the gap.
+    A post at most ``gap_minutes`` after the previous one continues the
+    session; ``session_end`` is the last post plus the gap. Open sessions are
+    kept per batch; one whose last post plus the gap lies before the
+    watermark can never grow again, so it is appended once to ``closed`` and
+    leaves the state.
     """
     spark = _spark(lines)
     late = Lateness(spark, f"{work}/watermark", delay_us)
-    out = f"{work}/posts"
+    state_path, closed_path = f"{work}/open", f"{work}/closed"
+    gap_us = gap_minutes * 60 * 1_000_000
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        (late.on_time(batch, batch_id).select("author_id", "created_at")
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        posts = late.on_time(batch, batch_id).select(
+            "author_id", F.col("created_at").alias("session_start"), F.col("created_at").alias("last"),
+            F.lit(1).cast("bigint").alias("posts"))
+        if _exists(spark, state_path):
+            prev = (spark.read.schema(SESSION_SCHEMA + ", batch_id bigint").parquet(state_path)
+                    .where(F.col("batch_id") < batch_id))
+            last_batch = prev.agg(F.max("batch_id")).first()[0]
+            if last_batch is not None:
+                posts = posts.unionByName(prev.where(F.col("batch_id") == last_batch).drop("batch_id"))
+        merged = merge_sessions(posts, gap_us).persist()
+        mark = late.previous_max(batch_id + 1)
+        closed = (F.unix_micros("last") + gap_us < F.lit(mark - delay_us)) if mark is not None else F.lit(False)
+        merged.where(closed).write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
+        merged.where(~closed).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        merged.unpersist()
         batch.unpersist()
 
-    posts = feed_posts(lines).where(F.col("author_id").isNotNull()).select("author_id", "created_at")
-    runner.run(posts, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
+    stream = feed_posts(lines).where(F.col("author_id").isNotNull()).select("author_id", "created_at")
+    runner.run(stream, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
     schema = "author_id string, session_start timestamp, session_end timestamp, posts bigint"
-    if not _exists(spark, out):
+    if not _exists(spark, state_path):
         return _empty(spark, schema)
-    rows = spark.read.schema("author_id string, created_at timestamp, batch_id bigint").parquet(out)
-    gap = f"{gap_minutes} minutes 1 millisecond"
-    sessions = rows.groupBy("author_id", F.session_window("created_at", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("posts"), F.max("created_at").alias("last"))
-    return sessions.select("author_id", F.col("s.start").alias("session_start"),
+    done = spark.read.schema(SESSION_SCHEMA + ", batch_id bigint").parquet(closed_path).drop("batch_id")
+    sessions = done.unionByName(latest_snapshot(spark, state_path, SESSION_SCHEMA))
+    return sessions.select("author_id", "session_start",
                            (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
                            "posts")
 

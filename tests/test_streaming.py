@@ -91,3 +91,17 @@ def test_landing_round_trip(spark, tiny_dir):
     want = sorted(r.value[:-1] if r.value.endswith("\r") else r.value
                   for r in read_table(spark, tiny_dir, "feed_lines").select("value").collect())
     assert got == want
+
+
+def test_closed_windows_leave_the_state(spark, work):
+    files = FILES + [("f4", h(15), [("2026-03-06T14:00:00.000Z", "#z")])]
+    landed = f"{work}/landed"
+    land_line_records(spark, make_lines(spark, files), landed)
+    result = {(r.window_start, r.hashtag): r.n for r in
+              J.hashtag_windows(line_record_stream(spark, landed), f"{work}/w").collect()}
+    assert result == {(h(9), "#a"): 2, (h(9), "#b"): 2, (h(11), "#a"): 1, (h(14), "#z"): 1}
+    last_open = spark.read.parquet(f"{work}/w/open").where("batch_id = 3").collect()
+    assert {(r.window_start, r.hashtag) for r in last_open} == {(h(14), "#z")}
+    closed = spark.read.parquet(f"{work}/w/closed").collect()
+    assert sorted((r.window_start, r.hashtag, r.n) for r in closed) == [
+        (h(9), "#a", 2), (h(9), "#b", 2), (h(11), "#a", 1)]
