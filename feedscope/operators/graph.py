@@ -54,9 +54,16 @@ def recommend_by_shared_friends(line_friends: DataFrame, screen_name: str, k: in
                        .where(F.col("screen_name").isNotNull() & (F.col("screen_name") != target)
                               & F.col("id").isNotNull())
                        .select("id", F.explode_outer("friends").alias("friend"))
-                       .where(F.col("friend").isNotNull()).distinct())
-    shared = candidate_edges.join(broadcast_if_small(target_friends), "friend", "left_semi")
-    return ranked(shared.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "n", "id", k)
+                       .where(F.col("friend").isNotNull()))
+    # One user's friend list is small next to the graph: fetched once (with a
+    # bound), it is matched as a hash set; beyond the bound, a semi join.
+    small = target_friends.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(small) <= MAX_BROADCAST_ROWS:
+        shared = candidate_edges.where(F.col("friend").isin([r.friend for r in small]))
+    else:
+        shared = candidate_edges.join(target_friends, "friend", "left_semi")
+    counts = shared.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    return ranked(counts, "n", "id", k)
 
 
 def friends_of_friends(edges: DataFrame, targets: DataFrame, k: int = 20) -> DataFrame:

@@ -11,13 +11,13 @@ from ..operators import graph as G
 from ..operators import iterative as I
 from ..operators import profiles as PR
 from ..sources import profiles as SP
-from ..sources.tables import read_table
+from ..sources.tables import read_table, with_parallelism
 
 DEFAULT_TARGET = "Harbor_Daily"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profile_lines")
+    return with_parallelism(read_table(spark, data_dir, "profile_lines"))
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:
