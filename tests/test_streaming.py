@@ -105,3 +105,29 @@ def test_closed_windows_leave_the_state(spark, work):
     closed = spark.read.parquet(f"{work}/w/closed").collect()
     assert sorted((r.window_start, r.hashtag, r.n) for r in closed) == [
         (h(9), "#a", 2), (h(9), "#b", 2), (h(11), "#a", 1)]
+
+
+def _land_more(spark, files, landed, tag):
+    import os
+    import shutil
+    land_line_records(spark, make_lines(spark, files), f"{landed}-{tag}")
+    for d in os.listdir(f"{landed}-{tag}"):
+        if d.startswith("file_name="):
+            shutil.copytree(f"{landed}-{tag}/{d}", f"{landed}/{d}")
+
+
+def test_windows_and_sessions_survive_a_restart(spark, work):
+    files = FILES + [("f4", h(15), [("2026-03-06T14:00:00.000Z", "#z"), ("2026-03-06T14:20:00.000Z", "#a")])]
+    once = f"{work}/once"
+    land_line_records(spark, make_lines(spark, files), once)
+    want_w = sorted(map(tuple, J.hashtag_windows(line_record_stream(spark, once), f"{work}/w1").collect()))
+    want_s = sorted(map(tuple, J.author_sessions(line_record_stream(spark, once), f"{work}/s1").collect()))
+    parts = f"{work}/parts"
+    land_line_records(spark, make_lines(spark, files[:2]), parts)
+    J.hashtag_windows(line_record_stream(spark, parts), f"{work}/w2").collect()
+    J.author_sessions(line_record_stream(spark, parts), f"{work}/s2").collect()
+    _land_more(spark, files[2:], parts, "more")
+    got_w = sorted(map(tuple, J.hashtag_windows(line_record_stream(spark, parts), f"{work}/w2").collect()))
+    got_s = sorted(map(tuple, J.author_sessions(line_record_stream(spark, parts), f"{work}/s2").collect()))
+    assert got_w == want_w
+    assert got_s == want_s
