@@ -25,7 +25,7 @@ from ..operators.lexicon import small_word_list
 from ..operators.ranking import ranked
 from ..sources.feed import classify_feed_lines, feed_posts
 from . import runner
-from .sinks import batch_writer, latest_per_key, latest_snapshot
+from .sinks import batch_writer, latest_per_key, latest_snapshot, previous_batch
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -110,12 +110,9 @@ def top_liked_posts(lines: DataFrame, work: str, k: int = 20, timeout: float | N
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy("id").agg(F.max("like_count").alias("like_count"))
-        if _exists(spark, out):
-            prev = (spark.read.schema(schema + ", batch_id bigint").parquet(out)
-                    .where(F.col("batch_id") < batch_id))
-            last = prev.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                best = best.unionByName(prev.where(F.col("batch_id") == last).drop("batch_id"))
+        prev = previous_batch(spark, out, batch_id, schema)
+        if prev is not None:
+            best = best.unionByName(prev)
         board = ranked(best.groupBy("id").agg(F.max("like_count").alias("like_count")), "like_count", "id", k)
         board.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
@@ -265,11 +262,9 @@ class Lateness:
         self.spark, self.path, self.delay_us = spark, path, delay_us
 
     def previous_max(self, batch_id: int):
-        if not _exists(self.spark, self.path):
-            return None
-        seen = (self.spark.read.schema("max_us bigint, batch_id bigint").parquet(self.path)
-                .where(F.col("batch_id") < batch_id))
-        return seen.agg(F.max("max_us")).first()[0]
+        """The greatest creation time (microseconds) of batches before ``batch_id``."""
+        prev = previous_batch(self.spark, self.path, batch_id, "max_us bigint")
+        return None if prev is None else prev.agg(F.max("max_us")).first()[0]
 
     def on_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
         prev = self.previous_max(batch_id)
@@ -306,12 +301,9 @@ def _windowed_counts(lines: DataFrame, work: str, window: F.Column, timeout: flo
         counts = (occ.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("n"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "hashtag", "n"))
-        if _exists(spark, state_path):
-            prev = (spark.read.schema(schema + ", batch_id bigint").parquet(state_path)
-                    .where(F.col("batch_id") < batch_id))
-            last = prev.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                counts = counts.unionByName(prev.where(F.col("batch_id") == last).drop("batch_id"))
+        prev = previous_batch(spark, state_path, batch_id, schema)
+        if prev is not None:
+            counts = counts.unionByName(prev)
         merged = counts.groupBy(*key).agg(F.sum("n").cast("bigint").alias("n")).persist()
         mark = late.previous_max(batch_id + 1)
         watermark = F.lit(mark - delay_us).cast("bigint") if mark is not None else F.lit(None).cast("bigint")
@@ -378,12 +370,9 @@ def author_sessions(lines: DataFrame, work: str, gap_minutes: int = 30,
         posts = late.on_time(batch, batch_id).select(
             "author_id", F.col("created_at").alias("session_start"), F.col("created_at").alias("last"),
             F.lit(1).cast("bigint").alias("posts"))
-        if _exists(spark, state_path):
-            prev = (spark.read.schema(SESSION_SCHEMA + ", batch_id bigint").parquet(state_path)
-                    .where(F.col("batch_id") < batch_id))
-            last_batch = prev.agg(F.max("batch_id")).first()[0]
-            if last_batch is not None:
-                posts = posts.unionByName(prev.where(F.col("batch_id") == last_batch).drop("batch_id"))
+        prev = previous_batch(spark, state_path, batch_id, SESSION_SCHEMA)
+        if prev is not None:
+            posts = posts.unionByName(prev)
         merged = merge_sessions(posts, gap_us).persist()
         mark = late.previous_max(batch_id + 1)
         closed = (F.unix_micros("last") + gap_us < F.lit(mark - delay_us)) if mark is not None else F.lit(False)
@@ -427,14 +416,10 @@ def heavy_hashtags(lines: DataFrame, work: str, counters: int = 2000, share: flo
         occ = _hashtags(batch).groupBy("hashtag").agg(F.count(F.lit(1)).alias("c"))
         batch_total = occ.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
         prev_counts, prev_total = None, 0
-        if _exists(spark, out):
-            prev = spark.read.schema(_summary_schema() + ", batch_id bigint").parquet(out) \
-                .where(F.col("batch_id") < batch_id)
-            last = prev.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev = prev.where(F.col("batch_id") == last)
-                prev_total = prev.agg(F.max("total")).first()[0] or 0
-                prev_counts = prev.where(F.col("hashtag").isNotNull()).select("hashtag", "c")
+        prev = previous_batch(spark, out, batch_id, _summary_schema())
+        if prev is not None:
+            prev_total = prev.agg(F.max("total")).first()[0] or 0
+            prev_counts = prev.where(F.col("hashtag").isNotNull()).select("hashtag", "c")
         merged = occ if prev_counts is None else occ.unionByName(prev_counts)
         merged = merged.groupBy("hashtag").agg(F.sum("c").cast("bigint").alias("c"))
         cut_rows = merged.orderBy(F.col("c").desc()).limit(counters + 1).select("c").collect()

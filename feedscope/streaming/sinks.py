@@ -56,3 +56,33 @@ def summed_per_key(spark: SparkSession, path: str, key: list[str], value: str =
     """For each key, the sum of the deltas written by all micro-batches."""
     df = _batches(spark, path, schema)
     return df.groupBy(*key).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+    """Rows written by the latest committed micro-batch before ``batch_id``.
+
+    Batch ids are consecutive, so the folder of ``batch_id - 1`` is read
+    directly; only when it is missing is the folder listed for the latest
+    earlier batch. The cost does not grow with the age of the stream.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if batch_id <= 0 or not fs.exists(root):
+        return None
+
+    def committed(b: int) -> bool:
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={b}/_SUCCESS"))
+
+    best = batch_id - 1 if committed(batch_id - 1) else None
+    if best is None:
+        ids = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("batch_id=") and int(name[9:]) < batch_id and committed(int(name[9:])):
+                ids.append(int(name[9:]))
+        best = max(ids) if ids else None
+    if best is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={best}")
