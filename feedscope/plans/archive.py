@@ -327,3 +327,42 @@ ON x.rid = y.rid AND x.tag < y.tag GROUP BY 1, 2"""
 def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of archived posts whose texts are near copies (templates, light edits)."""
     return near_duplicate_groups(posts(spark, data_dir))
+NORMALIZED_URL_COUNTS_SQL = POSTS_CTE + r"""
+, found AS (
+  SELECT regexp_replace(regexp_extract(token, '(?i)(https?://.*)$', 1), '[.,;:!?)\]}''"]+$', '') AS url
+  FROM tokens WHERE regexp_matches(lower(token), 'https?://')),
+split AS (SELECT url, regexp_extract(url, '^([^/?#]*//[^/?#]*)', 1) AS head FROM found WHERE url <> '')
+SELECT lower(head) || substr(url, length(head) + 1) AS url, count(*) AS n FROM split
+GROUP BY 1 ORDER BY n DESC, url"""
+FOLDED_LEXICON_COUNTS_SQL = POSTS_CTE + r"""
+, folded_lex AS (
+  SELECT DISTINCT regexp_replace(lower(trim(word, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))),
+                                 '^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$', '', 'g') AS word
+  FROM negative_words WHERE word IS NOT NULL),
+lex AS (SELECT word FROM folded_lex WHERE word <> '' AND NOT regexp_matches(word, '[\s\p{Z}]'))
+SELECT word, count(*) AS n FROM (
+  SELECT regexp_replace(lower(token), '^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$', '', 'g') AS f FROM tokens) t
+JOIN lex ON f = word GROUP BY 1 ORDER BY n DESC, word"""
+ROW_HITS_CTE = """
+, rows_ AS (SELECT row_number() OVER () AS rid, * FROM posts),
+row_hits AS (
+  SELECT r.rid, count(l.word) AS hits FROM rows_ r
+  LEFT JOIN (SELECT rid, unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS token FROM rows_) t USING (rid)
+  LEFT JOIN lexicon l ON t.token = l.word GROUP BY r.rid)
+"""
+AUTHOR_NEGATIVITY_SQL = POSTS_CTE + ROW_HITS_CTE + """
+SELECT author_id, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged_rows, sum(hits)::BIGINT AS hits,
+       count(*) FILTER (WHERE hits > 0) / count(*) AS flagged_share
+FROM rows_ JOIN row_hits USING (rid) WHERE author_id IS NOT NULL GROUP BY 1"""
+NEGATIVE_SHARE_BY_HOUR_SQL = POSTS_CTE + ROW_HITS_CTE + """
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged,
+       count(*) FILTER (WHERE hits > 0) / count(*) AS share
+FROM rows_ JOIN row_hits USING (rid) WHERE created_at IS NOT NULL GROUP BY 1"""
+HASHTAG_NEGATIVITY_SQL = POSTS_CTE + ROW_HITS_CTE + """
+, row_tags AS (
+  SELECT DISTINCT rid, token AS hashtag FROM (
+    SELECT rid, unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS token FROM rows_)
+  WHERE starts_with(token, '#'))
+SELECT hashtag, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged,
+       count(*) FILTER (WHERE hits > 0) / count(*) AS share
+FROM row_tags JOIN row_hits USING (rid) GROUP BY 1"""

@@ -177,3 +177,17 @@ GROUP BY 1 ORDER BY 1"""
 def als_follow_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten learned follow recommendations per user from an implicit ALS model."""
     return als_recommendations(edges(spark, data_dir))
+JACCARD_SIMILAR_USERS_SQL = EDGES_CTE + """
+, targets AS (SELECT DISTINCT id FROM parsed WHERE screen_name = 'Harbor_Daily' AND id IS NOT NULL),
+tf AS (SELECT DISTINCT friend FROM edges WHERE id IN (SELECT id FROM targets)),
+others AS (SELECT * FROM edges WHERE id NOT IN (SELECT id FROM targets)),
+deg AS (SELECT id, count(*) AS d FROM others GROUP BY 1),
+sh AS (SELECT id, count(*) AS shared FROM others WHERE friend IN (SELECT friend FROM tf) GROUP BY 1)
+SELECT id, shared, shared / ((SELECT count(*) FROM tf) + d - shared) AS jaccard
+FROM sh JOIN deg USING (id) ORDER BY jaccard DESC, id LIMIT 20"""
+TRIANGLE_COUNTS_SQL = EDGES_CTE + """
+, und AS (SELECT DISTINCT least(id, friend) AS u, greatest(id, friend) AS v FROM edges WHERE id <> friend),
+tri AS (SELECT a.u AS x, a.v AS y, b.v AS z FROM und a JOIN und b ON a.u = b.u AND a.v < b.v
+        JOIN und c ON c.u = a.v AND c.v = b.v)
+SELECT id, count(*) AS triangles FROM (
+  SELECT x AS id FROM tri UNION ALL SELECT y FROM tri UNION ALL SELECT z FROM tri) GROUP BY 1"""

@@ -22,6 +22,9 @@ CHECKED = [
     ("author_post_counts", A.AUTHOR_POST_COUNTS_SQL), ("hashtag_engagement", A.HASHTAG_ENGAGEMENT_SQL),
     ("duplicate_text_posts", A.DUPLICATE_TEXT_POSTS_SQL), ("language_counts", A.LANGUAGE_COUNTS_SQL),
     ("burst_authors", A.BURST_AUTHORS_SQL), ("archive_quality", A.ARCHIVE_QUALITY_SQL),
+    ("normalized_url_counts", A.NORMALIZED_URL_COUNTS_SQL), ("folded_lexicon_counts", A.FOLDED_LEXICON_COUNTS_SQL),
+    ("author_negativity", A.AUTHOR_NEGATIVITY_SQL), ("negative_share_by_hour", A.NEGATIVE_SHARE_BY_HOUR_SQL),
+    ("hashtag_negativity", A.HASHTAG_NEGATIVITY_SQL),
 ]
 
 

@@ -91,7 +91,7 @@ def test_follow_changes(spark, lines):
 
 
 GRAPH_SQL = ["read_follow_edges", "follower_recommender", "mutual_follows", "top_followed_accounts",
-             "friends_of_friends", "follow_degree_distribution"]
+             "friends_of_friends", "follow_degree_distribution", "jaccard_similar_users", "triangle_counts"]
 
 
 @pytest.mark.parametrize("name", GRAPH_SQL)
