@@ -191,3 +191,44 @@ tri AS (SELECT a.u AS x, a.v AS y, b.v AS z FROM und a JOIN und b ON a.u = b.u A
         JOIN und c ON c.u = a.v AND c.v = b.v)
 SELECT id, count(*) AS triangles FROM (
   SELECT x AS id FROM tri UNION ALL SELECT y FROM tri UNION ALL SELECT z FROM tri) GROUP BY 1"""
+PROFILES_CTE = r"""
+WITH data_lines AS (
+  SELECT file_name, line_no, regexp_replace(value, '\r$', '') AS line FROM profile_lines),
+kept AS (
+  SELECT * FROM data_lines
+  WHERE NOT starts_with(line, 'id,screenName') AND NOT regexp_matches(line, '^[ \t\n\x0B\f\r]*$')),
+cut AS (
+  SELECT file_name, line_no, line,
+         string_split(CASE WHEN regexp_matches(line, '^([^\[]*)\[[^\]]*\](.*)\[[^\]]*\](.*)$')
+                           THEN regexp_replace(line, '^([^\[]*)\[[^\]]*\](.*)\[[^\]]*\](.*)$', '\1' || chr(1) || '\2' || chr(2) || '\3')
+                           ELSE regexp_replace(line, '^([^\[]*)\[[^\]]*\]', '\1' || chr(1)) END, ',') AS f,
+         regexp_extract(line, '^[^\[]*\[([^\]]*)\]', 1) AS tags_body,
+         regexp_extract(line, '^.*\[([^\]]*)\]', 1) AS friends_body
+  FROM kept),
+profiles AS (
+  SELECT file_name, line_no,
+         nullif(regexp_replace(regexp_replace(split_part(line, ',', 1), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+                               '^"(.*)"$', '\1'), '') AS id,
+         CASE WHEN len(f) = 9 THEN nullif(trim(f[2]), '') END AS screen_name,
+         CASE WHEN len(f) = 9 THEN list_filter(list_transform(string_split(tags_body, ','),
+              lambda x: regexp_replace(trim(x), '^"(.*)"$', '\1')), lambda x: x <> '') END AS tags,
+         CASE WHEN len(f) = 9 AND regexp_full_match(trim(f[4]), '-?[0-9]+') THEN TRY_CAST(trim(f[4]) AS INTEGER) END AS followers_count,
+         CASE WHEN len(f) = 9 AND regexp_full_match(trim(f[5]), '-?[0-9]+') THEN TRY_CAST(trim(f[5]) AS INTEGER) END AS friends_count,
+         CASE WHEN len(f) = 9 THEN nullif(trim(f[6]), '') END AS lang,
+         CASE WHEN len(f) = 9 AND regexp_full_match(trim(f[7]), '-?[0-9]+') THEN TRY_CAST(trim(f[7]) AS BIGINT) END AS last_seen,
+         CASE WHEN len(f) = 9 THEN nullif(trim(f[8]), '') END AS tweet_id,
+         CASE WHEN len(f) = 9 THEN list_filter(list_transform(string_split(friends_body, ','),
+              lambda x: regexp_replace(trim(x), '^"(.*)"$', '\1')), lambda x: x <> '') END AS friends,
+         friends_body
+  FROM cut)
+"""
+READ_USER_PROFILES_SQL = PROFILES_CTE + """
+SELECT file_name, line_no, id, screen_name, tags, followers_count, friends_count, lang, last_seen, tweet_id, friends
+FROM profiles"""
+LATEST_PROFILES_SQL = PROFILES_CTE + """
+SELECT id, file_name, line_no, screen_name, followers_count, friends_count, lang, last_seen,
+       len(list_distinct(list_filter(list_transform(string_split(friends_body, ','),
+           lambda x: regexp_replace(trim(x), '^"(.*)"$', '\\1')), lambda x: x <> '')))::BIGINT AS friend_ids
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) DESC,
+                                   line_no DESC, file_name DESC) AS rn
+      FROM profiles WHERE id IS NOT NULL) WHERE rn = 1"""
