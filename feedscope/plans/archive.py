@@ -17,7 +17,11 @@ from ..operators import sketches as S
 from ..operators import text as T
 from ..sources.archive import archive_posts, archive_row_kinds
 from ..sources.lexicon import clean_lexicon as clean_lexicon_rows
-from ..sources.lexicon import folded_lexicon_words, lexicon_words
+from ..session import work_dir
+from ..sources.files import read_posts_json as read_posts_json_file
+from ..sources.files import write_posts_json
+from ..sources.lexicon import folded_lexicon_words, lexicon_words, write_lexicon_csv
+from ..sources.lexicon import read_lexicon_csv as read_lexicon_csv_file
 from ..sources.profiles import declared_followers
 from ..sources.tables import read_table
 
@@ -122,6 +126,25 @@ def rising_hashtags(spark: SparkSession, data_dir: str, day: str = "2026-03-06")
 
 # ------------------------------------------------------------- lexicon matches
 
+def read_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive written as JSON lines and read back with the declared schema.
+
+    Exercises the JSON-lines reader on the archive's own rows; returns the
+    flattened posts (id, text, author_id, created_at, like_count).
+    """
+    path = f"{work_dir(spark, 'posts-json')}/posts"
+    write_posts_json(read_table(spark, data_dir, "post_archive"), path)
+    return archive_posts(read_posts_json_file(spark, path)).select(
+        "id", "text", "author_id", "created_at", "like_count")
+
+
+def read_lexicon_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon written as a header-less CSV and read back as ``(id, word)``."""
+    path = f"{work_dir(spark, 'lexicon-csv')}/lexicon"
+    write_lexicon_csv(read_table(spark, data_dir, "negative_words"), path, null_value="\\N")
+    return read_lexicon_csv_file(spark, path, null_value="\\N")
+
+
 def clean_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable negative words: one row per distinct stored word."""
     return clean_lexicon_rows(read_table(spark, data_dir, "negative_words"))
@@ -366,3 +389,5 @@ HASHTAG_NEGATIVITY_SQL = POSTS_CTE + ROW_HITS_CTE + """
 SELECT hashtag, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged,
        count(*) FILTER (WHERE hits > 0) / count(*) AS share
 FROM row_tags JOIN row_hits USING (rid) GROUP BY 1"""
+READ_POSTS_JSON_SQL = POSTS_CTE + "SELECT id, text, author_id, created_at, like_count FROM posts"
+READ_LEXICON_CSV_SQL = "SELECT id, word FROM negative_words"

@@ -15,9 +15,25 @@ from ..functions.text import fold_word
 LEXICON_SCHEMA = "id int, word string"
 
 
-def read_lexicon_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lexicon CSV without a header; a header line stays a row, as written."""
-    return spark.read.csv(path, schema=LEXICON_SCHEMA, sep=",", header=False)
+def read_lexicon_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Read a lexicon CSV without a header; a header line stays a row, as written.
+
+    ``null_value`` marks missing fields when the writer used a marker; by
+    default an empty field is missing.
+    """
+    reader = spark.read.options(sep=",", header=False)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path, schema=LEXICON_SCHEMA)
+
+
+def write_lexicon_csv(raw: DataFrame, path: str, null_value: str = "\\N") -> None:
+    """Write lexicon rows as a header-less CSV, keeping white space around words;
+    missing fields are written as ``null_value`` so empty words stay empty."""
+    (raw.select("id", "word").write.mode("errorifexists")
+     .options(header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+              nullValue=null_value)
+     .csv(path))
 
 
 def clean_lexicon(raw: DataFrame) -> DataFrame:
