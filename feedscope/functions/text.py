@@ -110,3 +110,13 @@ def normalized_url(token: Column | str) -> Column:
     head = F.regexp_extract(url, r"^([^/?#]*//[^/?#]*)", 1)
     rest = F.substr(url, F.length(head) + 1)
     return F.when(url != "", F.concat(F.lower(head), rest))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """``ts`` truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
+
+
+def utc_day_start(day: str) -> Column:
+    """Midnight UTC of a ``yyyy-MM-dd`` day as a timestamp."""
+    return F.lit(f"{day}T00:00:00Z").cast("timestamp")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import text as X
 from .engagement import post_likes
 from .text import hashtag_occurrences
 
@@ -29,7 +30,7 @@ def approx_distinct_hashtags(posts: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataF
 
 def approx_distinct_authors_by_hour(posts: DataFrame, lg_k: int = GROUP_LG_K) -> DataFrame:
     rows = posts.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
-    return (rows.groupBy(F.date_trunc("hour", "created_at").alias("hour"))
+    return (rows.groupBy(X.utc_hour("created_at").alias("hour"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k))
                  .cast("bigint").alias("authors_est")))
 

@@ -144,7 +144,7 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
 
 def hashtag_counts_by_hour(posts: DataFrame) -> DataFrame:
     occ = hashtag_occurrences(posts.where(F.col("created_at").isNotNull()), ("created_at",))
-    return count_by(occ.select(F.date_trunc("hour", "created_at").alias("hour"), "hashtag"),
+    return count_by(occ.select(X.utc_hour("created_at").alias("hour"), "hashtag"),
                     ["hour", "hashtag"])
 
 
@@ -161,7 +161,7 @@ def rising_hashtags(posts: DataFrame, day: str = "2026-03-06", k: int = 20, min_
     Only the two days are scanned (the range filter reaches the Parquet
     reader); growth = (n_day + 1) / (n_prev + 1) among tags with n_day >= 5.
     """
-    start = F.to_timestamp(F.lit(day))
+    start = X.utc_day_start(day)
     prev = start - F.expr("INTERVAL 1 DAY")
     end = start + F.expr("INTERVAL 1 DAY")
     two_days = posts.where((F.col("created_at") >= prev) & (F.col("created_at") < end))
@@ -187,7 +187,7 @@ def author_negativity(posts: DataFrame, words: DataFrame) -> DataFrame:
 
 def negative_share_by_hour(posts: DataFrame, words: DataFrame) -> DataFrame:
     rows = with_hit_counts(posts.where(F.col("created_at").isNotNull()), words)
-    return (rows.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
+    return (rows.groupBy(X.utc_hour("created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("hits") > 0, 1)).alias("flagged"))
         .withColumn("share", F.col("flagged") / F.col("rows")))

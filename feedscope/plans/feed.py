@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import text as X
+
 from ..session import work_dir
 from ..sources import feed as FD
 from ..sources.archive import archive_posts
@@ -41,7 +43,7 @@ def feed_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
 def feed_volume_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines and bytes landed per UTC hour."""
     lines = _lines(spark, data_dir)
-    return (lines.groupBy(F.date_trunc("hour", "landed_at").alias("hour"))
+    return (lines.groupBy(X.utc_hour("landed_at").alias("hour"))
             .agg(F.count_distinct("file_name").alias("files"),
                  F.count(F.lit(1)).alias("lines"),
                  F.sum(F.octet_length("value") + 1).cast("bigint").alias("bytes")))
