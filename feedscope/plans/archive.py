@@ -24,6 +24,7 @@ from ..sources.lexicon import folded_lexicon_words, lexicon_words, write_lexicon
 from ..sources.lexicon import read_lexicon_csv as read_lexicon_csv_file
 from ..sources.profiles import declared_followers
 from ..sources.tables import read_table
+from .graph import PROFILES_CTE
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,3 +392,15 @@ SELECT hashtag, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged,
 FROM row_tags JOIN row_hits USING (rid) GROUP BY 1"""
 READ_POSTS_JSON_SQL = POSTS_CTE + "SELECT id, text, author_id, created_at, like_count FROM posts"
 READ_LEXICON_CSV_SQL = "SELECT id, word FROM negative_words"
+HASHTAG_REACH_SQL = POSTS_CTE + ", " + PROFILES_CTE.strip()[len("WITH "):] + """
+, latest AS (
+  SELECT * FROM (SELECT c.*, p.id, row_number() OVER (PARTITION BY p.id ORDER BY
+         regexp_extract(c.file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) DESC, c.line_no DESC, c.file_name DESC) AS rn
+         FROM cut c JOIN profiles p USING (file_name, line_no) WHERE p.id IS NOT NULL) WHERE rn = 1),
+followers AS (
+  SELECT id, CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[4]), '[0-9]+')
+                  THEN TRY_CAST(trim(f[4]) AS BIGINT) ELSE 0 END AS followers FROM latest),
+pairs AS (SELECT DISTINCT author_id, token AS hashtag FROM tokens
+          WHERE starts_with(token, '#') AND author_id IS NOT NULL)
+SELECT hashtag, count(*) AS authors, coalesce(sum(coalesce(followers, 0)), 0)::BIGINT AS reach
+FROM pairs LEFT JOIN followers ON followers.id = pairs.author_id GROUP BY 1"""

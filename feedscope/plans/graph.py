@@ -232,3 +232,57 @@ SELECT id, file_name, line_no, screen_name, followers_count, friends_count, lang
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) DESC,
                                    line_no DESC, file_name DESC) AS rn
       FROM profiles WHERE id IS NOT NULL) WHERE rn = 1"""
+PROFILE_FILE_HEALTH_SQL = r"""
+WITH l AS (
+  SELECT file_name, regexp_replace(value, '\r$', '') AS line, ends_with(value, chr(13)) AS crlf FROM profile_lines),
+k AS (
+  SELECT *, CASE WHEN starts_with(line, 'id,screenName') THEN 'header'
+                 WHEN regexp_matches(line, '^[ \t\n\x0B\f\r]*$') THEN 'blank' ELSE 'data' END AS kind,
+         string_split(CASE WHEN regexp_matches(line, '^([^\[]*)\[[^\]]*\](.*)\[[^\]]*\](.*)$')
+                           THEN regexp_replace(line, '^([^\[]*)\[[^\]]*\](.*)\[[^\]]*\](.*)$', '\1' || chr(1) || '\2' || chr(2) || '\3')
+                           ELSE regexp_replace(line, '^([^\[]*)\[[^\]]*\]', '\1' || chr(1)) END, ',') AS f
+  FROM l)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS headers,
+       count(*) FILTER (WHERE kind = 'blank') AS blank, count(*) FILTER (WHERE kind = 'data') AS data,
+       count(*) FILTER (WHERE kind = 'data') - count(DISTINCT line) FILTER (WHERE kind = 'data') AS repeated,
+       count(*) FILTER (WHERE kind = 'data' AND starts_with(trim(split_part(line, ',', 1)), '"')) AS quoted_ids,
+       count(*) FILTER (WHERE kind = 'data' AND len(f) >= 4 AND trim(f[4]) <> ''
+                        AND NOT regexp_full_match(trim(f[4]), '[0-9]+')) AS bad_followers,
+       count(*) FILTER (WHERE crlf) AS crlf
+FROM k GROUP BY file_name"""
+FOLLOWER_COUNT_AUDIT_SQL = PROFILES_CTE + """
+, raw AS (
+  SELECT p.id, c.file_name, c.line_no, c.f, p.friends_body FROM cut c JOIN profiles p USING (file_name, line_no)
+  WHERE p.id IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+         regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) DESC, line_no DESC, file_name DESC) AS rn
+         FROM raw) WHERE rn = 1),
+edges AS (
+  SELECT DISTINCT id, friend FROM (
+    SELECT id, unnest(list_filter(list_transform(string_split(friends_body, ','),
+           lambda x: regexp_replace(trim(x), '^"(.*)"$', '\\1')), lambda x: x <> '')) AS friend FROM raw)),
+followers AS (SELECT friend AS id, count(*) AS n FROM edges WHERE id <> friend GROUP BY 1)
+SELECT l.id,
+       CASE WHEN len(f) >= 4 AND regexp_full_match(trim(f[4]), '[0-9]+') THEN TRY_CAST(trim(f[4]) AS INTEGER) END AS declared_followers,
+       CASE WHEN len(f) >= 5 AND regexp_full_match(trim(f[5]), '[0-9]+') THEN TRY_CAST(trim(f[5]) AS INTEGER) END AS declared_friends,
+       coalesce(fo.n, 0) AS found_followers,
+       len(list_distinct(list_filter(list_transform(string_split(friends_body, ','),
+           lambda x: regexp_replace(trim(x), '^"(.*)"$', '\\1')), lambda x: x <> '')))::BIGINT AS found_friends
+FROM latest l LEFT JOIN followers fo USING (id)"""
+FOLLOW_CHANGES_SQL = PROFILES_CTE + """
+, raw AS (
+  SELECT id, regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS d, friends_body
+  FROM profiles WHERE id IS NOT NULL),
+exports AS (SELECT DISTINCT id, d FROM raw),
+pairs AS (SELECT id, d, lag(d) OVER (PARTITION BY id ORDER BY d) AS prev FROM exports),
+sets AS (
+  SELECT DISTINCT id, d, friend FROM (
+    SELECT id, d, unnest(list_filter(list_transform(string_split(friends_body, ','),
+           lambda x: regexp_replace(trim(x), '^"(.*)"$', '\\1')), lambda x: x <> '')) AS friend FROM raw))
+SELECT s.id, s.friend, 'added' AS change, s.d AS export_date FROM sets s JOIN pairs p ON s.id = p.id AND s.d = p.d
+WHERE p.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM sets o WHERE o.id = s.id AND o.d = p.prev AND o.friend = s.friend)
+UNION ALL
+SELECT s.id, s.friend, 'removed', p.d FROM sets s JOIN pairs p ON s.id = p.id AND s.d = p.prev
+WHERE NOT EXISTS (SELECT 1 FROM sets o WHERE o.id = s.id AND o.d = p.d AND o.friend = s.friend)"""
