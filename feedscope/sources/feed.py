@@ -102,16 +102,17 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", F.col("kind").alias("reason")))
 
 
-def split_feed(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+def split_feed(lines: DataFrame, out_dir: str) -> None:
     """Parse once and write posts and rejected lines side by side.
 
-    One pass writes ``out_dir`` partitioned by kind; returns the paths of the
-    post table and of the quarantine. Rerunning overwrites with the same rows.
+    One pass writes ``out_dir`` partitioned by kind: ``kind=post`` holds the
+    posts, ``kind=blank``, ``kind=error`` and ``kind=unreadable`` the
+    quarantined lines with their file name and line number. Rerunning
+    overwrites with the same rows.
     """
     classified = classify_feed_lines(lines)
     (classified.select(*POST_COLUMNS, "kind")
      .write.mode("overwrite").partitionBy("kind").parquet(out_dir))
-    return f"{out_dir}/kind=post", out_dir
 
 
 def infer_feed_schema(spark: SparkSession, sample_path: str) -> T.StructType:

@@ -43,3 +43,14 @@ def test_posts_are_typed(spark):
 def test_bytes_count_utf8_plus_line_end(spark):
     row = classify_feed_lines(lines(spark)).where(F.col("line_no") == 5).first()
     assert row.bytes == 2
+
+
+def test_quarantine_holds_every_rejected_line(spark, tiny_dir, work):
+    from feedscope.plans import feed as FP
+    from feedscope.sources.tables import read_table
+    posts = FP.read_feed_posts(spark, tiny_dir, f"{work}/parsed")
+    rejected = FP.feed_quarantine(spark, f"{work}/parsed")
+    total = read_table(spark, tiny_dir, "feed_lines").count()
+    assert posts.count() + rejected.count() == total
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"blank", "error", "unreadable"}
+    assert rejected.where("file_name is null or line_no is null").count() == 0
