@@ -63,6 +63,7 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
     base = base.repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
     steps = _Steps()
     y = steps.keep(base.select("id", F.col("b").alias("y"), "b"))
+    converged = False
     for _ in range(max_steps):
         msgs = (weighted.join(y.select(F.col("id").alias("src"), "y"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("y") * F.col("w")).alias("m")))
@@ -74,7 +75,10 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
         y = nxt.select("id", "y", "b")
         steps.release_old()
         if change is None or change < tol:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"rank walk did not reach a relative change below {tol} in {max_steps} steps")
     total = y.agg(F.sum("y")).first()[0] or 1.0
     result = y.where(F.col("y") > 0).select("id", (F.col("y") / F.lit(total)).alias("rank"))
     weighted.unpersist()
@@ -92,7 +96,7 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, damping: float =
     return _rank_walk(edges, sources, damping, tol, max_steps).withColumnRenamed("rank", "score")
 
 
-def connected_components(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
     """``(id, component)``: weakly connected components, labelled by their smallest id.
 
     Labels spread along edges in both directions as a per-node minimum until
@@ -105,7 +109,11 @@ def connected_components(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
     nodes = edges.select("id").union(edges.select(F.col("friend").alias("id"))).distinct()
     steps = _Steps()
     labels = steps.keep(nodes.select("id", F.col("id").alias("label")).repartition("id"))
-    for _ in range(max_steps):
+    step = 0
+    while True:
+        step += 1
+        if max_steps is not None and step > max_steps:
+            raise RuntimeError(f"labels still moving after {max_steps} steps")
         msgs = (both.join(labels.select(F.col("id").alias("src"), "label"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("m")))
         nxt = (labels.join(msgs, "id", "left")
@@ -121,8 +129,12 @@ def connected_components(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
     return labels.select("id", F.col("label").alias("component"))
 
 
-def follow_distance(edges: DataFrame, sources: DataFrame, max_steps: int = 10_000) -> DataFrame:
-    """``(id, hops)``: least number of directed follow edges from any source id."""
+def follow_distance(edges: DataFrame, sources: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """``(id, hops)``: least number of directed follow edges from any source id.
+
+    Runs until no new account is reached; an explicit ``max_steps`` that is
+    hit raises instead of returning a partial answer.
+    """
     e = edges.select(F.col("id").alias("src"), F.col("friend").alias("dst")).repartition("src") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     steps = _Steps()
@@ -130,8 +142,10 @@ def follow_distance(edges: DataFrame, sources: DataFrame, max_steps: int = 10_00
     levels = [frontier.select("id", F.lit(0).alias("hops"))]
     visited = frontier
     hop = 0
-    while hop < max_steps:
+    while True:
         hop += 1
+        if max_steps is not None and hop > max_steps:
+            raise RuntimeError(f"accounts still being reached after {max_steps} steps")
         reached = (e.join(frontier.select(F.col("id").alias("src")), "src")
                    .select(F.col("dst").alias("id")).distinct()
                    .join(visited, "id", "left_anti"))
