@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import archive, feed, graph, streams
+from .plans import archive, feed, graph
 from .session import session
 
-MODULES = (archive, feed, graph, streams)
+MODULES = (archive, feed, graph)
 TARGETED = {"follower_recommender", "friends_of_friends", "jaccard_similar_users",
             "personalized_follow_rank", "follow_distance"}
 

@@ -100,21 +100,6 @@ def upsert_archive(spark: SparkSession, data_dir: str, table_dir: str) -> str:
     return nxt
 
 
-def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema inferred from the first landed file, as (field, type) rows.
-
-    The sample file's lines are landed as text in a work folder and read
-    with JSON schema inference; the rows list every field path and type.
-    """
-    lines = _lines(spark, data_dir)
-    first = lines.agg(F.min_by("file_name", F.struct("landed_at", "file_name"))).first()[0]
-    sample = f"{work_dir(spark, 'schema-sample')}/sample"
-    (lines.where(F.col("file_name") == F.lit(first)).orderBy("line_no").select("value")
-     .coalesce(1).write.option("lineSep", "\n").text(sample))
-    fields = FD.schema_fields(FD.infer_feed_schema(spark, sample))
-    return spark.createDataFrame(fields, "field string, type string")
-
-
 # ------------------------------------------------------ DuckDB reference SQL
 # A line is a post when it is a JSON object whose ``data`` is an object.
 

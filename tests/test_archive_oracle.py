@@ -25,7 +25,6 @@ CHECKED = [
     ("normalized_url_counts", A.NORMALIZED_URL_COUNTS_SQL), ("folded_lexicon_counts", A.FOLDED_LEXICON_COUNTS_SQL),
     ("author_negativity", A.AUTHOR_NEGATIVITY_SQL), ("negative_share_by_hour", A.NEGATIVE_SHARE_BY_HOUR_SQL),
     ("hashtag_negativity", A.HASHTAG_NEGATIVITY_SQL),
-    ("read_posts_json", A.READ_POSTS_JSON_SQL), ("read_lexicon_csv", A.READ_LEXICON_CSV_SQL),
     ("hashtag_reach", A.HASHTAG_REACH_SQL),
 ]
 

@@ -2,13 +2,7 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
-from feedscope.operators import text as T
-from feedscope.plans import streams as S
-from feedscope.sources.feed import feed_posts
-from feedscope.sources.tables import read_table
 from feedscope.streaming import jobs as J
 from feedscope.streaming.sources import land_line_records, line_record_stream
 
@@ -36,22 +30,6 @@ FILES = [
 ]
 
 
-def test_trending_stream_equals_batch(spark, tiny_dir):
-    stream = S.trending_hashtags_stream(spark, tiny_dir)
-    posts = feed_posts(read_table(spark, tiny_dir, "feed_lines"))
-    batch = T.top_hashtags(posts.select("id", "text"))
-    assert [tuple(r) for r in stream.collect()] == [tuple(r) for r in batch.collect()]
-    assert stream.count() > 0
-
-
-def test_negative_words_stream_equals_batch(spark, tiny_dir):
-    from feedscope.sources.lexicon import lexicon_words
-    stream = {r.word: r.n for r in S.negative_words_stream(spark, tiny_dir).collect()}
-    posts = feed_posts(read_table(spark, tiny_dir, "feed_lines"))
-    batch = {r.word: r.n for r in T.lexicon_counts(posts, lexicon_words(read_table(spark, tiny_dir, "negative_words"))).collect()}
-    assert stream == batch and stream
-
-
 def test_restart_counts_nothing_twice(spark, work):
     landed = f"{work}/landed"
     land_line_records(spark, make_lines(spark, FILES[:2]), landed)
@@ -85,14 +63,6 @@ def test_sessions_and_dedupe(spark, work):
     assert len(firsts) == 5
 
 
-def test_landing_round_trip(spark, tiny_dir):
-    landed = S.land_feed_files(spark, tiny_dir)
-    got = sorted(r.value.rstrip("\r") if r.value.endswith("\r") else r.value for r in landed.collect())
-    want = sorted(r.value[:-1] if r.value.endswith("\r") else r.value
-                  for r in read_table(spark, tiny_dir, "feed_lines").select("value").collect())
-    assert got == want
-
-
 def test_closed_windows_leave_the_state(spark, work):
     files = FILES + [("f4", h(15), [("2026-03-06T14:00:00.000Z", "#z")])]
     landed = f"{work}/landed"
