@@ -118,3 +118,59 @@ def als_recommendations(edges: DataFrame, k: int = 10, rank: int = 16, max_iter:
     w = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("candidate"))
     return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("id", "candidate", "score", F.col("rank").cast("int")))
+
+
+def friend_set_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(rep, band, key)``: MinHash band keys of each distinct friend set.
+
+    Every friend is hashed with ``bands * rows`` salts; per-band minima come
+    from one aggregation keyed by (set, band), partial before its shuffle.
+    """
+    salted = (sets.select("rep", F.explode("friends").alias("f"))
+              .select("rep", "f", F.explode(F.sequence(F.lit(0), F.lit(bands * rows - 1))).alias("i")))
+    hashed = salted.select("rep", (F.col("i") / rows).cast("int").alias("band"), (F.col("i") % rows).alias("j"),
+                           F.xxhash64("i", "f").alias("h"))
+    minima = hashed.groupBy("rep", "band").agg(
+        *[F.min(F.when(F.col("j") == k, F.col("h"))).alias(f"m{k}") for k in range(rows)])
+    return minima.select("rep", "band", F.xxhash64("band", *[F.col(f"m{k}") for k in range(rows)]).alias("key"))
+
+
+def similar_friend_sets(edges: DataFrame, min_friends: int = 5, threshold: float = 0.5,
+                        bands: int = 20, rows: int = 4) -> DataFrame:
+    """Pairs ``a < b`` of users whose friend sets have Jaccard similarity of at
+    least ``threshold``, found without comparing all pairs.
+
+    Users with identical friend sets are first collapsed into one
+    representative: the pairs among them have similarity 1 and belong to the
+    answer. Distinct sets are hashed into ``bands`` LSH bands of ``rows``
+    MinHash values; two sets with similarity J share a band with probability
+    1 - (1 - J^rows)^bands (0.94 at J = 0.6 for 20 x 4, 0.03 at J = 0.2).
+    Every candidate pair is then checked exactly, so ``estimate`` is the
+    exact similarity of the reported pair.
+    """
+    per_user = (edges.groupBy("id").agg(F.array_sort(F.collect_set("friend")).alias("friends"))
+                .where(F.size("friends") >= min_friends))
+    keyed = per_user.withColumn("set_key", F.xxhash64("friends"))
+    sets = (keyed.groupBy("set_key", "friends")
+            .agg(F.min("id").alias("rep"), F.collect_list("id").alias("members")))
+    sets = sets.checkpoint()
+    # Pairs inside a group of identical sets: similarity 1.
+    same = (sets.where(F.size("members") > 1)
+            .select(F.explode("members").alias("a"), "members")
+            .select("a", F.explode("members").alias("b"))
+            .where(F.col("a") < F.col("b"))
+            .select("a", "b", F.lit(1.0).alias("estimate")))
+    band_keys = friend_set_bands(sets.select("rep", "friends"), bands, rows)
+    left = band_keys.select(F.col("rep").alias("x"), "band", "key")
+    right = band_keys.select(F.col("rep").alias("y"), "band", "key")
+    candidates = (left.join(right, ["band", "key"]).where(F.col("x") < F.col("y"))
+                  .select("x", "y").distinct())
+    fx = sets.select(F.col("rep").alias("x"), F.col("friends").alias("fx"), F.col("members").alias("mx"))
+    fy = sets.select(F.col("rep").alias("y"), F.col("friends").alias("fy"), F.col("members").alias("my"))
+    checked = (candidates.join(fx, "x").join(fy, "y")
+               .withColumn("estimate", F.size(F.array_intersect("fx", "fy")) / F.size(F.array_union("fx", "fy")))
+               .where(F.col("estimate") >= threshold))
+    expanded = (checked.select(F.explode("mx").alias("p"), "my", "estimate")
+                .select("p", F.explode("my").alias("q"), "estimate")
+                .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), "estimate"))
+    return expanded.unionByName(same)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.similarity import als_recommendations
+from ..operators.similarity import als_recommendations, similar_friend_sets
 from ..operators import graph as G
 from ..operators import iterative as I
 from ..operators import profiles as PR
@@ -129,6 +129,11 @@ def follow_distance(spark: SparkSession, data_dir: str, screen_name: str = DEFAU
     return I.follow_distance(edges(spark, data_dir), _targets(spark, data_dir, screen_name))
 
 
+def minhash_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users (at least five friends) with very similar friend sets, by MinHash LSH."""
+    return similar_friend_sets(edges(spark, data_dir))
+
+
 # ------------------------------------------------------ DuckDB reference SQL
 
 EDGES_CTE = r"""

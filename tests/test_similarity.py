@@ -56,3 +56,40 @@ def test_als_beats_random_on_held_out_follows(spark):
         held_by_user[u] = held_by_user.get(u, 0) + 1
     chance = sum(10 * h / (len(catalogue) - train_deg.get(u, 0)) for u, h in held_by_user.items())
     assert hits > 1.5 * chance
+
+
+def test_similar_friend_sets_against_brute_force(spark):
+    import itertools
+
+    from feedscope.operators.similarity import similar_friend_sets
+    rng = random.Random(11)
+    accounts = [f"f{i}" for i in range(300)]
+    sets = {}
+    # Made-up users: clusters of near copies of a base set, exact copies,
+    # random users, and users below the five-friend minimum.
+    for c in range(6):
+        base = set(rng.sample(accounts, 20))
+        for m in range(5):
+            s = set(base)
+            for _ in range(m):
+                s.discard(rng.choice(sorted(s)))
+                s.add(rng.choice(accounts))
+            sets[f"c{c}m{m}"] = s
+    sets["dup1"] = set(sets["c0m0"])
+    sets["dup2"] = set(sets["c0m0"])
+    for r in range(30):
+        sets[f"r{r}"] = set(rng.sample(accounts, rng.randint(5, 40)))
+    sets["tiny"] = {"f1", "f2", "f3"}
+    edges = spark.createDataFrame([(u, f) for u, fs in sets.items() for f in sorted(fs)], "id string, friend string")
+    got = {(r.a, r.b): r.estimate for r in similar_friend_sets(edges).collect()}
+    truth = {}
+    for a, b in itertools.combinations(sorted(u for u in sets if len(sets[u]) >= 5), 2):
+        truth[(a, b)] = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    high = [p for p, j in truth.items() if j >= 0.6]
+    assert high
+    assert sum(p in got for p in high) >= 0.9 * len(high)
+    for p, est in got.items():
+        assert truth[p] >= 0.4
+        assert abs(est - truth[p]) <= 0.1
+    assert got[("dup1", "dup2")] == 1.0
+    assert not any("tiny" in p for p in got)
