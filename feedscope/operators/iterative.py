@@ -13,21 +13,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Steps chained lazily between two reliable checkpoints. Each step reads the
+# previous state once, so the plan grows linearly within a block.
+STEPS_PER_CHECKPOINT = 5
+
+
 class _Steps:
-    """Write each step as a reliable checkpoint.
+    """Write state as a reliable checkpoint.
 
-    A step reads the previous state twice (to send messages and to keep its
-    own value), so without truncation the logical plan would double every
-    step. The checkpoint replaces the plan with the written files, which also
-    means a lost executor never recomputes earlier steps.
+    The checkpoint replaces the plan with the written files, which keeps
+    plans short and means a lost executor never recomputes earlier blocks.
     """
 
     def keep(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
-    def release_old(self) -> None:
-        """Checkpoint files are removed by Spark's cleaner once unreferenced."""
-
 
 def _weighted_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges without self loops, weighted 1/out-degree, and the node set."""
@@ -62,19 +62,23 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
             .select("id", F.coalesce("b", F.lit(0.0)).alias("b"))
     base = base.repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
     steps = _Steps()
-    y = steps.keep(base.select("id", F.col("b").alias("y"), "b"))
+    y = steps.keep(base.select("id", F.col("b").alias("y")))
     converged = False
-    for _ in range(max_steps):
-        msgs = (weighted.join(y.select(F.col("id").alias("src"), "y"), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("y") * F.col("w")).alias("m")))
-        nxt = (y.join(msgs, "id", "left")
-               .select("id", (F.col("b") + damping * F.coalesce("m", F.lit(0.0))).alias("y"), "b",
-                       F.col("y").alias("prev")))
-        nxt = steps.keep(nxt)
-        change = nxt.agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.greatest(F.col("y"), F.lit(1e-300)))).first()[0]
-        y = nxt.select("id", "y", "b")
-        steps.release_old()
-        if change is None or change < tol:
+    for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
+        z = y
+        for _ in range(STEPS_PER_CHECKPOINT):
+            # Each step reads the previous vector once (for the messages) and
+            # the static base vector for every node's own term.
+            msgs = (weighted.join(z.select(F.col("id").alias("src"), "y"), "src")
+                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("y") * F.col("w")).alias("m")))
+            z = (base.join(msgs, "id", "left")
+                 .select("id", (F.col("b") + damping * F.coalesce("m", F.lit(0.0))).alias("y")))
+        z = steps.keep(z)
+        change = (z.join(y.withColumnRenamed("y", "prev"), "id")
+                  .agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.greatest(F.col("y"), F.lit(1e-300))))
+                  .first()[0])
+        y = z
+        if change is None or change < tol * STEPS_PER_CHECKPOINT:
             converged = True
             break
     if not converged:
@@ -102,27 +106,28 @@ def connected_components(edges: DataFrame, max_steps: int | None = None) -> Data
     Labels spread along edges in both directions as a per-node minimum until
     no label changes; each step is one join and one partial-then-final min.
     """
+    nodes = edges.select("id").union(edges.select(F.col("friend").alias("id"))).distinct()
+    # Both directions plus a self loop per node: a node's own label arrives as
+    # a message, so a step reads the previous labels once.
     both = (edges.select(F.col("id").alias("src"), F.col("friend").alias("dst"))
             .union(edges.select(F.col("friend").alias("src"), F.col("id").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()
-            .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = edges.select("id").union(edges.select(F.col("friend").alias("id"))).distinct()
+            .union(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+            .distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     steps = _Steps()
     labels = steps.keep(nodes.select("id", F.col("id").alias("label")).repartition("id"))
-    step = 0
+    done = 0
     while True:
-        step += 1
-        if max_steps is not None and step > max_steps:
+        if max_steps is not None and done >= max_steps:
             raise RuntimeError(f"labels still moving after {max_steps} steps")
-        msgs = (both.join(labels.select(F.col("id").alias("src"), "label"), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("m")))
-        nxt = (labels.join(msgs, "id", "left")
-               .select("id", F.least("label", F.coalesce("m", F.col("label"))).alias("label"),
-                       (F.col("m") < F.col("label")).alias("moved")))
-        nxt = steps.keep(nxt)
-        moved = nxt.agg(F.count(F.when(F.col("moved"), 1))).first()[0]
-        labels = nxt.select("id", "label")
-        steps.release_old()
+        z = labels
+        for _ in range(STEPS_PER_CHECKPOINT):
+            z = (both.join(z.select(F.col("id").alias("src"), "label"), "src")
+                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
+        done += STEPS_PER_CHECKPOINT
+        z = steps.keep(z)
+        moved = (z.join(labels.withColumnRenamed("label", "prev"), "id")
+                 .agg(F.count(F.when(F.col("label") != F.col("prev"), 1))).first()[0])
+        labels = z
         if not moved:
             break
     both.unpersist()
