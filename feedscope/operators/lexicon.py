@@ -22,18 +22,21 @@ def bounded_row_count(df: DataFrame, bound: int) -> int:
     return df.limit(bound + 1).count()
 
 
-def lexicon_match_set(words: DataFrame, bound: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def lexicon_match_set(words: DataFrame, bound: int | None = None) -> DataFrame:
     """``words`` hinted for broadcast when it has at most ``bound`` rows."""
+    bound = MAX_BROADCAST_WORDS if bound is None else bound
     if bounded_row_count(words, bound) <= bound:
         return F.broadcast(words)
     return words
 
 
-def small_word_list(words: DataFrame, bound: int = MAX_BROADCAST_WORDS) -> list[str] | None:
+def small_word_list(words: DataFrame, bound: int | None = None) -> list[str] | None:
     """The words as a sorted list when there are at most ``bound`` of them, else None."""
-    if bounded_row_count(words, bound) > bound:
+    bound = MAX_BROADCAST_WORDS if bound is None else bound
+    rows = words.select("word").limit(bound + 1).collect()
+    if len(rows) > bound:
         return None
-    return sorted(r[0] for r in words.select("word").collect())
+    return sorted(r[0] for r in rows)
 
 
 def with_hit_counts(rows: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as X
-from .lexicon import lexicon_match_set, with_hit_counts
+from .lexicon import lexicon_match_set, small_word_list, with_hit_counts
 from .ranking import ranked
 
 
@@ -66,17 +66,28 @@ def token_counts(posts: DataFrame) -> DataFrame:
     return count_by(token_relation(posts, ()), "token")
 
 
+def lexicon_hits(posts: DataFrame, words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per token equal to a lexicon word: ``keep`` columns and ``word``.
+
+    A lexicon within the broadcast bound is matched as a hash set before the
+    explode, so only hits become rows; a larger one is joined to all tokens.
+    """
+    word_list = small_word_list(words)
+    if word_list is not None:
+        hits = F.filter(X.split_tokens("text"), lambda t: t.isin(word_list))
+        return posts.select(*keep, F.explode(hits).alias("word"))
+    tokens = token_relation(posts, keep)
+    return tokens.join(words, tokens["token"] == words["word"]).select(*keep, "word")
+
+
 def lexicon_counts(posts: DataFrame, words: DataFrame) -> DataFrame:
     """``(word, n)``: tokens exactly equal to a lexicon word; words with no hit absent."""
-    tokens = token_relation(posts, ())
-    hits = tokens.join(lexicon_match_set(words), tokens["token"] == F.col("word"))
-    return ranked(count_by(hits.select("word"), "word"), "n", "word")
+    return ranked(count_by(lexicon_hits(posts, words), "word"), "n", "word")
 
 
 def flagged_posts(posts: DataFrame, words: DataFrame) -> DataFrame:
     """``(id, n)``: posts with at least one lexicon hit, hits summed over their rows."""
-    tokens = token_relation(posts.where(F.col("id").isNotNull()), ("id",))
-    hits = tokens.join(lexicon_match_set(words), tokens["token"] == F.col("word"))
+    hits = lexicon_hits(posts.where(F.col("id").isNotNull()), words, ("id",))
     return count_by(hits.select("id"), "id")
 
 
