@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import text as X
 from ..operators.lexicon import small_word_list
 from ..operators.ranking import ranked
+from ..operators.text import lexicon_hits
 from ..sources.feed import classify_feed_lines, feed_posts
 from . import runner
 from .sinks import batch_writer, latest_per_key, latest_snapshot, previous_batch
@@ -67,24 +68,16 @@ def trending_hashtags(lines: DataFrame, work: str, k: int = 20, timeout: float |
     return ranked(latest_snapshot(spark, out, schema), "n", "hashtag", k)
 
 
-def lexicon_hit_tokens(posts: DataFrame, words: list[str], keep=()) -> DataFrame:
-    """One row per token equal to a lexicon word: ``keep`` columns and ``word``."""
-    hits = F.filter(X.split_tokens("text"), lambda t: t.isin(words))
-    return posts.select(*keep, F.explode(hits).alias("word"))
-
-
 def negative_words(lines: DataFrame, lexicon: DataFrame, work: str, timeout: float | None = None,
                    available_now: bool = True) -> DataFrame:
     """Running hits per lexicon word, the whole table published after every batch.
 
-    The lexicon is read once per run, checked to be small, and matched as a
-    hash set inside the projection, so the stream never re-reads it.
+    The lexicon is read once per run; within the broadcast bound it is
+    matched as a hash set inside the projection, so the stream never re-reads
+    it, and a larger one is joined to the tokens as a static table.
     """
     spark = _spark(lines)
-    words = small_word_list(lexicon)
-    if words is None:
-        raise ValueError("lexicon too large to match as a set")
-    counts = (lexicon_hit_tokens(feed_posts(lines), words)
+    counts = (lexicon_hits(feed_posts(lines), lexicon)
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     board = counts.orderBy(F.col("n").desc(), F.col("word"))
     out = f"{work}/boards"
