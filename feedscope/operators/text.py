@@ -212,3 +212,47 @@ def hashtag_negativity(posts: DataFrame, words: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("flag"), 1)).alias("flagged"))
         .withColumn("share", F.col("flagged") / F.col("rows")))
+
+
+def utc_date(ts) -> F.Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def url_host_trends(posts: DataFrame) -> DataFrame:
+    """Per UTC day and linked host: URL occurrences ``n``, those of the day
+    before ``n_prev`` and ``growth = (n + 1) / (n_prev + 1)``.
+
+    The day before is matched by a join on (host, day - 1) over the daily
+    counts, which hold one row per host and day however hot the host.
+    """
+    occ = url_occurrences(posts.where(F.col("created_at").isNotNull()), ("created_at",))
+    daily = (occ.select(utc_date(F.col("created_at")).alias("day"), X.url_host("url").alias("host"))
+             .where(F.col("host").isNotNull())
+             .groupBy("day", "host").agg(F.count(F.lit(1)).alias("n")))
+    before = daily.select(F.date_add("day", 1).alias("day"), "host", F.col("n").alias("n_prev"))
+    return (daily.join(before, ["day", "host"], "left")
+            .select("day", "host", "n", F.coalesce("n_prev", F.lit(0)).alias("n_prev"))
+            .withColumn("growth", (F.col("n") + 1) / (F.col("n_prev") + 1)))
+
+
+def author_hashtag_affinity(posts: DataFrame, min_uses: int = 3, min_lift: float = 2.0) -> DataFrame:
+    """Hashtags an author uses far more than the archive does.
+
+    For each author and hashtag used at least ``min_uses`` times:
+    ``share`` of the author's hashtag occurrences, the hashtag's share of all
+    occurrences, and ``lift``, their ratio; rows with lift of at least
+    ``min_lift``. Counts are partial aggregations, so an account writing a
+    large part of the archive adds one row per hashtag and task.
+    """
+    occ = hashtag_occurrences(posts.where(F.col("author_id").isNotNull()), ("author_id",))
+    pair = occ.groupBy("author_id", "hashtag").agg(F.count(F.lit(1)).alias("uses"))
+    per_author = pair.groupBy("author_id").agg(F.sum("uses").alias("author_total"))
+    per_tag = pair.groupBy("hashtag").agg(F.sum("uses").alias("tag_total"))
+    total = per_tag.agg(F.sum("tag_total")).first()[0] or 0
+    scored = (pair.where(F.col("uses") >= min_uses).join(per_author, "author_id").join(per_tag, "hashtag")
+              .select("author_id", "hashtag", "uses",
+                      (F.col("uses") / F.col("author_total")).alias("share"),
+                      (F.col("tag_total") / F.lit(total)).alias("archive_share")))
+    return (scored.withColumn("lift", F.col("share") / F.col("archive_share"))
+            .where(F.col("lift") >= min_lift))

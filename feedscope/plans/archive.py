@@ -379,3 +379,33 @@ pairs AS (SELECT DISTINCT author_id, token AS hashtag FROM tokens
           WHERE starts_with(token, '#') AND author_id IS NOT NULL)
 SELECT hashtag, count(*) AS authors, coalesce(sum(coalesce(followers, 0)), 0)::BIGINT AS reach
 FROM pairs LEFT JOIN followers ON followers.id = pairs.author_id GROUP BY 1"""
+
+
+def url_host_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mentions per linked host with growth over the day before."""
+    return T.url_host_trends(posts(spark, data_dir))
+
+
+def author_hashtag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags each author uses at least twice as often as the archive overall."""
+    return T.author_hashtag_affinity(posts(spark, data_dir))
+
+
+URL_HOST_TRENDS_SQL = POSTS_CTE + r"""
+, daily AS (
+  SELECT CAST(time_bucket(INTERVAL 1 DAY, created_at) AS DATE) AS day,
+         lower(regexp_extract(token, '://([A-Za-z0-9.\-]*)', 1)) AS host, count(*) AS n
+  FROM tokens WHERE contains(token, 'http') AND contains(token, '://') AND created_at IS NOT NULL
+  GROUP BY 1, 2 HAVING host <> '')
+SELECT d.day, d.host, d.n, coalesce(p.n, 0) AS n_prev, (d.n + 1) / (coalesce(p.n, 0) + 1) AS growth
+FROM daily d LEFT JOIN daily p ON p.host = d.host AND p.day = d.day - 1"""
+AUTHOR_HASHTAG_AFFINITY_SQL = POSTS_CTE + """
+, pair AS (SELECT author_id, token AS hashtag, count(*) AS uses FROM tokens
+           WHERE starts_with(token, '#') AND author_id IS NOT NULL GROUP BY 1, 2),
+pa AS (SELECT author_id, sum(uses) AS author_total FROM pair GROUP BY 1),
+pt AS (SELECT hashtag, sum(uses) AS tag_total FROM pair GROUP BY 1),
+tot AS (SELECT sum(uses) AS total FROM pair)
+SELECT author_id, hashtag, uses, uses / author_total AS share, tag_total / total AS archive_share,
+       (uses / author_total) / (tag_total / total) AS lift
+FROM pair JOIN pa USING (author_id) JOIN pt USING (hashtag), tot
+WHERE uses >= 3 AND (uses / author_total) / (tag_total / total) >= 2.0"""

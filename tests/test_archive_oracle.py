@@ -25,7 +25,8 @@ CHECKED = [
     ("normalized_url_counts", A.NORMALIZED_URL_COUNTS_SQL), ("folded_lexicon_counts", A.FOLDED_LEXICON_COUNTS_SQL),
     ("author_negativity", A.AUTHOR_NEGATIVITY_SQL), ("negative_share_by_hour", A.NEGATIVE_SHARE_BY_HOUR_SQL),
     ("hashtag_negativity", A.HASHTAG_NEGATIVITY_SQL),
-    ("hashtag_reach", A.HASHTAG_REACH_SQL),
+    ("hashtag_reach", A.HASHTAG_REACH_SQL), ("url_host_trends", A.URL_HOST_TRENDS_SQL),
+    ("author_hashtag_affinity", A.AUTHOR_HASHTAG_AFFINITY_SQL),
 ]
 
 
