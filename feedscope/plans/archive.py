@@ -409,3 +409,21 @@ SELECT author_id, hashtag, uses, uses / author_total AS share, tag_total / total
        (uses / author_total) / (tag_total / total) AS lift
 FROM pair JOIN pa USING (author_id) JOIN pt USING (hashtag), tot
 WHERE uses >= 3 AND (uses / author_total) / (tag_total / total) >= 2.0"""
+DISTINCT_URL_COUNT_SQL = POSTS_CTE + """
+SELECT count(DISTINCT token) AS urls FROM tokens WHERE contains(token, 'http')"""
+TOP_LIKED_PER_HASHTAG_SQL = POSTS_CTE + """
+, pp AS (SELECT id, max(like_count) AS like_count FROM posts
+         WHERE id IS NOT NULL AND like_count IS NOT NULL GROUP BY 1),
+tags AS (SELECT DISTINCT t.id, token AS hashtag FROM tokens t JOIN pp USING (id) WHERE starts_with(token, '#'))
+SELECT hashtag, rn::INTEGER AS rank, id, like_count FROM (
+  SELECT hashtag, id, like_count, row_number() OVER (PARTITION BY hashtag ORDER BY like_count DESC, id) AS rn
+  FROM tags JOIN pp USING (id)) WHERE rn <= 3"""
+RISING_HASHTAGS_SQL = POSTS_CTE + """
+SELECT hashtag, n_day, n_prev, (n_day + 1) / (n_prev + 1) AS growth FROM (
+  SELECT token AS hashtag,
+         count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-03-06 00:00:00+00'
+                            AND created_at < TIMESTAMPTZ '2026-03-07 00:00:00+00') AS n_day,
+         count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+                            AND created_at < TIMESTAMPTZ '2026-03-06 00:00:00+00') AS n_prev
+  FROM tokens WHERE starts_with(token, '#') GROUP BY 1)
+WHERE n_day >= 5 ORDER BY growth DESC, n_day DESC, hashtag LIMIT 20"""

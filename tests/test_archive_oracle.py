@@ -27,6 +27,8 @@ CHECKED = [
     ("hashtag_negativity", A.HASHTAG_NEGATIVITY_SQL),
     ("hashtag_reach", A.HASHTAG_REACH_SQL), ("url_host_trends", A.URL_HOST_TRENDS_SQL),
     ("author_hashtag_affinity", A.AUTHOR_HASHTAG_AFFINITY_SQL),
+    ("distinct_url_count", A.DISTINCT_URL_COUNT_SQL), ("top_liked_per_hashtag", A.TOP_LIKED_PER_HASHTAG_SQL),
+    ("rising_hashtags", A.RISING_HASHTAGS_SQL),
 ]
 
 
@@ -52,20 +54,6 @@ def test_ordered_results_keep_their_order(spark, tables):
     assert got == [tuple(r) for r in con.execute(A.HASHTAG_COUNTS_SQL).fetchall()]
 
 
-def test_top_liked_per_hashtag_is_top_three(spark, tables):
-    data_dir, con = tables
-    got = {(r.hashtag, r.rank): (r.id, r.like_count) for r in A.top_liked_per_hashtag(spark, data_dir).collect()}
-    want_sql = A.POSTS_CTE + """
-    , pp AS (SELECT id, max(like_count) AS like_count FROM posts
-             WHERE id IS NOT NULL AND like_count IS NOT NULL GROUP BY 1),
-    tags AS (SELECT DISTINCT t.id, token AS hashtag FROM tokens t JOIN pp USING (id) WHERE starts_with(token, '#'))
-    SELECT hashtag, rn, id, like_count FROM (
-      SELECT hashtag, id, like_count, row_number() OVER (PARTITION BY hashtag ORDER BY like_count DESC, id) AS rn
-      FROM tags JOIN pp USING (id)) WHERE rn <= 3"""
-    want = {(h, r): (i, lc) for h, r, i, lc in con.execute(want_sql).fetchall()}
-    assert got == want
-
-
 def test_sketches_within_bounds(spark, tables):
     data_dir, con = tables
     exact = con.execute(A.POSTS_CTE + "SELECT count(DISTINCT token) FROM tokens WHERE starts_with(token, '#')").fetchone()[0]
@@ -87,15 +75,3 @@ def test_sketches_within_bounds(spark, tables):
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
 
 
-def test_rising_hashtags_against_sql(spark, tables):
-    data_dir, con = tables
-    sql = A.POSTS_CTE + """
-    SELECT hashtag, n_day, n_prev, (n_day + 1) / (n_prev + 1) AS growth FROM (
-      SELECT token AS hashtag,
-             count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-03-06 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-03-07 00:00:00+00') AS n_day,
-             count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-03-05 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-03-06 00:00:00+00') AS n_prev
-      FROM tokens WHERE starts_with(token, '#') GROUP BY 1)
-    WHERE n_day >= 5 ORDER BY growth DESC, n_day DESC, hashtag LIMIT 20"""
-    got = [tuple(r) for r in A.rising_hashtags(spark, data_dir).collect()]
-    want = [tuple(r) for r in con.execute(sql).fetchall()]
-    assert [g[:3] for g in got] == [w[:3] for w in want]
