@@ -291,3 +291,11 @@ WHERE p.prev IS NOT NULL AND NOT EXISTS (
 UNION ALL
 SELECT s.id, s.friend, 'removed', p.d FROM sets s JOIN pairs p ON s.id = p.id AND s.d = p.prev
 WHERE NOT EXISTS (SELECT 1 FROM sets o WHERE o.id = s.id AND o.d = p.d AND o.friend = s.friend)"""
+FOLLOW_COMPONENTS_SQL = EDGES_CTE.replace("WITH data_lines", "WITH RECURSIVE data_lines") + """
+, und AS (SELECT id AS a, friend AS b FROM edges UNION SELECT friend, id FROM edges),
+nodes AS (SELECT a AS id FROM und UNION SELECT b FROM und),
+reach(id, label) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT u.b, r.label FROM reach r JOIN und u ON u.a = r.id)
+SELECT id, min(label) AS component FROM reach GROUP BY id"""
