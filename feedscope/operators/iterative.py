@@ -54,7 +54,9 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
         n = nodes.count()
         base = nodes.select("id", F.lit((1.0 - damping) / max(n, 1)).alias("b"))
     else:
-        t = teleport.join(nodes, "id", "left_semi").distinct()
+        # Target ids are walk states even without edges: the jump lands there.
+        t = teleport.select("id").distinct()
+        nodes = nodes.union(t).distinct()
         n_t = t.count()
         if n_t == 0:
             return nodes.sparkSession.createDataFrame([], "id string, rank double")

@@ -25,7 +25,7 @@ def edges(spark):
 
 def brute_pagerank(edges, teleport=None, d=0.85, steps=400):
     es = [(a, b) for a, b in edges if a != b]
-    nodes = sorted({x for e in es for x in e})
+    nodes = sorted({x for e in es for x in e} | set(teleport or ()))
     out = collections.defaultdict(list)
     for a, b in es:
         out[a].append(b)
@@ -101,3 +101,12 @@ def test_triangles(spark, edges):
 def test_mutual_follows(spark):
     e = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "c"), ("c", "d")], "id string, friend string")
     assert [(r.a, r.b) for r in G.mutual_follows(e).collect()] == [("a", "b")]
+
+
+def test_personalized_rank_keeps_isolated_targets(spark, edges):
+    src = spark.createDataFrame([("u01",), ("lonely",)], "id string")
+    got = {r.id: r.score for r in I.personalized_pagerank(edges, src).collect()}
+    want = {k: v for k, v in brute_pagerank(random_edges() + [("lonely", "lonely")], {"u01", "lonely"}).items()
+            if v > 0}
+    assert set(got) == set(want)
+    assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-3
