@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 # Steps chained lazily between two reliable checkpoints. Each step reads the
 # previous state once, so the plan grows linearly within a block.
 STEPS_PER_CHECKPOINT = 5
@@ -26,7 +28,7 @@ class _Steps:
     """
 
     def keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        return reliable_checkpoint(df)
 
 
 def _weighted_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
 from .iterative import connected_components
 
 # Bucket nodes sort after every post id, so a component's smallest member is a post.
@@ -99,8 +100,8 @@ def als_recommendations(edges: DataFrame, k: int = 10, rank: int = 16, max_iter:
     candidates when the catalogue has them.
     """
     e = edges.where(F.col("id") != F.col("friend"))
-    users = dense_index(e.select("id")).checkpoint()
-    items = dense_index(e.select(F.col("friend").alias("id"))).checkpoint()
+    users = reliable_checkpoint(dense_index(e.select("id")))
+    items = reliable_checkpoint(dense_index(e.select(F.col("friend").alias("id"))))
     train = (e.join(users.withColumnRenamed("idx", "u"), "id")
              .join(items.withColumnRenamed("id", "friend").withColumnRenamed("idx", "i"), "friend")
              .select("u", "i", F.lit(1.0).alias("r")))
@@ -153,7 +154,7 @@ def similar_friend_sets(edges: DataFrame, min_friends: int = 5, threshold: float
     keyed = per_user.withColumn("set_key", F.xxhash64("friends"))
     sets = (keyed.groupBy("set_key", "friends")
             .agg(F.min("id").alias("rep"), F.collect_list("id").alias("members")))
-    sets = sets.checkpoint()
+    sets = reliable_checkpoint(sets)
     # Pairs inside a group of identical sets: similarity 1.
     same = (sets.where(F.size("members") > 1)
             .select(F.explode("members").alias("a"), "members")

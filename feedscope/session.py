@@ -2,12 +2,14 @@
 
 Work folders live under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so checkpoints, landed files and written tables
-survive the loss of an executor. A session without that setting gets an
-error rather than a machine-local fallback.
+survive the loss of an executor. On a cluster, a session without that
+setting gets an error rather than a machine-local fallback; a local-mode
+session (one machine) gets a scratch folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,7 +41,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not checkpoint_root(spark, required=False):
+    if checkpoint_dir and not (spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -49,6 +51,10 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a local folder is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedscope-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root and required:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: jobs that write state or tables need a "
@@ -56,6 +62,12 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/feedscope/{job}-{uuid.uuid4().hex[:12]}"
