@@ -256,3 +256,12 @@ def author_hashtag_affinity(posts: DataFrame, min_uses: int = 3, min_lift: float
                       (F.col("tag_total") / F.lit(total)).alias("archive_share")))
     return (scored.withColumn("lift", F.col("share") / F.col("archive_share"))
             .where(F.col("lift") >= min_lift))
+
+
+def author_mentions(posts: DataFrame) -> DataFrame:
+    """``(author_id, name, n)``: how often each author @-mentions each account
+    name, the edge list of the conversation graph. Counted partially per
+    task, so an account writing much of the archive stays spread out."""
+    rows = posts.where(F.col("author_id").isNotNull() & F.col("text").contains("@"))
+    names = rows.select("author_id", F.explode(F.regexp_extract_all("text", F.lit(MENTION), 1)).alias("name"))
+    return count_by(names, ["author_id", "name"])

@@ -427,3 +427,15 @@ SELECT hashtag, n_day, n_prev, (n_day + 1) / (n_prev + 1) AS growth FROM (
                             AND created_at < TIMESTAMPTZ '2026-03-06 00:00:00+00') AS n_prev
   FROM tokens WHERE starts_with(token, '#') GROUP BY 1)
 WHERE n_day >= 5 ORDER BY growth DESC, n_day DESC, hashtag LIMIT 20"""
+
+
+def author_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions per author and mentioned account: the conversation graph's edges."""
+    return T.author_mentions(posts(spark, data_dir))
+
+
+AUTHOR_MENTIONS_SQL = POSTS_CTE + """
+SELECT author_id, name, count(*) AS n FROM (
+  SELECT author_id, regexp_extract(token, '^@([A-Za-z0-9_]*)', 1) AS name FROM tokens
+  WHERE starts_with(token, '@') AND author_id IS NOT NULL)
+WHERE name <> '' GROUP BY 1, 2"""
