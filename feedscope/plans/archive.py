@@ -15,10 +15,11 @@ from ..operators.similarity import near_duplicate_groups
 from ..operators import engagement as E
 from ..operators import sketches as S
 from ..operators import text as T
+from ..operators.iterative import pagerank
 from ..sources.archive import archive_posts, archive_row_kinds
 from ..sources.lexicon import clean_lexicon as clean_lexicon_rows
 from ..sources.lexicon import folded_lexicon_words, lexicon_words
-from ..sources.profiles import declared_followers
+from ..sources.profiles import declared_followers, latest_profiles
 from ..sources.tables import read_table
 from .graph import PROFILES_CTE
 
@@ -439,3 +440,21 @@ SELECT author_id, name, count(*) AS n FROM (
   SELECT author_id, regexp_extract(token, '^@([A-Za-z0-9_]*)', 1) AS name FROM tokens
   WHERE starts_with(token, '@') AND author_id IS NOT NULL)
 WHERE name <> '' GROUP BY 1, 2"""
+
+
+def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct directed edges author -> mentioned account id.
+
+    Mentioned names are resolved through the latest profile lines, matching
+    screen names exactly; a name used by several accounts links to each.
+    """
+    names = (latest_profiles(read_table(spark, data_dir, "profile_lines"))
+             .where(F.col("screen_name").isNotNull())
+             .select(F.col("id").alias("friend"), F.col("screen_name").alias("name")))
+    mentions = T.author_mentions(posts(spark, data_dir)).select(F.col("author_id").alias("id"), "name")
+    return mentions.join(names, "name").select("id", "friend").where(F.col("id") != F.col("friend")).distinct()
+
+
+def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank over who mentions whom: influence in conversation rather than follows."""
+    return pagerank(mention_edges(spark, data_dir))
