@@ -36,18 +36,22 @@ def target_ids(line_friends: DataFrame, screen_name: str) -> DataFrame:
             .where(F.col("id").isNotNull()).select("id").distinct())
 
 
-def recommend_by_shared_friends(line_friends: DataFrame, screen_name: str, k: int = 20) -> DataFrame:
+def recommend_by_shared_friends(line_friends: DataFrame, screen_name: str, k: int = 20,
+                                target_lines: DataFrame | None = None) -> DataFrame:
     """Users ranked by how many of the target's friends they also follow.
 
     ``line_friends`` has one row per profile line: id, screen_name, friends.
     Target friends are all friends on lines naming the target; candidates are
     ids on lines with another, non-empty screen name, scored by the distinct
     target friends they list there. Accounts the target follows may appear.
+    ``target_lines`` (the same lines, however partitioned) may serve the
+    small target lookup, which filters on the screen name before parsing.
     """
     if not screen_name:
         raise ValueError("a target screen name is required")
     target = F.lit(screen_name)
-    target_friends = (line_friends.where(F.col("screen_name") == target)
+    target_friends = ((target_lines if target_lines is not None else line_friends)
+                      .where(F.col("screen_name") == target)
                       .select(F.explode_outer("friends").alias("friend"))
                       .where(F.col("friend").isNotNull()).distinct())
     candidate_edges = (line_friends

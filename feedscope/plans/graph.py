@@ -52,7 +52,9 @@ def write_latest_profiles(spark: SparkSession, data_dir: str, out_path: str, par
 
 def follower_recommender(spark: SparkSession, data_dir: str, screen_name: str = DEFAULT_TARGET) -> DataFrame:
     """Top 20 users sharing the most followed accounts with ``screen_name``."""
-    return G.recommend_by_shared_friends(SP.line_friends(_lines(spark, data_dir)), screen_name)
+    raw = read_table(spark, data_dir, "profile_lines")
+    return G.recommend_by_shared_friends(SP.line_friends(with_parallelism(raw)), screen_name,
+                                         target_lines=SP.line_friends(raw))
 
 
 def friends_of_friends(spark: SparkSession, data_dir: str, screen_name: str = DEFAULT_TARGET) -> DataFrame:
