@@ -15,13 +15,15 @@ from ..functions.text import fold_word
 LEXICON_SCHEMA = "id int, word string"
 
 
-def read_lexicon_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
-    """Read a lexicon CSV without a header; a header line stays a row, as written.
+def read_lexicon_csv(spark: SparkSession, path: str, null_value: str | None = None,
+                     header: bool = False) -> DataFrame:
+    """Read a lexicon CSV. By default there is no header, so a header line
+    stays a row, as written; ``header=True`` skips the first line instead.
 
     ``null_value`` marks missing fields when the writer used a marker; by
     default an empty field is missing.
     """
-    reader = spark.read.options(sep=",", header=False)
+    reader = spark.read.options(sep=",", header=header)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path, schema=LEXICON_SCHEMA)

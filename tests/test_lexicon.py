@@ -53,3 +53,14 @@ def test_large_lexicon_falls_back_to_joins(spark, monkeypatch):
     assert {r.id: r.n for r in T.flagged_posts(posts(spark), words).collect()} == {"2": 2, "1": 1, "3": 1}
     got = {r.id: r.hits for r in with_hit_counts(posts(spark), words).collect()}
     assert got["2"] == 2 and got["5"] == 0 and got["6"] == 0
+
+
+def test_lexicon_csv_header_option(spark, tmp_path):
+    from feedscope.sources.lexicon import read_lexicon_csv
+    path = tmp_path / "lexicon.csv"
+    # A made-up lexicon file with a header line.
+    path.write_text("id,word\n1,bad\n2,awful\n")
+    as_rows = {(r.id, r.word) for r in read_lexicon_csv(spark, str(path)).collect()}
+    assert as_rows == {(None, "word"), (1, "bad"), (2, "awful")}
+    skipped = {(r.id, r.word) for r in read_lexicon_csv(spark, str(path), header=True).collect()}
+    assert skipped == {(1, "bad"), (2, "awful")}
