@@ -101,3 +101,19 @@ def test_windows_and_sessions_survive_a_restart(spark, work):
     got_s = sorted(map(tuple, J.author_sessions(line_record_stream(spark, parts), f"{work}/s2").collect()))
     assert got_w == want_w
     assert got_s == want_s
+
+
+def test_capture_window_stops_and_boards_are_published_per_batch(spark, work):
+    import os
+    import time
+    landed = f"{work}/landed"
+    land_line_records(spark, make_lines(spark, FILES), landed)
+    start = time.time()
+    board = J.trending_hashtags(line_record_stream(spark, landed), f"{work}/t", timeout=12,
+                                available_now=False)
+    assert time.time() - start < 60
+    assert {r.hashtag: r.n for r in board.collect()} == {"#a": 3, "#b": 2, "#late": 1}
+    batches = [d for d in os.listdir(f"{work}/t/boards") if d.startswith("batch_id=")]
+    assert len(batches) >= len(FILES)
+    for d in batches:
+        assert spark.read.parquet(f"{work}/t/boards/{d}").count() <= 20
