@@ -9,6 +9,7 @@ until ``timeout`` seconds pass, like a capture window.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -49,3 +50,20 @@ def run(stream: DataFrame, checkpoint: str, timeout: float | None = None, **kwar
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
+
+
+@contextmanager
+def shuffle_partitions(spark, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``.
+
+    A streaming aggregation fixes its number of state partitions from this
+    setting at its first run, so size it for the stream before starting it;
+    the previous value is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
