@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import reliable_checkpoint, saved
 
 # Steps chained lazily between two reliable checkpoints. Each step reads the
 # previous state once, so the plan grows linearly within a block.
@@ -104,38 +104,37 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, damping: float =
     return _rank_walk(edges, sources, damping, tol, max_steps).withColumnRenamed("rank", "score")
 
 
-def connected_components(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)``: weakly connected components, labelled by their smallest id.
 
-    Labels spread along edges in both directions as a per-node minimum until
-    no label changes; each step is one join and one partial-then-final min.
+    Alternates two steps until the links form stars around the smallest ids:
+    every node links its greater neighbours to its smallest neighbour, then its
+    smaller neighbours to the smallest of them. Paths shorten by a constant
+    factor in each round, so a long chain takes a logarithmic number of rounds.
+    A hub costs one partially aggregated minimum and a join that adaptive
+    execution can split. Links with a null end are ignored.
     """
+    edges = edges.select("id", "friend").where(F.col("id").isNotNull() & F.col("friend").isNotNull())
     nodes = edges.select("id").union(edges.select(F.col("friend").alias("id"))).distinct()
-    # Both directions plus a self loop per node: a node's own label arrives as
-    # a message, so a step reads the previous labels once.
-    both = (edges.select(F.col("id").alias("src"), F.col("friend").alias("dst"))
-            .union(edges.select(F.col("friend").alias("src"), F.col("id").alias("dst")))
-            .union(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-            .distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    steps = _Steps()
-    labels = steps.keep(nodes.select("id", F.col("id").alias("label")).repartition("id"))
-    done = 0
+    links = saved(edges.where(F.col("id") != F.col("friend"))
+                  .select(F.greatest("id", "friend").alias("u"), F.least("id", "friend").alias("v"))
+                  .distinct(), "components")
+    state = None
     while True:
-        if max_steps is not None and done >= max_steps:
-            raise RuntimeError(f"labels still moving after {max_steps} steps")
-        z = labels
-        for _ in range(STEPS_PER_CHECKPOINT):
-            z = (both.join(z.select(F.col("id").alias("src"), "label"), "src")
-                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
-        done += STEPS_PER_CHECKPOINT
-        z = steps.keep(z)
-        moved = (z.join(labels.withColumnRenamed("label", "prev"), "id")
-                 .agg(F.count(F.when(F.col("label") != F.col("prev"), 1))).first()[0])
-        labels = z
-        if not moved:
+        now = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+        if now == state or not now[0]:
             break
-    both.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+        state = now
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").where(F.col("v") != F.col("m"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = saved(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+    return (nodes.join(links.select(F.col("u").alias("id"), "v"), "id", "left")
+            .select("id", F.coalesce("v", "id").alias("component")))
 
 
 def follow_distance(edges: DataFrame, sources: DataFrame, max_steps: int | None = None) -> DataFrame:

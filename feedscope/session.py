@@ -68,6 +68,17 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def saved(df, job: str):
+    """``df`` written once as Parquet into a fresh work folder and read back.
+
+    Cuts the plan, survives the loss of an executor, and gives later joins the
+    real size of the table to choose a strategy by.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/feedscope/{job}-{uuid.uuid4().hex[:12]}"
