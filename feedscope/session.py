@@ -68,14 +68,14 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
-def saved(df, job: str):
+def saved(df, job: str, partition_by=()):
     """``df`` written once as Parquet into a fresh work folder and read back.
 
     Cuts the plan, survives the loss of an executor, and gives later joins the
     real size of the table to choose a strategy by.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
