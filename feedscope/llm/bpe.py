@@ -15,7 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -28,8 +28,8 @@ from pyspark.sql.functions import arrow_udf
 from ..sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Encoded words kept for reuse within one task.
-CACHED_WORDS = 200_000
+# Encoded pieces kept for reuse within one task.
+CACHED_PIECES = 500_000
 
 
 def _byte_letters() -> list[str]:
@@ -39,6 +39,27 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(shifted)) for b in range(256)]
 
 
+class _Known(dict):
+    """Numbers for the pieces of text met so far, with the token ids of each."""
+
+    def __init__(self):
+        self.new: list[str] = []
+        self.ids = np.zeros(0, np.int32)
+        self.starts = self.lengths = np.zeros(0, np.int64)
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """The ids of the new pieces, in the order they were met."""
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self.ids = np.concatenate((self.ids, ids))
+        self.new = []
+
+
 class BytePairs:
     """Encoder and decoder for one vocabulary file."""
 
@@ -47,10 +68,13 @@ class BytePairs:
         model = spec["model"]
         vocab, mark = model["vocab"], model["end_of_word_suffix"]
         letters = _byte_letters()
-        self.inner = [vocab[x] for x in letters]
-        self.final = [vocab[x + mark] for x in letters]
+        self.inner = np.array([vocab[x] for x in letters])
+        self.final = np.array([vocab[x + mark] for x in letters])
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]]
-        self.rank = {(a, b): i for i, (a, b, _) in enumerate(self.merges)}
+        self.span = max(vocab.values()) + 1
+        pairs = np.array([a * self.span + b for a, b, _ in self.merges])
+        self.pair_ranks = np.argsort(pairs)
+        self.pairs = pairs[self.pair_ranks]
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.names = np.array([names.get(i, "") for i in range(max(names) + 1)], dtype=object)
@@ -58,83 +82,119 @@ class BytePairs:
         self.words = regex.compile(split["pattern"]["Regex"]).findall
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text in order; special tokens stand as themselves."""
-        if not any(s in text for s in self.special):
-            return self.words(self._fold(text))
-        return list(chain.from_iterable([x] if x in self.special else self.words(self._fold(x))
-                                        for x in self.marks(text)))
+    def split(self, pieces: list[str]) -> list[list[str]]:
+        """The words of each piece in order; special tokens stand as themselves."""
+        joined = "\n".join(pieces)
+        if not any(s in joined for s in self.special):
+            return [[p] if p.isalpha() else self.words(p) for p in self._fold(joined).split("\n")]
+        return [list(chain.from_iterable([x] if x in self.special else self.words(self._fold(x))
+                                         for x in self.marks(piece))) for piece in pieces]
 
     @staticmethod
     def _fold(text: str) -> str:
         # Letters fold one by one, so a final sigma is folded like any other.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word, from one pair occurrence index over all of them."""
-        symbols: list[int] = []
-        bounds = [0]
-        for word in words:
-            data = word.encode("utf-8", "surrogatepass")
-            symbols += [self.inner[b] for b in data]
-            symbols[-1] = self.final[data[-1]]
-            bounds.append(len(symbols))
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        for a, b in zip(bounds, bounds[1:], strict=False):
-            before[a] = after[b - 1] = -1
-
-        rank = self.rank.get
-        places: dict[int, list[int]] = {}
-        for i, j in enumerate(after):
-            if j >= 0 and (r := rank((symbols[i], symbols[j]))) is not None:
-                places.setdefault(r, []).append(i)
-        active = list(places)
-        heapify(active)
-
-        def found(i: int, j: int) -> None:
-            if (r := rank((symbols[i], symbols[j]))) is not None:
-                if r not in places:
-                    places[r] = []
-                    heappush(active, r)
-                places[r].append(i)
-
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of symbols; -1 where there is none."""
+        pairs = left * self.span + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], -1)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row, and the number of ids of each.
+
+        ``symbols`` holds the current token at its first byte and -1 at the
+        bytes it has taken over; ``after`` and ``before`` link the tokens of a
+        word.
+        """
+        special = {i: self.special[w] for i, w in enumerate(words) if w in self.special}
+        data = [b"-" if i in special else w.encode("utf-8", "surrogatepass") for i, w in enumerate(words)]
+        ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
+        if not len(ends):
+            return np.zeros(0, np.int32), ends
+        octets = np.frombuffer(b"".join(data), np.uint8)
+        symbols = self.inner[octets]
+        symbols[ends - 1] = self.final[octets[ends - 1]]
+        symbols[[ends[i] - 1 for i in special]] = list(special.values())
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        after[ends - 1] = -1
+        before[np.concatenate(([0], ends[:-1]))] = -1
+
+        places: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def index(first: np.ndarray) -> None:
+            """File the pairs that start at these positions under their ranks."""
+            ranks = self._ranks(symbols[first], symbols[after[first]])
+            first, ranks = first[ranks >= 0], ranks[ranks >= 0]
+            order = np.argsort(ranks, kind="stable")
+            first, ranks = first[order], ranks[order]
+            cuts = np.flatnonzero(np.diff(ranks)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ranks)], strict=True):
+                if a < b:
+                    rank = int(ranks[a])
+                    if rank not in places:
+                        places[rank] = []
+                        heappush(active, rank)
+                    places[rank].append(first[a:b])
+
+        index(np.flatnonzero(after >= 0))
         while active:
-            r = heappop(active)
-            left, right, merged = self.merges[r]
-            for i in sorted(places.pop(r)):
-                j = after[i]
-                if j < 0 or symbols[i] != left or symbols[j] != right:
-                    continue  # an earlier merge took one of the two
-                symbols[i], symbols[j] = merged, -1
-                after[i] = k = after[j]
-                if k >= 0:
-                    before[k] = i
-                    found(i, k)
-                if before[i] >= 0:
-                    found(before[i], i)
-        return [[s for s in symbols[a:b] if s >= 0] for a, b in zip(bounds, bounds[1:], strict=False)]
-
-    def encode(self, texts: list[str], known: dict[str, list[int]]) -> list[np.ndarray]:
-        """Token ids of each text; ``known`` caches words between calls."""
-        split = [self.split(t) for t in texts]
-        new = list(set(chain.from_iterable(split)) - known.keys())
-        marks = [w for w in new if w in self.special]
-        known.update((w, [self.special[w]]) for w in marks)
-        new = [w for w in new if w not in self.special]
-        known.update(zip(new, self.encode_words(new), strict=True))
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in split]
+            rank = heappop(active)
+            found = places.pop(rank)
+            left, right, merged = self.merges[rank]
+            first = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+            second = after[first]
+            whole = (second >= 0) & (symbols[first] == left) & (symbols[second] == right)
+            first, second = first[whole], second[whole]
+            if left == right and len(first) > 1:
+                # In a run of equal symbols every other pair is free, from the left.
+                free, taken = [], -1
+                for i, (a, b) in enumerate(zip(first.tolist(), second.tolist(), strict=True)):
+                    if a != taken:
+                        free.append(i)
+                        taken = b
+                first, second = first[free], second[free]
+            symbols[first], symbols[second] = merged, -1
+            following = after[second]
+            after[first] = following
+            linked = following >= 0
+            before[following[linked]] = first[linked]
+            previous = before[first]
+            index(np.union1d(first[linked], previous[previous >= 0]))
+        counts = np.add.reduceat(symbols >= 0, np.concatenate(([0], ends[:-1])), dtype=np.int64)
+        return symbols[symbols >= 0].astype(np.int32), counts
+
+    def encode(self, texts: list[str], known: _Known) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and the number of ids of each.
+
+        Texts are cut at spaces first: no word spans one, so equal pieces
+        between spaces have equal ids and each distinct one is encoded once.
+        """
+        pieces = [np.fromiter(map(known.__getitem__, text.replace("\n", " ").split(" ")), np.int64) for text in texts]
+        if known.new:
+            words = self.split(known.new)
+            per_piece = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
+            ids, counts = self.encode_words(list(chain.from_iterable(words)))
+            ends = np.concatenate(([0], np.cumsum(counts)))[per_piece]
+            known.add(ids, np.diff(ends))
+        lengths = known.lengths[np.concatenate(pieces)]
+        skip = np.repeat(known.starts[np.concatenate(pieces)] - np.cumsum(lengths) + lengths, lengths)
+        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([0, *map(len, pieces)])]
+        return known.ids[skip + np.arange(len(skip))], np.diff(ends)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, joined by single spaces."""
         return " ".join(self.names[ids])
 
 
-def _pieces(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
-    """Runs of whole texts of about ``most`` characters, to bound memory."""
+def _runs(batch: pa.Array, most: int = 1 << 25) -> Iterator[list[str]]:
+    """Whole texts in runs of about ``most`` characters, to bound memory."""
     run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
+    for text in batch:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
         if size >= most:
             yield run
             run, size = [], 0
@@ -152,15 +212,13 @@ def token_ids(text: Column, vocabulary) -> Column:
     """``array<int>`` of token ids; null texts have none."""
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, list[int]] = {}
+        known = _Known()
         for batch in batches:
-            rows = []
-            for run in _pieces([t or "" for t in batch.to_pylist()]):
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                rows += vocabulary.value.encode(run, known)
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.zeros(0, np.int32))
+            rows = [vocabulary.value.encode(run, known) for run in _runs(batch)]
+            if len(known) > CACHED_PIECES:
+                known = _Known()
+            ends = np.cumsum(np.concatenate([[0], *(lengths for _, lengths in rows)])).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in rows)]))
     return encode(text)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -29,7 +30,8 @@ def test_same_ids_and_text(path, library):
     letters = "abcdeé ßñ'Σİ0 9.,!-_\n<|>" + "the ing and"
     texts = ODD + ["".join(rng.choices(letters, k=rng.randrange(80))) for _ in range(800)]
     own = bpe.BytePairs(open(path, encoding="utf-8").read())
-    for text, ids in zip(texts, own.encode(texts, {}), strict=True):
+    ids, lengths = own.encode(texts, bpe._Known())
+    for text, ids in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
         want = library.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == want, repr(text)
         assert own.decode(ids) == library.decode(want, skip_special_tokens=False), repr(text)
