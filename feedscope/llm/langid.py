@@ -129,6 +129,8 @@ class LanguageModel:
     def score_words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, over all segmentations."""
         out = np.zeros((len(words), len(self.languages)))
+        if not self.languages:
+            return out
         for part, marked in _by_length(words):
             grid = self.pieces.lattice(marked)
             out[part] = _forward(grid, self.table)[2]
