@@ -106,6 +106,7 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .groupBy("row").agg(F.collect_set("at").alias("drop")))
     drops = saved(drops, "dropped-lines")
 
+    # The dropped lines grow with the documents, so they are merged in, never broadcast.
     text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
@@ -117,7 +118,7 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = F.when(F.col("drop").isNull(), text).otherwise(
         F.get(F.transform(F.array(F.split(text, "\n", -1)), rest), 0))
     return (docs.select(F.struct(*docs.columns).alias("doc"), row_key.alias("row"))
-            .join(drops, "row", "left")
+            .join(drops.hint("merge"), "row", "left")
             .select("doc", kept.alias("kept"), n_lines.cast("long").alias("n_lines"),
                     F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped")))
 
