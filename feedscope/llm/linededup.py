@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import saved
 from ..sources.tables import read_table
+from .rows import row_key
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -89,12 +90,12 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     document, rows with equal or null ids included. A null or empty text is
     one empty line and stays as it is, except that null becomes empty.
     """
-    row_key = F.xxhash64(F.col(id_col), F.col(text_col))
+    row = row_key(id_col, text_col).alias("row")
     first, last = docs.agg(F.min(id_col), F.max(id_col)).first()
     if first is None:
         first = last = 0
     batch = F.coalesce(F.width_bucket(F.col(id_col), F.lit(first), F.lit(last + 1), F.lit(batches)), F.lit(1))
-    hashes = saved(docs.select(batch.cast("int").alias("batch"), row_key.alias("row"),
+    hashes = saved(docs.select(batch.cast("int").alias("batch"), row,
                                line_hashes(F.col(text_col), min_chars).alias("lines")),
                    "line-hashes", partition_by=["batch"])
     runs = LineRuns(min_docs)
@@ -117,7 +118,7 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # The outer one-element array binds the split lines, so they are split once.
     kept = F.when(F.col("drop").isNull(), text).otherwise(
         F.get(F.transform(F.array(F.split(text, "\n", -1)), rest), 0))
-    return (docs.select(F.struct(*docs.columns).alias("doc"), row_key.alias("row"))
+    return (docs.select(F.struct(*docs.columns).alias("doc"), row)
             .join(drops.hint("merge"), "row", "left")
             .select("doc", kept.alias("kept"), n_lines.cast("long").alias("n_lines"),
                     F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped")))

@@ -19,13 +19,14 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..operators.iterative import connected_components
 from ..session import saved
 from ..sources.tables import read_table
+from .rows import row_key
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -121,15 +122,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(<id_col>, fp, group_id)``: every document with the smallest id of its group.
+    """``(<id_col>, row, fp, group_id)``: every document with the smallest id of its group.
 
-    One row per input row, repeated ids included. Null ids sort after all
+    One row per input row, repeated ids included; ``row`` is its ``row_key``. Null ids sort after all
     others: a group of rows without ids has a null ``group_id``. Texts without
     words, null and empty ones included, share fingerprint 0 and are linked
     like any other.
     """
-    prints = saved(docs.select(F.col(id_col).alias("id"), simhash_column(F.col(text_col), shingle_words).alias("fp")),
-                   "fingerprints")
+    prints = saved(docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
+                               simhash_column(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
     firsts = prints.groupBy("fp").agg(F.min("id").alias("first"))
     links = fingerprint_links(firsts.select("fp"), max_bits)
     parts = connected_components(links.select(F.col("a").alias("id"), F.col("b").alias("friend")))
@@ -139,7 +140,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = of.groupBy("component").agg(F.min("first").alias("group_id"))
     groups = saved(of.join(smallest, "component").select("fp", "group_id"), "groups")
     return (prints.join(groups, "fp")
-            .select(F.col("id").alias(id_col), "fp", "group_id"))
+            .select(F.col("id").alias(id_col), "row", "fp", "group_id"))
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest id, with its own columns."""
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
+    first = F.min_by("row", F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("row")))
+    stay = groups.groupBy("group_id").agg(first.alias("row")).select("row")
+    # The merge join leaves equal rows side by side, so one of them is picked without another shuffle.
+    pick = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return (docs.select(F.struct(*docs.columns).alias("doc"), row_key(id_col, text_col).alias("row"))
+            .join(stay.hint("merge"), "row", "left_semi")
+            .withColumn("copy", pick).where("copy = 1").select("doc.*"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
