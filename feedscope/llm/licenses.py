@@ -74,7 +74,7 @@ NAMES = [
     ("lgpl-2.0", "general public", r"(?:gnu )?library general public license(?: version| v)?(?: 2(?: 0)?)?"),
     ("lppl-1.3c", "latex", r"latex project public license(?: version)?(?: 1 3c?)?"),
     ("mit", "mit", r"(?:the )?mit(?: expat)? license"),
-    ("mit-0", "mit", r"mit (?:no attribution|0)(?: license)?"),
+    ("mit-0", "mit", r"mit (?:no attribution|0) license"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? ?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: version| v)? ?2(?: 0)?"),
     ("ms-pl", "microsoft", r"microsoft public license"),
@@ -120,7 +120,7 @@ KINDS = [
     (r"(?:{name})", 2, 0.7),
 ]
 # Every rule's text holds one of these, so other documents are not searched.
-SIGNS = r"(?i)licen[cs]|spdx|cc.by|cc0|wtfpl|public domain|bsd|mulan|mit |redistribut|permission|without any express"
+SIGNS = r"licen[cs]|spdx|cc[^a-z0-9]+(?:by|0)|cc0|wtfpl|bsd|mulan|public\W+domain|redistribut|hereby\W+granted|any\W+purpose|any\W+express"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULE = "array<struct<keyword:string,pattern:string,label:string,priority:int,score:double,base:boolean>>"
 
@@ -193,8 +193,11 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rules = F.from_json(F.lit(json.dumps(signature_rules())), _RULE)
     text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = F.when(text.rlike(SIGNS), F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), NOT_WORD, " "))
-    n_words = F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    words = F.when(F.lower(text).rlike(SIGNS), F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), NOT_WORD, " "))
+    # Cutting at everything else leaves an empty piece before or after the words if the text begins or ends so.
+    between = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+    empty = [F.substring(text, at, 1).rlike(between).cast("int") for at in (1, -1)]
+    n_words = F.when(text == "", 0).otherwise(F.size(F.split(text, between + "+", -1)) - empty[0] - empty[1]).cast("long")
 
     def detect(words: Column) -> Column:
         ready = F.filter(rules, lambda r: F.contains(words, r["keyword"]))
