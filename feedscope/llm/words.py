@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -22,13 +23,32 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> _HALF)
 
 
-def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n``."""
+@lru_cache(maxsize=4)
+def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[:1] = 1
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def powers(n: int, base: int = _BASE) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for i below ``n``."""
+    return _powers(1 << max(0, n - 1).bit_length(), base)[:n]
+
+
+class SpanHashes:
+    """Hashes of any span of a byte string in constant time."""
+
+    def __init__(self, octets: np.ndarray):
+        total = np.cumsum(octets * powers(len(octets)), dtype=np.uint64)
+        self.total = np.concatenate((np.zeros(1, np.uint64), total))
+        # Dividing by the power at the start makes the hash independent of the place.
+        self.back = powers(len(octets) + 1, pow(_BASE, -1, 1 << 64))
+
+    def of(self, starts, ends) -> np.ndarray:
+        """Hash of each span; index arrays or slices of equal length."""
+        return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
+
+
 def runs(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
     """Whole texts in runs of about ``most`` characters; null is empty."""
     run, size = [], 0
@@ -57,11 +77,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        scale = powers(len(self.letters))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.letters * scale, dtype=np.uint64)))
-        # Dividing by the power at the word's start makes the hash independent of its place.
-        back = powers(len(self.letters), pow(_BASE, -1, 1 << 64))
-        return mixed((total[self.ends] - total[self.starts]) * back[self.starts])
+        return SpanHashes(self.letters).of(self.starts, self.ends)
 
     def text(self, a: int, b: int) -> str:
         """Words a to b, joined by single spaces."""
