@@ -29,7 +29,7 @@ from ..sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Encoded pieces kept for reuse within one task.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 
 
 def _byte_letters() -> list[str]:
@@ -189,7 +189,7 @@ class BytePairs:
         return " ".join(self.names[ids])
 
 
-def _runs(batch: pa.Array, most: int = 1 << 25) -> Iterator[list[str]]:
+def _runs(batch: pa.Array, most: int = 1 << 22) -> Iterator[list[str]]:
     """Whole texts in runs of about ``most`` characters, to bound memory."""
     run, size = [], 0
     for text in batch:

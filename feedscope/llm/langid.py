@@ -35,7 +35,7 @@ TRAINING_LETTERS = 30
 # Mass each piece has before any count, and probability of a letter outside the vocabulary.
 PRIOR, UNKNOWN = 0.01, 1e-7
 # Scored words kept for reuse within one task.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 _WORDS = re.compile(r"[^\W\d_]+")
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -224,8 +224,8 @@ def predict(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
         scores = np.zeros((0, len(model.languages)))
         for batch in batches:
             langs, best = [], []
-            for at in range(0, len(batch), 500):
-                texts = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 200):
+                texts = batch.iloc[at:at + 200]
                 if len(known) > CACHED_WORDS:
                     known, scores = {}, scores[:0]
                 coded = [np.array([known.setdefault(w, len(known)) for w in _WORDS.findall((t or "").lower())], np.int64)

@@ -49,7 +49,7 @@ class SpanHashes:
         return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
 
 
-def runs(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
+def runs(texts: Iterable[str | None], most: int = 1 << 18) -> Iterator[list[str]]:
     """Whole texts in runs of about ``most`` characters; null is empty."""
     run, size = [], 0
     for text in texts:
