@@ -1,8 +1,7 @@
 """Follow-graph analyses over distinct directed edges ``(id, friend)``.
 
-Scoring one target is linear in the edges: the target's friend set is small
-next to the graph, so it is broadcast after a size check and joined without a
-shuffle of the edges. Accounts followed from everywhere make friend keys very
+Scoring one target is linear in the edges: they are joined to the target's
+friend set, which Spark broadcasts when it is small. Accounts followed from everywhere make friend keys very
 skewed; aggregations are partial before their shuffle, and adaptive
 execution splits skewed join partitions.
 
@@ -17,16 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lexicon import bounded_row_count
 from .ranking import ranked
 
-# Broadcast a target-side set of at most this many rows; beyond it, shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, bound: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if bounded_row_count(df, bound) <= bound else df
-
 
 def target_ids(line_friends: DataFrame, screen_name: str) -> DataFrame:
     """Distinct ids of data lines whose screen name equals ``screen_name`` exactly."""
@@ -59,13 +50,7 @@ def recommend_by_shared_friends(line_friends: DataFrame, screen_name: str, k: in
                               & F.col("id").isNotNull())
                        .select("id", F.explode_outer("friends").alias("friend"))
                        .where(F.col("friend").isNotNull()))
-    # One user's friend list is small next to the graph: fetched once (with a
-    # bound), it is matched as a hash set; beyond the bound, a semi join.
-    small = target_friends.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(small) <= MAX_BROADCAST_ROWS:
-        shared = candidate_edges.where(F.col("friend").isin([r.friend for r in small]))
-    else:
-        shared = candidate_edges.join(target_friends, "friend", "left_semi")
+    shared = candidate_edges.join(target_friends, "friend", "left_semi")
     counts = shared.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     return ranked(counts, "n", "id", k)
 
@@ -75,11 +60,10 @@ def friends_of_friends(edges: DataFrame, targets: DataFrame, k: int = 20) -> Dat
 
     Accounts the target follows and the target itself are excluded.
     """
-    t = broadcast_if_small(edges.join(broadcast_if_small(targets), "id", "left_semi")
-                           .select(F.col("friend").alias("id")).distinct())
+    t = edges.join(targets, "id", "left_semi").select(F.col("friend").alias("id")).distinct()
     second = edges.join(t, "id", "left_semi")
     cands = (second.join(t.withColumnRenamed("id", "friend"), "friend", "left_anti")
-             .join(broadcast_if_small(targets).withColumnRenamed("id", "friend"), "friend", "left_anti"))
+             .join(targets.withColumnRenamed("id", "friend"), "friend", "left_anti"))
     return ranked(cands.groupBy(F.col("friend").alias("id")).agg(F.count(F.lit(1)).alias("n")),
                   "n", "id", k)
 
@@ -106,13 +90,13 @@ def out_degree_distribution(users: DataFrame, edges: DataFrame) -> DataFrame:
 
 def jaccard_similar_users(edges: DataFrame, targets: DataFrame, k: int = 20) -> DataFrame:
     """Other users ranked by Jaccard similarity of friend sets with the target's."""
-    tf = broadcast_if_small(edges.join(broadcast_if_small(targets), "id", "left_semi").select("friend").distinct())
-    size_t = tf.count()
-    others = edges.join(broadcast_if_small(targets), "id", "left_anti")
+    tf = edges.join(targets, "id", "left_semi").select("friend").distinct()
+    size_t = tf.agg(F.count(F.lit(1))).scalar()
+    others = edges.join(targets, "id", "left_anti")
     deg = others.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
     shared = others.join(tf, "friend", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
     scored = (shared.join(deg, "id")
-              .withColumn("jaccard", F.col("shared") / (F.lit(size_t) + F.col("deg") - F.col("shared"))))
+              .withColumn("jaccard", F.col("shared") / (size_t + F.col("deg") - F.col("shared"))))
     return (scored.orderBy(F.col("jaccard").desc(), F.col("id")).limit(k)
             .select("id", "shared", "jaccard"))
 

@@ -42,7 +42,7 @@ def _weighted_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
-               tol: float, max_steps: int) -> DataFrame:
+               tol: float) -> DataFrame:
     """Stationary vector of the damped random walk on ``edges``.
 
     With probability ``damping`` the walk follows a uniform out-edge; otherwise,
@@ -67,8 +67,8 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
     base = base.repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
     steps = _Steps()
     y = steps.keep(base.select("id", F.col("b").alias("y")))
-    converged = False
-    for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
+    # The damped walk converges from any start; a node k hops away is reached in step k.
+    while True:
         z = y
         for _ in range(STEPS_PER_CHECKPOINT):
             # Each step reads the previous vector once (for the messages) and
@@ -83,25 +83,23 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
                   .first()[0])
         y = z
         if change is None or change < tol * STEPS_PER_CHECKPOINT:
-            converged = True
             break
-    if not converged:
-        raise RuntimeError(f"rank walk did not reach a relative change below {tol} in {max_steps} steps")
     total = y.agg(F.sum("y")).first()[0] or 1.0
     result = y.where(F.col("y") > 0).select("id", (F.col("y") / F.lit(total)).alias("rank"))
     weighted.unpersist()
+    base.unpersist()
     return result
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_steps: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """``(id, rank)`` for every node of the follow graph (self edges dropped)."""
-    return _rank_walk(edges, None, damping, tol, max_steps)
+    return _rank_walk(edges, None, damping, tol)
 
 
 def personalized_pagerank(edges: DataFrame, sources: DataFrame, damping: float = 0.85,
-                          tol: float = 1e-5, max_steps: int = 200) -> DataFrame:
+                          tol: float = 1e-5) -> DataFrame:
     """``(id, score)`` of the walk that restarts at the ``sources`` ids."""
-    return _rank_walk(edges, sources, damping, tol, max_steps).withColumnRenamed("rank", "score")
+    return _rank_walk(edges, sources, damping, tol).withColumnRenamed("rank", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,4 @@
-"""Matching tokens against the negative-word lexicon.
-
-The lexicon is a short fixed list (a few hundred words), so the matchers
-broadcast it, but only after checking its size; a lexicon over the bound is
-joined with a shuffle instead. Per-row hit counts use the words as an
-in-memory hash set (``InSet``) when small, so no shuffle is needed at all.
-"""
+"""Counting the lexicon words in each row's text."""
 
 from __future__ import annotations
 
@@ -13,48 +7,17 @@ from pyspark.sql import functions as F
 
 from ..functions import text as X
 
-# Lexicons up to this many words are broadcast or used as a literal set.
-MAX_BROADCAST_WORDS = 100_000
-
-
-def bounded_row_count(df: DataFrame, bound: int) -> int:
-    """Rows of ``df``, counting no further than ``bound + 1``."""
-    return df.limit(bound + 1).count()
-
-
-def lexicon_match_set(words: DataFrame, bound: int | None = None) -> DataFrame:
-    """``words`` hinted for broadcast when it has at most ``bound`` rows."""
-    bound = MAX_BROADCAST_WORDS if bound is None else bound
-    if bounded_row_count(words, bound) <= bound:
-        return F.broadcast(words)
-    return words
-
-
-def small_word_list(words: DataFrame, bound: int | None = None) -> list[str] | None:
-    """The words as a sorted list when there are at most ``bound`` of them, else None."""
-    bound = MAX_BROADCAST_WORDS if bound is None else bound
-    rows = words.select("word").limit(bound + 1).collect()
-    if len(rows) > bound:
-        return None
-    return sorted(r[0] for r in rows)
-
 
 def with_hit_counts(rows: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:
     """``rows`` plus ``hits``: the number of tokens of ``text`` equal to a lexicon word.
 
-    Small lexicons are matched as a hash set inside the projection, keeping
-    the rows where they are. A lexicon over the bound falls back to a join of
-    the tokens with a row id, then a join of the per-row counts back.
+    Equal texts have equal hits, so each distinct text is matched once and the
+    counts are joined back by a hash of the text.
     """
-    word_list = small_word_list(words)
-    if word_list is not None:
-        if not word_list:
-            return rows.withColumn("hits", F.lit(0).cast("bigint"))
-        hits = F.size(F.filter(X.split_tokens(text), lambda t: t.isin(word_list)))
-        return rows.withColumn("hits", F.coalesce(hits, F.lit(0)).cast("bigint"))
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    tokens = keyed.select("_row", F.explode(X.split_tokens(text)).alias("token"))
-    per_row = (tokens.join(words, tokens["token"] == words["word"])
-               .groupBy("_row").agg(F.count(F.lit(1)).alias("hits")))
-    return (keyed.join(per_row, "_row", "left")
-            .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("bigint")).drop("_row"))
+    key = F.xxhash64(text).alias("_text")
+    texts = rows.select(key, F.col(text).alias("_words")).dropDuplicates(["_text"])
+    tokens = texts.select("_text", F.explode(X.split_tokens("_words")).alias("token"))
+    hits = (tokens.join(words.select(F.col("word").alias("token")), "token")
+            .groupBy("_text").agg(F.count(F.lit(1)).alias("hits")))
+    return (rows.withColumn("_text", key).join(hits, "_text", "left").drop("_text")
+            .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("bigint")))

@@ -38,22 +38,21 @@ THREE_WORDS = r"(?<! )(?=([^ ]+ [^ ]+ [^ ]+))"
 
 
 def minhash_bands(posts: DataFrame, bands: int = 8, rows: int = 4) -> DataFrame:
-    """``(id, bucket)``: one bucket key per band of each post's MinHash signature.
+    """``(id, bucket)``: one bucket key per band of the MinHash signature of each text of a post.
 
     Shingles are word 3-grams (the whole text when shorter). Each shingle is
     hashed with ``bands * rows`` salts; the per-band minima come from one
     aggregation keyed by (post, band), partial before its shuffle.
     """
     norm = (posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
-            .groupBy("id").agg(F.min("text").alias("text"))
             .select("id", normalized_text(F.col("text")).alias("t"))
-            .where(F.col("t") != ""))
-    grams = norm.select("id", "t", F.regexp_extract_all("t", F.lit(THREE_WORDS), 1).alias("g"))
-    sh = grams.select("id", F.explode(F.when(F.size("g") > 0, F.col("g")).otherwise(F.array("t"))).alias("s"))
-    salted = sh.select("id", "s", F.explode(F.sequence(F.lit(0), F.lit(bands * rows - 1))).alias("i"))
-    hashed = salted.select("id", (F.col("i") / rows).cast("int").alias("band"), (F.col("i") % rows).alias("j"),
+            .where(F.col("t") != "").distinct().select("id", "t", F.xxhash64("t").alias("v")))
+    grams = norm.select("id", "v", "t", F.regexp_extract_all("t", F.lit(THREE_WORDS), 1).alias("g"))
+    sh = grams.select("id", "v", F.explode(F.when(F.size("g") > 0, F.col("g")).otherwise(F.array("t"))).alias("s"))
+    salted = sh.select("id", "v", "s", F.explode(F.sequence(F.lit(0), F.lit(bands * rows - 1))).alias("i"))
+    hashed = salted.select("id", "v", (F.col("i") / rows).cast("int").alias("band"), (F.col("i") % rows).alias("j"),
                            F.xxhash64("i", "s").alias("h"))
-    minima = hashed.groupBy("id", "band").agg(
+    minima = hashed.groupBy("id", "v", "band").agg(
         *[F.min(F.when(F.col("j") == k, F.col("h"))).alias(f"m{k}") for k in range(rows)])
     key = F.xxhash64("band", *[F.col(f"m{k}") for k in range(rows)])
     return minima.select("id", F.concat(F.lit(BUCKET_PREFIX), F.col("band").cast("string"), F.lit(":"),
@@ -91,13 +90,14 @@ def dense_index(ids: DataFrame, column: str = "id") -> DataFrame:
             .select(column, (F.col("_o") + F.col("_r") - 1).cast("int").alias("idx")))
 
 
-def als_recommendations(edges: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
+def als_recommendations(edges: DataFrame, targets: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
                         reg: float = 0.05, alpha: float = 10.0, seed: int = 7) -> DataFrame:
-    """Top ``k`` accounts per user, not yet followed, from an implicit ALS model.
+    """Top ``k`` accounts, not yet followed, for the ``targets`` ids, from an implicit ALS model.
 
-    Columns: id, candidate, score, rank. The model is asked for ``k`` plus the
-    largest out-degree per user, which always leaves ``k`` unfollowed
-    candidates when the catalogue has them.
+    Columns: id, candidate, score, rank. The model learns from the whole graph
+    and scores the accounts for the targets alone. It is asked for ``k`` plus
+    their largest out-degree, which always leaves ``k`` unfollowed candidates
+    when there are as many.
     """
     e = edges.where(F.col("id") != F.col("friend"))
     users = reliable_checkpoint(dense_index(e.select("id")))
@@ -105,11 +105,12 @@ def als_recommendations(edges: DataFrame, k: int = 10, rank: int = 16, max_iter:
     train = (e.join(users.withColumnRenamed("idx", "u"), "id")
              .join(items.withColumnRenamed("id", "friend").withColumnRenamed("idx", "i"), "friend")
              .select("u", "i", F.lit(1.0).alias("r")))
-    max_degree = e.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    wanted = users.join(targets.select("id").distinct(), "id", "left_semi")
+    max_degree = e.join(wanted, "id", "left_semi").groupBy("id").count().agg(F.max("count")).first()[0] or 0
     model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, maxIter=max_iter,
                 regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
                 checkpointInterval=5).fit(train)
-    recs = (model.recommendForAllUsers(k + max_degree)
+    recs = (model.recommendForUserSubset(wanted.select(F.col("idx").alias("u")), k + max_degree)
             .select("u", F.explode("recommendations").alias("rec"))
             .select("u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score")))
     named = (recs.join(users.withColumnRenamed("idx", "u"), "u")

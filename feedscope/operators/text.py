@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as X
-from .lexicon import lexicon_match_set, small_word_list, with_hit_counts
+from .lexicon import with_hit_counts
 from .ranking import ranked
 
 
@@ -69,13 +69,8 @@ def token_counts(posts: DataFrame) -> DataFrame:
 def lexicon_hits(posts: DataFrame, words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token equal to a lexicon word: ``keep`` columns and ``word``.
 
-    A lexicon within the broadcast bound is matched as a hash set before the
-    explode, so only hits become rows; a larger one is joined to all tokens.
+    The tokens are joined to the words; Spark broadcasts them when they are few.
     """
-    word_list = small_word_list(words)
-    if word_list is not None:
-        hits = F.filter(X.split_tokens("text"), lambda t: t.isin(word_list))
-        return posts.select(*keep, F.explode(hits).alias("word"))
     tokens = token_relation(posts, keep)
     return tokens.join(words, tokens["token"] == words["word"]).select(*keep, "word")
 
@@ -94,7 +89,7 @@ def flagged_posts(posts: DataFrame, words: DataFrame) -> DataFrame:
 def folded_lexicon_counts(posts: DataFrame, folded_words: DataFrame) -> DataFrame:
     """Lexicon counts ignoring case and edge punctuation: ``(word, n)``."""
     tokens = token_relation(posts, ()).select(X.fold_word("token").alias("folded"))
-    hits = tokens.join(lexicon_match_set(folded_words), F.col("folded") == F.col("word"))
+    hits = tokens.join(folded_words, F.col("folded") == F.col("word"))
     return ranked(count_by(hits.select("word"), "word"), "n", "word")
 
 
@@ -236,10 +231,10 @@ def url_host_trends(posts: DataFrame) -> DataFrame:
             .withColumn("growth", (F.col("n") + 1) / (F.col("n_prev") + 1)))
 
 
-def author_hashtag_affinity(posts: DataFrame, min_uses: int = 3, min_lift: float = 2.0) -> DataFrame:
+def author_hashtag_affinity(posts: DataFrame, min_lift: float = 2.0) -> DataFrame:
     """Hashtags an author uses far more than the archive does.
 
-    For each author and hashtag used at least ``min_uses`` times:
+    For each author and hashtag the author uses:
     ``share`` of the author's hashtag occurrences, the hashtag's share of all
     occurrences, and ``lift``, their ratio; rows with lift of at least
     ``min_lift``. Counts are partial aggregations, so an account writing a
@@ -250,7 +245,7 @@ def author_hashtag_affinity(posts: DataFrame, min_uses: int = 3, min_lift: float
     per_author = pair.groupBy("author_id").agg(F.sum("uses").alias("author_total"))
     per_tag = pair.groupBy("hashtag").agg(F.sum("uses").alias("tag_total"))
     total = per_tag.agg(F.sum("tag_total")).first()[0] or 0
-    scored = (pair.where(F.col("uses") >= min_uses).join(per_author, "author_id").join(per_tag, "hashtag")
+    scored = (pair.join(per_author, "author_id").join(per_tag, "hashtag")
               .select("author_id", "hashtag", "uses",
                       (F.col("uses") / F.col("author_total")).alias("share"),
                       (F.col("tag_total") / F.lit(total)).alias("archive_share")))

@@ -37,7 +37,7 @@ def read_feed_posts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def feed_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
     """Rejected lines of a parse written by :func:`read_feed_posts`."""
     return (spark.read.parquet(parsed_dir).where(F.col("kind") != "post")
-            .select("file_name", "line_no", F.col("kind").alias("reason")))
+            .select("file_name", "line_no", F.col("kind").alias("reason"), F.col("rejected").alias("value")))
 
 
 def feed_volume_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +60,13 @@ def merge_observations(observations: DataFrame) -> DataFrame:
             .select(*ARCHIVE_COLUMNS))
 
 
-def compact_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive merged with the feed: one row per post id with its freshest like count."""
-    archive = archive_posts(read_table(spark, data_dir, "post_archive")).where(F.col("id").isNotNull())
-    feed = (FD.classify_feed_lines(_lines(spark, data_dir))
-            .where((F.col("kind") == "post") & F.col("id").isNotNull()))
-    obs = archive.select(*ARCHIVE_COLUMNS).unionByName(feed.select(*ARCHIVE_COLUMNS))
-    return merge_observations(obs)
+def compact_feed_archive(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The archive merged with the feed: one row per post id with its freshest like count.
+
+    Upserts into the archive table under ``table_dir`` (a fresh work folder by
+    default) and returns its new version.
+    """
+    return spark.read.parquet(upsert_archive(spark, data_dir, table_dir or work_dir(spark, "archive")))
 
 
 def upsert_archive(spark: SparkSession, data_dir: str, table_dir: str) -> str:

@@ -11,6 +11,7 @@ from ..operators import graph as G
 from ..operators import iterative as I
 from ..operators import profiles as PR
 from ..sources import profiles as SP
+from ..session import work_dir
 from ..sources.tables import read_table, with_parallelism
 
 DEFAULT_TARGET = "Harbor_Daily"
@@ -38,16 +39,16 @@ def read_follow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges(spark, data_dir)
 
 
-def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per user from its latest export line."""
-    return SP.latest_profiles(_lines(spark, data_dir))
+def latest_profiles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current row per user from its latest export line, written as a table by id.
 
-
-def write_latest_profiles(spark: SparkSession, data_dir: str, out_path: str, partitions: int = 8) -> None:
-    """Write the merged profiles as a table hash-partitioned by id; a rerun on
-    the same exports overwrites it with the same rows."""
-    (latest_profiles(spark, data_dir).repartition(partitions, "id").sortWithinPartitions("id")
-     .write.mode("overwrite").parquet(out_path))
+    The table goes to ``table_dir`` or a fresh work folder; a rerun on the same
+    exports overwrites it with the same rows.
+    """
+    out = table_dir or work_dir(spark, "latest-profiles")
+    (SP.latest_profiles(_lines(spark, data_dir)).repartition("id").sortWithinPartitions("id")
+     .write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)
 
 
 def follower_recommender(spark: SparkSession, data_dir: str, screen_name: str = DEFAULT_TARGET) -> DataFrame:
@@ -94,16 +95,17 @@ def profile_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.profile_file_health(_lines(spark, data_dir))
 
 
-def follow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follows added and dropped between consecutive exports, per user."""
-    return PR.follow_changes(_lines(spark, data_dir))
-
+def follow_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Follows added and dropped between consecutive exports, per user, as a change table.
 
-def append_follow_changes(spark: SparkSession, data_dir: str, table_path: str) -> None:
-    """Write the change feed partitioned by export date; re-running replaces only
-    the partitions it recomputes, so a rerun never duplicates changes."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    follow_changes(spark, data_dir).write.mode("overwrite").partitionBy("export_date").parquet(table_path)
+    The table goes to ``table_dir`` or a fresh work folder, partitioned by
+    export date; a rerun replaces only the dates it computes.
+    """
+    out = table_dir or work_dir(spark, "follow-changes")
+    changes = PR.follow_changes(_lines(spark, data_dir))
+    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("export_date").parquet(out))
+    return spark.read.schema(changes.schema).parquet(out).select(*changes.columns)
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +183,11 @@ SELECT coalesce(d, 0) AS out_degree, count(*) AS users FROM users LEFT JOIN deg
 GROUP BY 1 ORDER BY 1"""
 
 
-def als_follow_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten learned follow recommendations per user from an implicit ALS model."""
-    return als_recommendations(edges(spark, data_dir))
+def als_follow_recommendations(spark: SparkSession, data_dir: str, screen_name: str = DEFAULT_TARGET) -> DataFrame:
+    """Ten learned follow recommendations for ``screen_name`` from an implicit ALS model."""
+    return als_recommendations(edges(spark, data_dir), _targets(spark, data_dir, screen_name))
+
+
 JACCARD_SIMILAR_USERS_SQL = EDGES_CTE + """
 , targets AS (SELECT DISTINCT id FROM parsed WHERE screen_name = 'Harbor_Daily' AND id IS NOT NULL),
 tf AS (SELECT DISTINCT friend FROM edges WHERE id IN (SELECT id FROM targets)),

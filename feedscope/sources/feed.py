@@ -1,8 +1,8 @@
 """The live feed: landed text files of JSON post envelopes, one per line.
 
-Lines are parsed with a declared schema (nothing is inferred) in permissive
-mode, so a cut-off or non-JSON line becomes a corrupt-record value instead of
-stopping the job. :func:`classify_feed_lines` tags every line as post, error,
+Lines are parsed as JSON and read field by field with declared types (nothing
+is inferred), so a cut-off or non-JSON line becomes null instead of stopping
+the job. :func:`classify_feed_lines` tags every line as post, error,
 blank or unreadable; posts get typed columns and the rest can be written to a
 quarantine with file name, line number and reason.
 
@@ -47,44 +47,52 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 LINE_SCHEMA = "file_name string, line_no int, landed_at timestamp, value string"
 
 
-def parse_envelope(value) -> F.Column:
-    col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col, ENVELOPE_SCHEMA, JSON_OPTIONS)
+def _envelope(value: F.Column) -> F.Column:
+    """The single JSON object of a line as a variant; null for anything else.
 
+    The parser stops after the first value, so the line is read as the only
+    item of an array: text after the object then makes it invalid or a second item.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", "array<variant>")
+    only = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    return F.when(_is_object(only), only)
 
-def line_kind(env: F.Column, value: F.Column) -> F.Column:
-    """post, error, blank or unreadable, for a parsed envelope and its raw line."""
-    parsed = env.isNotNull() & env.getField(CORRUPT).isNull()
-    return (F.when(value.rlike(r"^\s*$"), "blank")
-            .when(parsed & env.getField("data").isNotNull(), "post")
-            .when(parsed & env.getField("errors").isNotNull(), "error")
-            .otherwise("unreadable"))
+
+def _is_object(value: F.Column) -> F.Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
 
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind`` and, for posts, the typed post columns.
 
+    A line is a post if it is one JSON object whose ``data`` is an object. It is
+    an error if it is an object with ``errors`` and no such data, blank if it has
+    only white space, and unreadable otherwise. A field of another type than
+    declared is null or cast; it never costs the post.
+
     Output: file_name, line_no, landed_at, kind, id, text, author_id,
     created_at (timestamp), lang, like_count, retweet_count, reply_count,
-    quote_count, and ``bytes`` (UTF-8 length of the line plus its line end).
+    quote_count, ``bytes`` (UTF-8 length of the line plus its line end) and
+    ``rejected``, the line itself unless it is a post.
     """
-    env = F.col("_env")
-    d = env.getField("data")
-    m = d.getField("public_metrics")
     cols = [c for c in ("file_name", "line_no", "landed_at") if c in lines.columns]
-    return (lines.withColumn("_env", parse_envelope("value"))
-            .select(*cols,
-                    line_kind(env, F.col("value")).alias("kind"),
-                    d.getField("id").alias("id"),
-                    d.getField("text").alias("text"),
-                    d.getField("author_id").alias("author_id"),
-                    d.getField("created_at").try_cast("timestamp").alias("created_at"),
-                    d.getField("lang").alias("lang"),
-                    m.getField("like_count").alias("like_count"),
-                    m.getField("retweet_count").alias("retweet_count"),
-                    m.getField("reply_count").alias("reply_count"),
-                    m.getField("quote_count").alias("quote_count"),
-                    (F.octet_length("value") + 1).cast("bigint").alias("bytes")))
+    parsed = lines.select(*cols, "value", _envelope(F.col("value")).alias("_line"))
+    parsed = parsed.select("*", F.try_variant_get("_line", "$.data", "variant").alias("_data"))
+    kind = (F.when(F.col("value").rlike(r"^\s*$"), "blank")
+            .when(_is_object(F.col("_data")), "post")
+            .when(F.try_variant_get("_line", "$.errors", "variant").isNotNull(), "error")
+            .otherwise("unreadable"))
+    parsed = parsed.select("*", kind.alias("kind"))
+    is_post = F.col("kind") == "post"
+
+    def field(path: str, kind: str) -> F.Column:
+        return F.when(is_post, F.try_variant_get("_data", f"$.{path}", kind)).alias(path.rpartition(".")[2])
+
+    return parsed.select(
+        *cols, "kind", field("id", "string"), field("text", "string"), field("author_id", "string"),
+        field("created_at", "string").try_cast("timestamp").alias("created_at"), field("lang", "string"),
+        *[field(f"public_metrics.{m}", "bigint") for m in ("like_count", "retweet_count", "reply_count", "quote_count")],
+        (F.octet_length("value") + 1).cast("bigint").alias("bytes"), F.when(~is_post, F.col("value")).alias("rejected"))
 
 
 POST_COLUMNS = ("file_name", "line_no", "id", "text", "author_id", "created_at", "lang", "like_count")
@@ -99,7 +107,7 @@ def feed_posts(lines: DataFrame, with_landed_at: bool = False) -> DataFrame:
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Lines that are not posts, with file name, line number and the reason."""
     return (classified.where(F.col("kind") != "post")
-            .select("file_name", "line_no", F.col("kind").alias("reason")))
+            .select("file_name", "line_no", F.col("kind").alias("reason"), F.col("rejected").alias("value")))
 
 
 def split_feed(lines: DataFrame, out_dir: str) -> None:
@@ -107,11 +115,11 @@ def split_feed(lines: DataFrame, out_dir: str) -> None:
 
     One pass writes ``out_dir`` partitioned by kind: ``kind=post`` holds the
     posts, ``kind=blank``, ``kind=error`` and ``kind=unreadable`` the
-    quarantined lines with their file name and line number. Rerunning
+    quarantined lines with their file name, line number and text. Rerunning
     overwrites with the same rows.
     """
     classified = classify_feed_lines(lines)
-    (classified.select(*POST_COLUMNS, "kind")
+    (classified.select(*POST_COLUMNS, "rejected", "kind")
      .write.mode("overwrite").partitionBy("kind").parquet(out_dir))
 
 

@@ -7,21 +7,18 @@ or ``timeout`` seconds pass, and returns the result as a batch DataFrame read
 from the query's sink. Rerunning with the same work folder resumes from the
 checkpoint: lines already processed are not counted again.
 
-Event-time lateness is judged per landed file: each micro-batch is one
-landed file, and a post is late when its ``created_at`` is more than the
-allowed delay before the greatest ``created_at`` of earlier batches
+Event-time lateness is judged per landed file, however many files a
+micro-batch has: a post is late when its ``created_at`` is more than the
+allowed delay before the greatest ``created_at`` landed earlier
 (:class:`Lateness`).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import text as X
-from ..operators.lexicon import small_word_list
 from ..operators.ranking import ranked
 from ..operators.text import lexicon_hits
 from ..sources.feed import classify_feed_lines, feed_posts
@@ -72,11 +69,10 @@ def negative_words(lines: DataFrame, lexicon: DataFrame, work: str, timeout: flo
                    available_now: bool = True) -> DataFrame:
     """Running hits per lexicon word, the whole table published after every batch.
 
-    The lexicon is read once per run; within the broadcast bound it is
-    matched as a hash set inside the projection, so the stream never re-reads
-    it, and a larger one is joined to the tokens as a static table.
+    The lexicon is read once per run and joined to the tokens as a static table.
     """
     spark = _spark(lines)
+    lexicon = lexicon.persist()
     counts = (lexicon_hits(feed_posts(lines), lexicon)
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     board = counts.orderBy(F.col("n").desc(), F.col("word"))
@@ -155,15 +151,24 @@ def _append_to_files(stream: DataFrame, work: str, schema: str, timeout: float |
     return spark.read.schema(schema).parquet(out)
 
 
+def _table_of_batches(stream: DataFrame, work: str, schema: str, timeout: float | None, write) -> DataFrame:
+    """Run a stream whose batches each write a folder of ``table``; read all of them back."""
+    spark, out = _spark(stream), f"{work}/table"
+    runner.run(stream, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=write)
+    if not _exists(spark, out):
+        return _empty(spark, schema)
+    return spark.read.schema(schema + ", batch_id bigint").parquet(out).drop("batch_id")
+
+
 def flagged_posts(lines: DataFrame, lexicon: DataFrame, work: str, timeout: float | None = None) -> DataFrame:
     """One alert per arriving post line with lexicon hits: file_name, line_no, id, n."""
-    words = small_word_list(lexicon)
-    if words is None:
-        raise ValueError("lexicon too large to match as a set")
-    hits = F.size(F.filter(X.split_tokens("text"), lambda t: t.isin(words)))
-    alerts = (feed_posts(lines).select("file_name", "line_no", "id", hits.cast("bigint").alias("n"))
-              .where(F.col("n") > 0))
-    return _append_to_files(alerts, work, "file_name string, line_no int, id string, n bigint", timeout)
+    def alerts(batch: DataFrame) -> DataFrame:
+        return (lexicon_hits(batch, lexicon, ("file_name", "line_no", "id"))
+                .groupBy("file_name", "line_no", "id").agg(F.count(F.lit(1)).alias("n")))
+
+    posts = feed_posts(lines).select("file_name", "line_no", "id", "text")
+    return _table_of_batches(posts, work, "file_name string, line_no int, id string, n bigint", timeout,
+                             batch_writer(f"{work}/table", alerts))
 
 
 def late_posts(lines: DataFrame, work: str, max_delay_seconds: int = 3600,
@@ -217,37 +222,36 @@ FIRST_SEEN_SCHEMA = ("id string, file_name string, line_no int, author_id string
 def dedupe_posts(lines: DataFrame, work: str, timeout: float | None = None) -> DataFrame:
     """Keep the first delivery of each post id, in landing, file and line order.
 
-    Keyed state holds one flag per seen id; within a micro-batch the earliest
-    line of an id is chosen explicitly, so the result does not depend on how
-    rows reach the task.
+    Each batch picks the earliest line of every id and drops the ids that an
+    earlier batch has written. A replayed batch reads the same earlier folders
+    and replaces its own.
     """
-    posts = feed_posts(lines, with_landed_at=True).where(F.col("id").isNotNull())
+    spark, out = _spark(lines), f"{work}/table"
     columns = [c.split()[0] for c in FIRST_SEEN_SCHEMA.split(", ")]
 
-    def first_delivery(key, pdfs, state):
-        # Emit the earliest line of a post id once; later deliveries are dropped.
-        if state.exists:
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        first = pdf.sort_values(["landed_at", "file_name", "line_no"], kind="mergesort").head(1)
-        state.update((True,))
-        yield first[columns]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = (batch.groupBy("id").agg(F.min_by(F.struct(*columns), F.struct("landed_at", "file_name", "line_no")).alias("p"))
+                 .select("p.*"))
+        if previous_batch(spark, out, batch_id, FIRST_SEEN_SCHEMA) is not None:
+            seen = (spark.read.schema("id string, batch_id bigint").parquet(out)
+                    .where(F.col("batch_id") < batch_id).select("id"))
+            first = first.join(seen, "id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    firsts = posts.groupBy("id").applyInPandasWithState(
-        first_delivery, FIRST_SEEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return _append_to_files(firsts, work, FIRST_SEEN_SCHEMA, timeout)
+    posts = feed_posts(lines, with_landed_at=True).where(F.col("id").isNotNull())
+    return _table_of_batches(posts, work, FIRST_SEEN_SCHEMA, timeout, write)
 
 
 # --------------------------------------------------------------- event time
 
 class Lateness:
-    """Drop posts created more than ``delay_us`` before the greatest earlier
-    ``created_at``, where earlier means a previous micro-batch (landed file).
+    """Drop posts created more than ``delay_us`` before the greatest
+    ``created_at`` of posts landed earlier.
 
-    Spark's own watermark filters late rows against the watermark of the
-    batch before last, which lags one landed file behind; this filter keeps
-    the greatest creation time so far in a one-row table per batch under
-    ``path`` and applies it to the next batch exactly. A replayed batch reads
+    The rule holds per landed file, however many files a micro-batch has: the
+    greatest creation time of each landing time is one row, their running
+    maximum gives what each file is judged by, and the greatest of all earlier
+    batches is kept in a one-row table under ``path``. A replayed batch reads
     the same previous row and rewrites its own, so replays change nothing.
     """
 
@@ -262,13 +266,18 @@ class Lateness:
     def on_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
         prev = self.previous_max(batch_id)
         posts = batch.where(F.col("created_at").isNotNull())
-        now = posts.agg(F.max(F.unix_micros("created_at"))).first()[0]
-        running = max(v for v in (prev, now) if v is not None) if (prev or now) else None
+        landed = posts.groupBy("landed_at").agg(F.max(F.unix_micros("created_at")).alias("max_us"))
+        now = landed.agg(F.max("max_us")).first()[0]
+        running = max((v for v in (prev, now) if v is not None), default=None)
         (self.spark.createDataFrame([(running,)], "max_us bigint")
          .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
-        if prev is None:
-            return posts
-        return posts.where(F.unix_micros("created_at") >= F.lit(prev - self.delay_us))
+        # One row per landing time, so one task can order them.
+        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        before = landed.select("landed_at", F.greatest(F.max("max_us").over(earlier),
+                                                       F.lit(prev).cast("bigint")).alias("_before"))
+        return (posts.join(before, "landed_at")
+                .where(F.col("_before").isNull() | (F.unix_micros("created_at") >= F.col("_before") - self.delay_us))
+                .drop("_before"))
 
 
 def _windowed_counts(lines: DataFrame, work: str, window: F.Column, timeout: float | None,
@@ -306,7 +315,7 @@ def _windowed_counts(lines: DataFrame, work: str, window: F.Column, timeout: flo
         merged.unpersist()
         batch.unpersist()
 
-    posts = feed_posts(lines).select("created_at", "text")
+    posts = feed_posts(lines, with_landed_at=True).select("landed_at", "created_at", "text")
     runner.run(posts, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
     if not _exists(spark, state_path):
         return _empty(spark, schema)
@@ -360,7 +369,7 @@ def author_sessions(lines: DataFrame, work: str, gap_minutes: int = 30,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        posts = late.on_time(batch, batch_id).select(
+        posts = late.on_time(batch, batch_id).where(F.col("author_id").isNotNull()).select(
             "author_id", F.col("created_at").alias("session_start"), F.col("created_at").alias("last"),
             F.lit(1).cast("bigint").alias("posts"))
         prev = previous_batch(spark, state_path, batch_id, SESSION_SCHEMA)
@@ -374,7 +383,7 @@ def author_sessions(lines: DataFrame, work: str, gap_minutes: int = 30,
         merged.unpersist()
         batch.unpersist()
 
-    stream = feed_posts(lines).where(F.col("author_id").isNotNull()).select("author_id", "created_at")
+    stream = feed_posts(lines, with_landed_at=True).select("landed_at", "author_id", "created_at")
     runner.run(stream, f"{work}/checkpoint", timeout, output_mode="append", foreach_batch=per_batch)
     schema = "author_id string, session_start timestamp, session_end timestamp, posts bigint"
     if not _exists(spark, state_path):

@@ -8,8 +8,7 @@ results. Readers then interpret the batch folders:
 * ``latest_snapshot``: the rows of the last batch (a leaderboard republished
   whole after each batch);
 * ``latest_per_key``: for each key the row of its last batch (an upsert
-  table fed with changed rows);
-* ``summed_per_key``: the sum of per-batch deltas (an additive upsert).
+  table fed with changed rows).
 """
 
 from __future__ import annotations
@@ -36,11 +35,10 @@ def _batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
     return reader.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Rows written by the last micro-batch (partition pruning reads one folder)."""
-    df = _batches(spark, path, schema)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written by the last committed micro-batch, none if it wrote none."""
+    last = previous_batch(spark, path, 1 << 62, schema)
+    return spark.createDataFrame([], schema) if last is None else last
 
 
 def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str | None = None) -> DataFrame:
@@ -51,13 +49,6 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str |
     return df.groupBy(*key).agg(best).select(*key, *[F.col("_m").getField(c).alias(c) for c in payload])
 
 
-def summed_per_key(spark: SparkSession, path: str, key: list[str], value: str = "n",
-                   schema: str | None = None) -> DataFrame:
-    """For each key, the sum of the deltas written by all micro-batches."""
-    df = _batches(spark, path, schema)
-    return df.groupBy(*key).agg(F.sum(value).cast("bigint").alias(value))
-
-
 def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
     """Rows written by the latest committed micro-batch before ``batch_id``.
 

@@ -8,9 +8,9 @@ schema ``file_name, line_no, landed_at, value``:
 * line records (Parquet with that schema), one folder per landed file, as
   :func:`land_line_records` writes them when replaying an archived line table.
 
-Spark's file source takes new files in modification-time order, so with
-``max_files_per_trigger=1`` each micro-batch is one landed file, in landing
-order, which is what event-time lateness is defined against.
+A micro-batch takes all files that have landed since the last one.
+``max_files_per_trigger`` bounds it; Spark's file source then takes new files
+in modification-time order.
 """
 
 from __future__ import annotations
@@ -24,10 +24,15 @@ from ..sources.feed import LINE_SCHEMA
 MAX_FILE_AGE = "36500d"
 
 
-def raw_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def _reader(spark: SparkSession, max_files_per_trigger: int | None):
+    """A stream reader that takes all new files at once unless told otherwise."""
+    reader = spark.readStream
+    return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+
+def raw_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of raw landed text files as a stream of (file_name, line_no, landed_at, value)."""
-    raw = (spark.readStream.format("text").option("wholetext", True)
-           .option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = (_reader(spark, max_files_per_trigger).format("text").option("wholetext", True)
            .option("maxFileAge", MAX_FILE_AGE).load(folder)
            .select(F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -39,9 +44,9 @@ def raw_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "landed_at", "value"))
 
 
-def line_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Line records written by :func:`land_line_records`, as a stream."""
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (_reader(spark, max_files_per_trigger).schema(LINE_SCHEMA)
             .option("maxFileAge", MAX_FILE_AGE).parquet(folder)
             .select("file_name", "line_no", "landed_at", "value"))
 
@@ -56,7 +61,7 @@ def _set_modification_times(spark: SparkSession, folder: str, times_ms: dict[str
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith("file_name="):
             continue
-        key = jvm.java.net.URLDecoder.decode(name[len("file_name="):], "UTF-8")
+        key = jvm.java.net.URLDecoder.decode(name[len("file_name="):].replace("+", "%2B"), "UTF-8")
         if key not in times_ms:
             continue
         for f in fs.listStatus(status.getPath()):
@@ -64,16 +69,18 @@ def _set_modification_times(spark: SparkSession, folder: str, times_ms: dict[str
                 fs.setTimes(f.getPath(), times_ms[key], -1)
 
 
-def land_line_records(spark: SparkSession, lines: DataFrame, folder: str) -> None:
-    """Write an archived line table as one folder per landed file, stamped with
-    its landing time, so a file stream replays the files in landing order.
+def land_line_records(spark: SparkSession, lines: DataFrame, folder: str, stamp: bool = False) -> None:
+    """Write an archived line table as one folder per landed file.
 
-    The write is distributed (one task per landed file); only the per-file
-    landing times, one row per file, reach the driver to stamp the files.
+    With ``stamp`` every file gets its landing time, one by one from the
+    driver, so that a stream that takes a few files at a time replays them in
+    landing order. A replay in one micro-batch needs no stamps.
     """
     (lines.select("file_name", "line_no", "landed_at", "value")
      .repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .write.mode("errorifexists").partitionBy("file_name").parquet(folder))
+    if not stamp:
+        return
     landed = lines.groupBy("file_name").agg(F.unix_millis(F.min("landed_at")).alias("t"))
     times = {r.file_name: int(r.t) for r in landed.toLocalIterator()}
     _set_modification_times(spark, folder, times)

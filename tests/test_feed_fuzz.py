@@ -18,7 +18,7 @@ def py_kind(value):
         return "unreadable"
     if isinstance(doc.get("data"), dict):
         return "post"
-    if isinstance(doc.get("errors"), list):
+    if "errors" in doc:
         return "error"
     return "unreadable"
 
@@ -51,3 +51,17 @@ def test_kinds_match_python_json(spark):
                                "file_name string, line_no int, landed_at timestamp, value string")
     got = {r.line_no: r.kind for r in classify_feed_lines(df).select("line_no", "kind").collect()}
     assert got == {i + 1: py_kind(v) for i, v in enumerate(values)}
+
+
+def test_strict_json_and_mistyped_fields(spark):
+    post = {"data": {"id": "1", "text": "x", "public_metrics": {"like_count": 3}}}
+    metrics = lambda likes: json.dumps({"data": {"id": "1", "public_metrics": {"like_count": likes}}})
+    values = [json.dumps(post) + " trailing text", json.dumps(post) * 2, json.dumps(post) + ", " + json.dumps(post),
+              json.dumps(post) + ", null", "{'data': {'id': '1'}}", json.dumps(post | {"errors": "odd"}), metrics("7"), metrics("n/a"),
+              metrics(1.5), metrics({}), '{"errors": {"title": "x"}}', '{"data": [1]}', '{"data": null, "errors": []}', json.dumps(post) + "\r"]
+    df = spark.createDataFrame([("f", i, None, v) for i, v in enumerate(values)],
+                               "file_name string, line_no int, landed_at timestamp, value string")
+    rows = {r.line_no: r for r in classify_feed_lines(df).collect()}
+    assert [rows[i].kind for i in range(len(values))] == [py_kind(v) for v in values]
+    assert (rows[5].like_count, rows[6].like_count, rows[7].like_count, rows[9].like_count) == (3, 7, None, None)
+    assert rows[0].rejected == values[0] and rows[5].rejected is None

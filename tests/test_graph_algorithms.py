@@ -110,3 +110,9 @@ def test_personalized_rank_keeps_isolated_targets(spark, edges):
             if v > 0}
     assert set(got) == set(want)
     assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-3
+
+
+def test_rank_reaches_a_far_account(spark):
+    edges = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(45)], "id string, friend string")
+    rank = I.personalized_pagerank(edges, spark.createDataFrame([("000",)], "id string"))
+    assert rank.count() == 46

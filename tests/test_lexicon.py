@@ -45,13 +45,8 @@ def test_folded_lexicon(spark):
     assert got == {"bad": 5, "awful": 1}
 
 
-def test_large_lexicon_falls_back_to_joins(spark, monkeypatch):
-    from feedscope.operators import lexicon as L
-    monkeypatch.setattr(L, "MAX_BROADCAST_WORDS", 1)
-    words = lexicon_words(lexicon(spark))
-    assert {r.word: r.n for r in T.lexicon_counts(posts(spark), words).collect()} == {"bad": 3, "awful": 1}
-    assert {r.id: r.n for r in T.flagged_posts(posts(spark), words).collect()} == {"2": 2, "1": 1, "3": 1}
-    got = {r.id: r.hits for r in with_hit_counts(posts(spark), words).collect()}
+def test_hits_per_row(spark):
+    got = {r.id: r.hits for r in with_hit_counts(posts(spark), lexicon_words(lexicon(spark))).collect()}
     assert got["2"] == 2 and got["5"] == 0 and got["6"] == 0
 
 

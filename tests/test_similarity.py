@@ -41,7 +41,7 @@ def test_als_beats_random_on_held_out_follows(spark):
     rng.shuffle(edges)
     held = edges[: len(edges) // 5]
     train = spark.createDataFrame(edges[len(edges) // 5:], "id string, friend string")
-    recs = als_recommendations(train, k=10).collect()
+    recs = als_recommendations(train, train.select("id"), k=10).collect()
     got = {(r.id, r.candidate) for r in recs}
     assert not got & set(edges[len(edges) // 5:])
     assert max(r.rank for r in recs) == 10

@@ -63,12 +63,16 @@ def test_sessions_and_dedupe(spark, work):
     assert len(firsts) == 5
 
 
+def one_by_one(spark, files, landed):
+    """A stream that takes one landed file per micro-batch, in landing order."""
+    land_line_records(spark, make_lines(spark, files), landed, stamp=True)
+    return line_record_stream(spark, landed, 1)
+
+
 def test_closed_windows_leave_the_state(spark, work):
     files = FILES + [("f4", h(15), [("2026-03-06T14:00:00.000Z", "#z")])]
-    landed = f"{work}/landed"
-    land_line_records(spark, make_lines(spark, files), landed)
     result = {(r.window_start, r.hashtag): r.n for r in
-              J.hashtag_windows(line_record_stream(spark, landed), f"{work}/w").collect()}
+              J.hashtag_windows(one_by_one(spark, files, f"{work}/landed"), f"{work}/w").collect()}
     assert result == {(h(9), "#a"): 2, (h(9), "#b"): 2, (h(11), "#a"): 1, (h(14), "#z"): 1}
     last_open = spark.read.parquet(f"{work}/w/open").where("batch_id = 3").collect()
     assert {(r.window_start, r.hashtag) for r in last_open} == {(h(14), "#z")}
@@ -106,10 +110,9 @@ def test_windows_and_sessions_survive_a_restart(spark, work):
 def test_capture_window_stops_and_boards_are_published_per_batch(spark, work):
     import os
     import time
-    landed = f"{work}/landed"
-    land_line_records(spark, make_lines(spark, FILES), landed)
+    lines = one_by_one(spark, FILES, f"{work}/landed")
     start = time.time()
-    board = J.trending_hashtags(line_record_stream(spark, landed), f"{work}/t", timeout=12,
+    board = J.trending_hashtags(lines, f"{work}/t", timeout=12,
                                 available_now=False)
     assert time.time() - start < 60
     assert {r.hashtag: r.n for r in board.collect()} == {"#a": 3, "#b": 2, "#late": 1}
@@ -117,3 +120,15 @@ def test_capture_window_stops_and_boards_are_published_per_batch(spark, work):
     assert len(batches) >= len(FILES)
     for d in batches:
         assert spark.read.parquet(f"{work}/t/boards/{d}").count() <= 20
+
+
+def test_any_number_of_files_per_batch_gives_the_same_rows(spark, work):
+    # The last file has no hashtags, so its batch adds no window.
+    files = FILES + [("f+4", h(15), [("2026-03-06T14:00:00.000Z", "#z")]), ("f5", h(21), [("2026-03-06T20:00:00.000Z", "plain")])]
+    land_line_records(spark, make_lines(spark, files), f"{work}/landed", stamp=True)
+    jobs = (J.hashtag_windows, J.hashtag_sliding_windows, J.author_sessions, J.dedupe_posts)
+    for k, job in enumerate(jobs):
+        results = [sorted(map(tuple, job(line_record_stream(spark, f"{work}/landed", n), f"{work}/{k}-{n}").collect()))
+                   for n in (1, 2, None)]
+        assert results[0] == results[1] == results[2] and results[0], job.__name__
+        assert len(set(results[0])) == len(results[0])
