@@ -409,7 +409,7 @@ tot AS (SELECT sum(uses) AS total FROM pair)
 SELECT author_id, hashtag, uses, uses / author_total AS share, tag_total / total AS archive_share,
        (uses / author_total) / (tag_total / total) AS lift
 FROM pair JOIN pa USING (author_id) JOIN pt USING (hashtag), tot
-WHERE uses >= 3 AND (uses / author_total) / (tag_total / total) >= 2.0"""
+WHERE (uses / author_total) / (tag_total / total) >= 2.0"""
 DISTINCT_URL_COUNT_SQL = POSTS_CTE + """
 SELECT count(DISTINCT token) AS urls FROM tokens WHERE contains(token, 'http')"""
 TOP_LIKED_PER_HASHTAG_SQL = POSTS_CTE + """
