@@ -29,7 +29,7 @@ from ..sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Encoded pieces kept for reuse within one task.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 
 
 def _byte_letters() -> list[str]:
@@ -189,7 +189,7 @@ class BytePairs:
         return " ".join(self.names[ids])
 
 
-def _runs(batch: pa.Array, most: int = 1 << 22) -> Iterator[list[str]]:
+def _runs(batch: pa.Array, most: int = 1 << 21) -> Iterator[list[str]]:
     """Whole texts in runs of about ``most`` characters, to bound memory."""
     run, size = [], 0
     for text in batch:
@@ -208,32 +208,30 @@ def load(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(BytePairs(f.read()))
 
 
-def token_ids(text: Column, vocabulary) -> Column:
-    """``array<int>`` of token ids; null texts have none."""
-    @arrow_udf("array<int>")
+def coded(text: Column, vocabulary) -> Column:
+    """``struct<ids, decoded>``: token ids of a text column and the text that they stand for.
+
+    Both steps share a Python worker, so a batch of ids is held only once. Null
+    texts have no ids.
+    """
+    @arrow_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _Known()
         for batch in batches:
-            rows = [vocabulary.value.encode(run, known) for run in _runs(batch)]
-            if len(known) > CACHED_PIECES:
-                known = _Known()
-            ends = np.cumsum(np.concatenate([[0], *(lengths for _, lengths in rows)])).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in rows)]))
+            rows, texts = [], []
+            for run in _runs(batch):
+                ids, lengths = vocabulary.value.encode(run, known)
+                ends = np.cumsum([0, *lengths])
+                texts.append(pa.array([vocabulary.value.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string()))
+                rows.append(pa.ListArray.from_arrays(ends.astype(np.int32), ids))
+                if len(known) > CACHED_PIECES:
+                    known = _Known()
+            yield pa.StructArray.from_arrays(
+                [pa.concat_arrays(rows or [pa.array([], pa.list_(pa.int32()))]), pa.concat_arrays(texts or [pa.array([], pa.string())])],
+                ["ids", "decoded"])
     return encode(text)
 
 
-def decoded(ids: Column, vocabulary) -> Column:
-    """The text that token ids stand for; null ids give an empty text."""
-    @arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ends = batch.offsets.to_numpy()
-            values = batch.values.to_numpy(zero_copy_only=False)
-            yield pa.array([vocabulary.value.decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)],
-                           pa.string())
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     """``(doc, ids, decoded)``: each row with the token ids of its whole text and their text.
 
@@ -241,8 +239,8 @@ def encode_documents(docs: DataFrame, path: str, text_col: str = "text") -> Data
     empty texts have no ids.
     """
     vocabulary = load(docs.sparkSession, path)
-    coded = docs.select(F.struct(*docs.columns).alias("doc"), token_ids(F.col(text_col), vocabulary).alias("ids"))
-    return coded.select("doc", "ids", decoded(F.col("ids"), vocabulary).alias("decoded"))
+    out = docs.select(F.struct(*docs.columns).alias("doc"), coded(F.col(text_col), vocabulary).alias("coded"))
+    return out.select("doc", "coded.ids", "coded.decoded")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
