@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ..sources.tables import read_table
+from .words import runs
 
 VOCABULARY = "word_bpe_49k.json"
 # Encoded pieces kept for reuse within one task.
 CACHED_PIECES = 100_000
+# Characters of text whose new pieces are encoded together.
+RUN_CHARS = 1 << 20
 
 
 def _byte_letters() -> list[str]:
@@ -68,8 +71,8 @@ class BytePairs:
         model = spec["model"]
         vocab, mark = model["vocab"], model["end_of_word_suffix"]
         letters = _byte_letters()
-        self.inner = np.array([vocab[x] for x in letters])
-        self.final = np.array([vocab[x + mark] for x in letters])
+        self.inner = np.array([vocab[x] for x in letters], np.int32)
+        self.final = np.array([vocab[x + mark] for x in letters], np.int32)
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]]
         self.span = max(vocab.values()) + 1
         pairs = np.array([a * self.span + b for a, b, _ in self.merges])
@@ -97,7 +100,7 @@ class BytePairs:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols; -1 where there is none."""
-        pairs = left * self.span + right
+        pairs = left * np.int64(self.span) + right
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.pair_ranks[at], -1)
 
@@ -117,7 +120,7 @@ class BytePairs:
         symbols = self.inner[octets]
         symbols[ends - 1] = self.final[octets[ends - 1]]
         symbols[[ends[i] - 1 for i in special]] = list(special.values())
-        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        after, before = np.arange(1, len(symbols) + 1, dtype=np.int32), np.arange(-1, len(symbols) - 1, dtype=np.int32)
         after[ends - 1] = -1
         before[np.concatenate(([0], ends[:-1]))] = -1
 
@@ -189,19 +192,6 @@ class BytePairs:
         return " ".join(self.names[ids])
 
 
-def _runs(batch: pa.Array, most: int = 1 << 21) -> Iterator[list[str]]:
-    """Whole texts in runs of about ``most`` characters, to bound memory."""
-    run, size = [], 0
-    for text in batch:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size >= most:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 def load(spark: SparkSession, path: str):
     """Broadcast the encoder for a vocabulary file."""
     with open(path, encoding="utf-8") as f:
@@ -211,24 +201,21 @@ def load(spark: SparkSession, path: str):
 def coded(text: Column, vocabulary) -> Column:
     """``struct<ids, decoded>``: token ids of a text column and the text that they stand for.
 
-    Both steps share a Python worker, so a batch of ids is held only once. Null
+    Both steps share a Python worker, so the ids are held only once. Null
     texts have no ids.
     """
     @arrow_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _Known()
-        for batch in batches:
-            rows, texts = [], []
-            for run in _runs(batch):
-                ids, lengths = vocabulary.value.encode(run, known)
-                ends = np.cumsum([0, *lengths])
-                texts.append(pa.array([vocabulary.value.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string()))
-                rows.append(pa.ListArray.from_arrays(ends.astype(np.int32), ids))
-                if len(known) > CACHED_PIECES:
-                    known = _Known()
-            yield pa.StructArray.from_arrays(
-                [pa.concat_arrays(rows or [pa.array([], pa.list_(pa.int32()))]), pa.concat_arrays(texts or [pa.array([], pa.string())])],
-                ["ids", "decoded"])
+        # Every run is returned on its own, so that no batch is held as ids and strings too.
+        for run in chain.from_iterable(runs((x.as_py() for x in batch), RUN_CHARS) for batch in batches):
+            ids, lengths = vocabulary.value.encode(run, known)
+            ends = np.cumsum([0, *lengths])
+            decoded = [vocabulary.value.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends.astype(np.int32), ids), pa.array(decoded, pa.string())],
+                                             ["ids", "decoded"])
+            if len(known) > CACHED_PIECES:
+                known = _Known()
     return encode(text)
 
 

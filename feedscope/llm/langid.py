@@ -14,16 +14,19 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from ..session import saved
 from ..sources.tables import read_table
+from .words import runs
 
 VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
@@ -36,6 +39,8 @@ TRAINING_LETTERS = 30
 PRIOR, UNKNOWN = 0.01, 1e-7
 # Scored words kept for reuse within one task.
 CACHED_WORDS = 150_000
+# Characters of text whose new words are scored together.
+RUN_CHARS = 1 << 21
 _WORDS = re.compile(r"[^\W\d_]+")
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -88,22 +93,23 @@ class PieceIndex:
         return grid
 
 
-def _forward(grid: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scaled forward values ``[word, position, language]``, the scale of each
-    position as a logarithm, and the log probability of each word."""
+def _forward(grid: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log probability ``[word, language]`` of each word, over all segmentations."""
     n_words, n, longest = grid.shape
-    ahead = np.zeros((n_words, n + 1, table.shape[1]))
-    ahead[:, 0] = 1
-    logs = np.zeros((n_words, n + 1))
+    ahead = np.zeros((n + 1, n_words, table.shape[1]))
+    ahead[0] = 1
+    logs = np.zeros((n + 1, n_words))
     for t in range(1, n + 1):
         for k in range(1, min(t, longest) + 1):
+            pieces = grid[:, t - 1, k - 1]
+            at = np.flatnonzero(pieces != len(table) - 2)
             # Values are relative to the scale of their own position.
-            factor = np.exp(logs[:, t - k] - logs[:, t - 1])[:, None]
-            ahead[:, t] += ahead[:, t - k] * table[grid[:, t - 1, k - 1]] * factor
-        top = ahead[:, t].max(axis=1)
-        ahead[:, t] /= top[:, None]
-        logs[:, t] = logs[:, t - 1] + np.log(top)
-    return ahead, logs, np.log(np.maximum(ahead[:, n], 1e-300)) + logs[:, n:]
+            factor = np.exp(logs[t - k, at] - logs[t - 1, at])[:, None]
+            ahead[t, at] += ahead[t - k, at] * table[pieces[at]] * factor
+        top = ahead[t].max(axis=1)
+        ahead[t] /= top[:, None]
+        logs[t] = logs[t - 1] + np.log(top)
+    return np.log(np.maximum(ahead[n], 1e-300)) + logs[n][:, None]
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -133,7 +139,7 @@ class LanguageModel:
             return out
         for part, marked in _by_length(words):
             grid = self.pieces.lattice(marked)
-            out[part] = _forward(grid, self.table)[2]
+            out[part] = _forward(grid, self.table)
         return out
 
     def expected_pieces(self, words: list[str], language: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -217,32 +223,30 @@ def predict(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         known: dict[str, int] = {}
         scores = np.zeros((0, len(model.languages)))
-        for batch in batches:
+        # Texts leave Arrow run by run, so that no batch is held as strings too.
+        for texts in chain.from_iterable(runs((x.as_py() for x in batch), RUN_CHARS) for batch in batches):
+            if len(known) > CACHED_WORDS:
+                known, scores = {}, scores[:0]
+            coded = [np.fromiter((known.setdefault(w, len(known)) for w in _WORDS.findall(t.lower())), np.int64) for t in texts]
+            if len(known) > len(scores):
+                new = list(islice(known, len(scores), None))
+                scores = np.concatenate((scores, model.score_words(new)))
             langs, best = [], []
-            for at in range(0, len(batch), 200):
-                texts = batch.iloc[at:at + 200]
-                if len(known) > CACHED_WORDS:
-                    known, scores = {}, scores[:0]
-                coded = [np.array([known.setdefault(w, len(known)) for w in _WORDS.findall((t or "").lower())], np.int64)
-                         for t in texts]
-                if len(known) > len(scores):
-                    new = list(known)[len(scores):]
-                    scores = np.concatenate((scores, model.score_words(new)))
-                for words in coded:
-                    if not len(words) or not model.languages:
-                        langs.append(UNDETERMINED)
-                        best.append(0.0)
-                        continue
-                    total = scores[words].sum(axis=0)
-                    top = int(total.argmax())
-                    langs.append(model.languages[top])
-                    best.append(float(1 / np.exp(total - total[top]).sum()))
-            yield pd.DataFrame({"lang": langs, "score": best})
+            for words in coded:
+                if not len(words) or not model.languages:
+                    langs.append(UNDETERMINED)
+                    best.append(0.0)
+                    continue
+                total = scores[words].sum(axis=0)
+                top = int(total.argmax())
+                langs.append(model.languages[top])
+                best.append(float(1 / np.exp(total - total[top]).sum()))
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(best, pa.float64())], ["lang", "score"])
     return identify(text)
 
 
