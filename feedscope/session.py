@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -72,11 +73,20 @@ def saved(df, job: str, partition_by=()):
     """``df`` written once as Parquet into a fresh work folder and read back.
 
     Cuts the plan, survives the loss of an executor, and gives later joins the
-    real size of the table to choose a strategy by.
+    real size of the table to choose a strategy by. The shuffle files behind it
+    are deleted once it is written, so a long job holds those of one step only.
     """
-    path = work_dir(df.sparkSession, job)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_KEY)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
