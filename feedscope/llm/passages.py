@@ -9,12 +9,15 @@ it at the same place. All strings with one anchor form a unit.
 Units are range-partitioned by sampled splitters on the hash of the anchor's
 leading bytes, sorted within their range and compared with their neighbours. An
 equal neighbour makes the whole unit a repeat. Units that share only the
-anchor, and those at the ends of a range, are compared string by string.
+anchor, and those at the ends of a range, stay open. Excerpts that hold just
+their strings go through a second pass with longer anchors, so smaller units;
+the few strings that are open after it are compared one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,17 +34,11 @@ LENGTH = 100
 _PLACE = np.uint64((1 << 32) - 1)
 
 
-def text_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All UTF-8 bytes in a row, and where each text starts and the last ends."""
-    data = [t.encode("utf-8", "surrogatepass") for t in texts]
-    return np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
-
-
-def anchored_units(texts: list[str], length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def anchored_units(texts: list[bytes], length: int, lead: int) -> tuple[np.ndarray, ...]:
     """``(text, anchor, unit, first, last)`` of each unit: the number of its text, the
-    hashes of its anchor and of the whole unit, and its first and last string's start."""
-    octets, bounds = text_bytes(texts)
-    lead = max(1, length // 3)
+    hashes of its anchor of ``lead`` bytes and of the whole unit, and its first and
+    last string's start."""
+    octets, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
     if len(octets) < length:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     spans = SpanHashes(octets + np.uint64(1))
@@ -68,18 +65,20 @@ def anchored_units(texts: list[str], length: int = LENGTH) -> tuple[np.ndarray,
     return text, hashes[anchors], unit, first - bounds[text], last - bounds[text]
 
 
-def _units(docs: DataFrame, length: int) -> DataFrame:
+def _units(source: DataFrame, length: int, lead: int) -> DataFrame:
+    """``(anchor, unit, id, row, start, first, last)`` of each unit in the ``octets`` of
+    ``source``; ``first`` and ``last`` count from ``start``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             done = 0
-            for run in runs(batch["text"]):
-                text, anchor, unit, first, last = anchored_units(run, length)
-                own = batch[["id", "row"]].iloc[done + text]
+            for run in runs(batch["octets"]):
+                text, anchor, unit, first, last = anchored_units(run, length, lead)
+                own = batch[["id", "row", "start"]].iloc[done + text]
                 done += len(run)
                 yield pd.DataFrame({"anchor": anchor.astype(np.int64), "unit": unit.astype(np.int64), "id": own["id"].array,
-                                    "row": own["row"].array, "first": first, "last": last})
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(read, f"anchor long, unit long, id {kind}, row long, first int, last int")
+                                    "row": own["row"].array, "start": own["start"].array, "first": first, "last": last})
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInPandas(read, f"anchor long, unit long, id {kind}, row long, start int, first int, last int")
 
 
 def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,7 +88,7 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     anchor, or if the anchor reaches an end of the range: then some of its
     strings may stand elsewhere too.
     """
-    columns = ["id", "row", "first", "last"]
+    columns = ["row", "start", "first", "last"]
     before = None  # the last row so far
     waiting = None  # the only distinct unit of the last anchor so far
     for batch in batches:
@@ -106,7 +105,7 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
         new_anchor, new_unit = changes("anchor"), changes("anchor", "unit")
         # A repeated input row is the same place, not a repeat.
-        repeat = ~new_unit & changes("row", "first")
+        repeat = ~new_unit & changes("row", "start", "first")
         group = np.cumsum(new_anchor)  # 0 goes on with the anchor of the batch before
         distinct = np.flatnonzero(new_unit)
         units = np.bincount(group[distinct], minlength=group[-1] + 1)
@@ -127,22 +126,34 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield waiting.assign(repeat=False)[[*columns, "repeat"]]
 
 
-def _strings(open_units: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """``(string, id, row, at)``: hash and place of every string of the open units."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compared(source: DataFrame, length: int, lead: int) -> DataFrame:
+    """Units of ``source`` that are repeats or stay open."""
+    order = ["anchor", "unit", "id", "row", "start", "first"]
+    units = _units(source, length, lead).repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(units.mapInPandas(_compare_neighbours, "row long, start int, first int, last int, repeat boolean"),
+                 "compared-units")
+
+
+def _excerpts(source: DataFrame, compared: DataFrame, length: int) -> DataFrame:
+    """The parts of ``source`` that hold the strings of open units, each with its own start."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            places, hashes = [], []
-            for text, first, last in zip(batch["text"], batch["first"], batch["last"], strict=True):
-                at = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last, strict=True)]))
-                places.append(at)
-                hashes.append(SpanHashes(text_bytes([text])[0] + np.uint64(1)).of(at, at + length))
-            own = batch[["id", "row"]].iloc[np.repeat(np.arange(len(batch)), list(map(len, places)))]
-            if len(own):
-                yield pd.DataFrame({"string": np.concatenate(hashes).astype(np.int64), "id": own["id"].array,
-                                    "row": own["row"].array, "at": np.concatenate(places)})
-    units = open_units.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("units"))
-    return (texts.join(units.hint("merge"), "row").select("id", "row", "text", "units.first", "units.last")
-            .mapInPandas(read, f"string long, id {texts.schema['id'].dataType.simpleString()}, row long, at int"))
+            owner, starts, parts = [], [], []
+            for i, (octets, start, first, last) in enumerate(zip(*(batch[c] for c in ("octets", "start", "first", "last")), strict=True)):
+                order = np.argsort(first)
+                first, last = first[order], last[order]
+                gap = first[1:] > last[:-1] + 1
+                for a, b in zip(first[np.append(True, gap)].tolist(), last[np.append(gap, True)].tolist(), strict=True):
+                    owner.append(i)
+                    starts.append(start + a)
+                    parts.append(octets[a:b + length])
+            own = batch[["id", "row"]].iloc[owner]
+            yield pd.DataFrame({"id": own["id"].array, "row": own["row"].array, "start": starts, "octets": parts})
+    units = (compared.where("NOT repeat").groupBy("row", "start")
+             .agg(F.collect_list(F.struct("first", "last")).alias("units")))
+    return saved(source.join(units.hint("merge"), ["row", "start"])
+                 .select("id", "row", "start", "octets", "units.first", "units.last")
+                 .mapInPandas(cut, source.select("id", "row", "start", "octets").schema), "excerpts")
 
 
 def _cut(length: int):
@@ -151,7 +162,7 @@ def _cut(length: int):
     def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, first, last in zip(texts, firsts, lasts, strict=True):
-            octets, _ = text_bytes([text or ""])
+            octets = np.frombuffer(text, np.uint8)
             cover = np.zeros(len(octets) + 1, np.int64)
             if first is not None:
                 np.add.at(cover, first, 1)
@@ -171,23 +182,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first. Rows equal in id and text count as one document and get the same
     result. Null and empty texts have no bytes.
     """
-    row = row_key(id_col, text_col).alias("row")
-    texts = docs.select(F.col(id_col).alias("id"), row, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    order = ["anchor", "unit", "id", "row", "first"]
-    compared = saved(_units(texts, length).repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _compare_neighbours, f"id {texts.schema['id'].dataType.simpleString()}, row long, first int, last int, repeat boolean"),
-        "repeated-units")
-    strings = saved(_strings(compared.where("NOT repeat"), texts, length), "open-strings")
-    place = F.struct("id", "row", "at")
-    firsts = (strings.groupBy("string").agg(F.min(place).alias("place"), F.max(place).alias("end"))
-              .where("place != end").select("string", "place"))
-    later = strings.join(firsts, "string").where(place != F.col("place"))
-    marks = (compared.where("repeat").select("row", "first", "last")
-             .union(later.select("row", F.col("at").alias("first"), F.col("at").alias("last"))))
+    row, octets = row_key(id_col, text_col).alias("row"), F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    source = docs.select(F.col(id_col).alias("id"), row, F.lit(0).alias("start"), octets.alias("octets"))
+    repeats = []
+    for lead in (max(1, length // 3), max(1, length * 9 // 10)):
+        compared = _compared(source, length, lead)
+        repeats.append(compared.where("repeat"))
+        source = _excerpts(source, compared, length)
+    # With anchors as long as the strings, each string is its own unit.
+    strings = saved(_units(source, length, length).drop("unit"), "open-strings")
+    place = F.struct("id", "row", "start", "first")
+    firsts = (strings.groupBy("anchor").agg(F.min(place).alias("place"), F.max(place).alias("end"))
+              .where("place != end").select("anchor", "place"))
+    repeats.append(strings.join(firsts, "anchor").where(place != F.col("place")))
+    marks = reduce(DataFrame.union, [r.select("row", (F.col("start") + F.col("first")).alias("first"),
+                                              (F.col("start") + F.col("last")).alias("last")) for r in repeats])
     marks = saved(marks.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("marks")), "repeats")
     # The repeats grow with the documents, so they are merged in, never broadcast.
+    octets = F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).cast("binary")
     return (docs.select(F.struct(*docs.columns).alias("doc"), row).join(marks.hint("merge"), "row", "left")
-            .select("doc", _cut(length)(F.col(f"doc.{text_col}"), F.col("marks.first"), F.col("marks.last")).alias("cut"))
+            .select("doc", _cut(length)(octets, F.col("marks.first"), F.col("marks.last")).alias("cut"))
             .select("doc", "cut.*"))
 
 

@@ -49,11 +49,11 @@ class SpanHashes:
         return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
 
 
-def runs(texts: Iterable[str | None], most: int = 1 << 18) -> Iterator[list[str]]:
-    """Whole texts in runs of about ``most`` characters; null is empty."""
+def runs(texts: Iterable[str | bytes | None], most: int = 1 << 18) -> Iterator[list]:
+    """Whole texts in runs of about ``most`` characters or bytes; null is an empty string."""
     run, size = [], 0
     for text in texts:
-        run.append(text or "")
+        run.append("" if text is None else text)
         size += len(run[-1])
         if size >= most:
             yield run
