@@ -17,11 +17,11 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from ..operators.iterative import connected_components
 from ..session import saved
@@ -61,9 +61,10 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def simhash_column(text, shingle_words: int = SHINGLE_WORDS):
     """The SimHash of a text column as a bigint column."""
-    @pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
+    @arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        # Texts leave Arrow one by one, so that no batch is held as strings too.
+        return pa.array((simhash(t.as_py(), shingle_words) for t in texts), pa.int64())
     return fingerprint(text)
 
 
