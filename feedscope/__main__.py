@@ -1,6 +1,6 @@
 """Run a named job from the command line and print its rows.
 
-    python -m feedscope JOB DATA_DIR [--target NAME] [--timeout SECONDS] [--out PATH]
+    python -m feedscope JOB DATA_DIR [--target NAME] [--out PATH]
 
 Rows are streamed to standard output untruncated (or written as Parquet to
 ``--out``); nothing is collected whole on the driver. Jobs about one user
@@ -36,7 +36,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--target", help="screen name for jobs about one user")
-    parser.add_argument("--timeout", type=float, help="run time limit for streaming jobs, in seconds")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--checkpoint-dir", help="shared checkpoint folder when the session has none")
     args = parser.parse_args(argv)
@@ -47,8 +46,6 @@ def main(argv: list[str] | None = None) -> int:
         if not args.target:
             parser.error(f"{args.job} needs --target SCREEN_NAME")
         kwargs["screen_name"] = args.target
-    if args.timeout is not None and "timeout" in inspect.signature(fn).parameters:
-        kwargs["timeout"] = args.timeout
 
     spark = session(args.checkpoint_dir)
     df = fn(spark, args.data_dir, **kwargs)

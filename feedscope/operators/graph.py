@@ -113,8 +113,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     Edges are oriented from the endpoint of lower degree to the higher (ties
     by id), which bounds every out-neighbourhood by the square root of twice
-    the edge count. Each triangle is then found once, as a path u->v->w
-    closed by an oriented edge u->w, with plain joins.
+    the edge count. Each triangle is then found once, as two edges out of its
+    lowest account whose other ends are joined too.
     """
     pairs = undirected_pairs(edges)
     deg = (pairs.select(F.col("u").alias("n")).unionAll(pairs.select(F.col("v").alias("n")))
@@ -125,9 +125,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     oriented = (pairs.join(du, "u").join(dv, "v")
                 .select(F.when(lower_first, F.col("u")).otherwise(F.col("v")).alias("src"),
                         F.when(lower_first, F.col("v")).otherwise(F.col("u")).alias("dst")))
-    e1 = oriented.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    e2 = oriented.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    e3 = oriented.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-    tri = e1.join(e2, "b").join(e3, ["a", "c"], "left_semi")
+    one = oriented.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    other = oriented.select(F.col("src").alias("a"), F.col("dst").alias("c"))
+    closing = pairs.select(F.col("u").alias("b"), F.col("v").alias("c"))
+    tri = one.join(other, "a").where(F.col("b") < F.col("c")).join(closing, ["b", "c"], "left_semi")
     members = tri.select(F.explode(F.array("a", "b", "c")).alias("id"))
     return members.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))

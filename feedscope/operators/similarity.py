@@ -153,13 +153,10 @@ def similar_friend_sets(edges: DataFrame, min_friends: int = 5, threshold: float
     per_user = (edges.groupBy("id").agg(F.array_sort(F.collect_set("friend")).alias("friends"))
                 .where(F.size("friends") >= min_friends))
     keyed = per_user.withColumn("set_key", F.xxhash64("friends"))
-    sets = (keyed.groupBy("set_key", "friends")
-            .agg(F.min("id").alias("rep"), F.collect_list("id").alias("members")))
-    sets = reliable_checkpoint(sets)
+    sets = reliable_checkpoint(keyed.groupBy("set_key", "friends").agg(F.min("id").alias("rep")))
+    members = reliable_checkpoint(keyed.join(sets, ["set_key", "friends"]).select("rep", "id"))
     # Pairs inside a group of identical sets: similarity 1.
-    same = (sets.where(F.size("members") > 1)
-            .select(F.explode("members").alias("a"), "members")
-            .select("a", F.explode("members").alias("b"))
+    same = (members.withColumnRenamed("id", "a").join(members.withColumnRenamed("id", "b"), "rep")
             .where(F.col("a") < F.col("b"))
             .select("a", "b", F.lit(1.0).alias("estimate")))
     band_keys = friend_set_bands(sets.select("rep", "friends"), bands, rows)
@@ -167,12 +164,12 @@ def similar_friend_sets(edges: DataFrame, min_friends: int = 5, threshold: float
     right = band_keys.select(F.col("rep").alias("y"), "band", "key")
     candidates = (left.join(right, ["band", "key"]).where(F.col("x") < F.col("y"))
                   .select("x", "y").distinct())
-    fx = sets.select(F.col("rep").alias("x"), F.col("friends").alias("fx"), F.col("members").alias("mx"))
-    fy = sets.select(F.col("rep").alias("y"), F.col("friends").alias("fy"), F.col("members").alias("my"))
+    fx = sets.select(F.col("rep").alias("x"), F.col("friends").alias("fx"))
+    fy = sets.select(F.col("rep").alias("y"), F.col("friends").alias("fy"))
     checked = (candidates.join(fx, "x").join(fy, "y")
                .withColumn("estimate", F.size(F.array_intersect("fx", "fy")) / F.size(F.array_union("fx", "fy")))
-               .where(F.col("estimate") >= threshold))
-    expanded = (checked.select(F.explode("mx").alias("p"), "my", "estimate")
-                .select("p", F.explode("my").alias("q"), "estimate")
+               .where(F.col("estimate") >= threshold).select("x", "y", "estimate"))
+    expanded = (checked.join(members.select(F.col("rep").alias("x"), F.col("id").alias("p")), "x")
+                .join(members.select(F.col("rep").alias("y"), F.col("id").alias("q")), "y")
                 .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), "estimate"))
     return expanded.unionByName(same)
