@@ -191,6 +191,47 @@ def author_negativity(posts: DataFrame, words: DataFrame) -> DataFrame:
         .withColumn("flagged_share", F.col("flagged_rows") / F.col("rows")))
 
 
+def negative_exposure(posts: DataFrame, words: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per user, the rows and flagged rows of the authors it follows.
+
+    Rows are summed per author before the join, so a busy author that many
+    follow costs one row per follower.
+    """
+    authors = author_negativity(posts, words).withColumnRenamed("author_id", "friend")
+    seen = edges.where(F.col("id") != F.col("friend")).join(authors, "friend")
+    return (seen.groupBy("id").agg(F.count(F.lit(1)).alias("authors"), F.sum("rows").alias("rows"),
+                                   F.sum("flagged_rows").alias("flagged_rows"))
+            .withColumn("flagged_share", F.col("flagged_rows") / F.col("rows")))
+
+
+def lexicon_candidates(posts: DataFrame, folded_words: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words outside the lexicon that are most typical of flagged texts.
+
+    Each distinct text counts once. Hashtags, mentions and links are no words.
+    The score is the log-likelihood ratio of a word being held and a text
+    being flagged; only words more frequent in flagged texts qualify.
+    """
+    texts = posts.where(F.col("text").isNotNull()).select("text").distinct()
+    tokens = texts.select(F.xxhash64("text").alias("t"), F.explode(X.split_tokens("text")).alias("token"))
+    tokens = tokens.where(~F.col("token").rlike("^[#@]|(?i:http)"))
+    words = tokens.select("t", X.fold_word("token").alias("word")).where(F.col("word") != "").distinct()
+    flagged = words.join(folded_words, "word", "left_semi").select("t").distinct()
+    held = (words.join(folded_words, "word", "left_anti").join(flagged.withColumn("flag", F.lit(1)), "t", "left")
+            .groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.count("flag").alias("flagged_texts")))
+    counts = held.select("*", texts.agg(F.count(F.lit(1))).scalar().alias("n"),
+                         flagged.agg(F.count(F.lit(1))).scalar().alias("f"))
+
+    def cell(seen: str, row: str, column: str) -> F.Column:
+        seen, row, column = F.expr(seen), F.expr(row), F.expr(column)
+        return F.when(seen > 0, seen * F.log(seen * F.col("n") / (row.cast("double") * column))).otherwise(0.0)
+    score = 2 * (cell("flagged_texts", "texts", "f") + cell("texts - flagged_texts", "texts", "n - f")
+                 + cell("f - flagged_texts", "n - texts", "f")
+                 + cell("n - f - texts + flagged_texts", "n - texts", "n - f"))
+    more = F.col("flagged_texts") / F.col("texts") > F.col("f") / F.col("n")
+    return (counts.where(more).select("word", "texts", "flagged_texts", score.alias("score"))
+            .orderBy(F.col("score").desc(), "word").limit(k))
+
+
 def negative_share_by_hour(posts: DataFrame, words: DataFrame) -> DataFrame:
     rows = with_hit_counts(posts.where(F.col("created_at").isNotNull()), words)
     return (rows.groupBy(X.utc_hour("created_at").alias("hour")).agg(

@@ -21,7 +21,7 @@ from ..sources.lexicon import clean_lexicon as clean_lexicon_rows
 from ..sources.lexicon import folded_lexicon_words, lexicon_words
 from ..sources.profiles import declared_followers, latest_profiles
 from ..sources.tables import read_table
-from .graph import PROFILES_CTE
+from .graph import EDGES_CTE, PROFILES_CTE, edges
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +150,16 @@ def author_negativity(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.author_negativity(posts(spark, data_dir), lexicon(spark, data_dir))
 
 
+def negative_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the share of flagged posts among those of the accounts it follows."""
+    return T.negative_exposure(posts(spark, data_dir), lexicon(spark, data_dir), edges(spark, data_dir))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words missing from the lexicon that are most typical of flagged posts."""
+    return T.lexicon_candidates(posts(spark, data_dir), folded_lexicon_words(read_table(spark, data_dir, "negative_words")))
+
+
 def hashtag_negativity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hashtag: rows holding it, those with lexicon hits, and the share."""
     return T.hashtag_negativity(posts(spark, data_dir), lexicon(spark, data_dir))
@@ -356,6 +366,13 @@ AUTHOR_NEGATIVITY_SQL = POSTS_CTE + ROW_HITS_CTE + """
 SELECT author_id, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged_rows, sum(hits)::BIGINT AS hits,
        count(*) FILTER (WHERE hits > 0) / count(*) AS flagged_share
 FROM rows_ JOIN row_hits USING (rid) WHERE author_id IS NOT NULL GROUP BY 1"""
+NEGATIVE_EXPOSURE_SQL = POSTS_CTE + ROW_HITS_CTE + ", " + EDGES_CTE.strip().removeprefix("WITH ") + """
+, authors AS (
+  SELECT author_id, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged
+  FROM rows_ JOIN row_hits USING (rid) WHERE author_id IS NOT NULL GROUP BY 1)
+SELECT id, count(*) AS authors, sum(rows)::BIGINT AS rows, sum(flagged)::BIGINT AS flagged_rows,
+       sum(flagged) / sum(rows) AS flagged_share
+FROM edges JOIN authors ON friend = author_id WHERE id <> friend GROUP BY 1"""
 NEGATIVE_SHARE_BY_HOUR_SQL = POSTS_CTE + ROW_HITS_CTE + """
 SELECT date_trunc('hour', created_at) AS hour, count(*) AS rows, count(*) FILTER (WHERE hits > 0) AS flagged,
        count(*) FILTER (WHERE hits > 0) / count(*) AS share

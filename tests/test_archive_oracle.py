@@ -28,7 +28,7 @@ CHECKED = [
     ("hashtag_reach", A.HASHTAG_REACH_SQL), ("url_host_trends", A.URL_HOST_TRENDS_SQL),
     ("author_hashtag_affinity", A.AUTHOR_HASHTAG_AFFINITY_SQL),
     ("distinct_url_count", A.DISTINCT_URL_COUNT_SQL), ("top_liked_per_hashtag", A.TOP_LIKED_PER_HASHTAG_SQL),
-    ("rising_hashtags", A.RISING_HASHTAGS_SQL), ("author_mentions", A.AUTHOR_MENTIONS_SQL),
+    ("rising_hashtags", A.RISING_HASHTAGS_SQL), ("negative_exposure", A.NEGATIVE_EXPOSURE_SQL), ("author_mentions", A.AUTHOR_MENTIONS_SQL),
 ]
 
 
