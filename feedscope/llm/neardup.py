@@ -123,10 +123,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(<id_col>, row, fp, group_id)``: every document with the smallest id of its group.
+    """``(<id_col>, row, fp, component, group_id)``: every document with the smallest id of its group.
 
-    One row per input row, repeated ids included; ``row`` is its ``row_key``. Null ids sort after all
-    others: a group of rows without ids has a null ``group_id``. Texts without
+    One row per input row, repeated ids included; ``row`` is its ``row_key``. ``component`` is a fingerprint
+    of the group and tells groups apart, which ``group_id`` cannot where ids repeat or are null. Null ids sort
+    after all others: a group of rows without ids has a null ``group_id``. Texts without
     words, null and empty ones included, share fingerprint 0 and are linked
     like any other.
     """
@@ -139,9 +140,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of = (firsts.join(parts.withColumnRenamed("id", "fp"), "fp", "left")
           .withColumn("component", F.coalesce("component", "fp")))
     smallest = of.groupBy("component").agg(F.min("first").alias("group_id"))
-    groups = saved(of.join(smallest, "component").select("fp", "group_id"), "groups")
+    groups = saved(of.join(smallest, "component").select("fp", "component", "group_id"), "groups")
     return (prints.join(groups, "fp")
-            .select(F.col("id").alias(id_col), "row", "fp", "group_id"))
+            .select(F.col("id").alias(id_col), "row", "fp", "component", "group_id"))
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -149,7 +150,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One document of each near-duplicate group, that with the smallest id, with its own columns."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
     first = F.min_by("row", F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("row")))
-    stay = groups.groupBy("group_id").agg(first.alias("row")).select("row")
+    stay = groups.groupBy("component").agg(first.alias("row")).select("row")
     # The merge join leaves equal rows side by side, so one of them is picked without another shuffle.
     pick = F.row_number().over(Window.partitionBy("row").orderBy("row"))
     return (docs.select(F.struct(*docs.columns).alias("doc"), row_key(id_col, text_col).alias("row"))

@@ -85,6 +85,13 @@ def test_documents_with_odd_rows(spark):
     assert sorted((str(r.doc_id), str(r.group_id)) for r in got) == want
 
 
+def test_unlike_texts_with_null_or_equal_ids_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("river", "stone", "cloud", "field", "house", "light")]
+    rows = [(None, t) for t in texts[:3]] + [(4, t) for t in texts[3:]] + [(None, texts[0]), (4, texts[3]), (5, texts[4])]
+    kept = neardup.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert neardup.near_duplicate_groups(docs).count() == 0
