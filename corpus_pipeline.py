@@ -19,11 +19,15 @@ from feedscope.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; give unlabelled ones their predicted language."""
+    """Drop documents without any letter; give unlabelled ones their predicted language.
+
+    If there are no labels to learn from, unlabelled documents stay so.
+    """
     found = langid.predict(F.col("text"), spark, langid.train_on_documents(docs))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
-    kept = rows.where(F.col("found.lang") != langid.UNDETERMINED)
-    return kept.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang")).alias("doc")).select("doc.*")
+    kept = rows.where(F.col("doc.text").rlike(r"\p{L}"))
+    predicted = F.nullif("found.lang", F.lit(langid.UNDETERMINED))
+    return kept.select(F.col("doc").withField("lang", F.coalesce("doc.lang", predicted)).alias("doc")).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ def test_stages_on_small_rows(spark, tmp_path):
     assert len(coded) == len(kept[3]) and all(r.n_tokens == len(r.ids) for r in coded)
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark, tmp_path):
+    rows = [(1, "a short story", None), (2, "eine kurze geschichte", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = pipeline.identify_language(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
+
+
 def test_run_over_table(spark, small_dir):
     out = pipeline.run(spark, small_dir)
     total = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).count()
