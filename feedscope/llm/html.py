@@ -27,9 +27,15 @@ from pyspark.sql.types import StringType
 from ..sources.tables import read_table
 from .trees import BoostedTrees, fit
 
+_ATTRIBUTES = r"""(?>"[^"]*"|'[^']*'|[^>])*+"""
+_IN_HEAD = "|".join(rf"<{tag}\b{_ATTRIBUTES}>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style", "template", "noscript", "noframes", "title"))
+# A head ends before the first thing that cannot stand in one, also without an end tag.
+_HEAD = (rf"<head\b(?!-){_ATTRIBUTES}>(?>\s+|<!--.*?(?:-->|\Z)|{_IN_HEAD}"
+         rf"|</?(?:base|basefont|bgsound|link|meta)\b{_ATTRIBUTES}>)*+(?:</head\s*>)?")
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|head|title|textarea|select)\b(?>\"[^\"]*\"|'[^']*'|[^>])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^>])*+)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|{_HEAD}|<svg\b{_ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|template|noscript|svg|iframe|title|textarea|select)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -112,17 +118,17 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
             parts.append(text)
             linked += len(text) if links else 0
         done = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m["tag"] or "").lower()
         if tag in BREAKS:
             parts.append(" ")
         elif tag in INLINE:
-            nodes[at].elements += not m[2]
+            nodes[at].elements += not m["end"]
             if tag == "a":
-                links = 0 if m[2] else 1
+                links = 0 if m["end"] else 1
         elif tag:
             close_block()
             links = 0
-            if m[2]:
+            if m["end"]:
                 leave({tag})
             elif tag in VOID:
                 nodes[at].elements += 1
@@ -130,7 +136,7 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
                 leave(IN_PARAGRAPH, {"td", "th", "button"})
                 if tag in ENDS:
                     leave(ENDS[tag], {"ul", "ol", "dl", "table"})
-                marks = [w.lower() for a in _MARKS.findall(m[4]) for w in _NAME.findall(a)]
+                marks = [w.lower() for a in _MARKS.findall(m["attributes"]) for w in _NAME.findall(a)]
                 nodes.append(Node(tag, at, nodes[at].depth + 1, marks))
                 nodes[at].children.append(len(nodes) - 1)
                 at = len(nodes) - 1

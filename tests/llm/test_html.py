@@ -13,6 +13,13 @@ def test_parse_blocks():
     assert html.parse(page)[1] == ["A&B c d e", "F <i> g", "tail", "one", "two", "last ©"]
 
 
+def test_head_without_end_tag_and_empty_svg():
+    head = "<head><meta charset=utf-8><title>no</title> <!-- no --><script>no</script><link href=x>"
+    for page in (f"<html>{head}<body><p>one<p>two", f"{head}<p>one</p><p>two</p>", f"{head}</head><body><p>one<p>two",
+                 f"{head}<div>one</div></head><p>two", '<p>one<svg class="i"/></p><p>two</p><svg><text>no</text></svg>'):
+        assert html.parse(page)[1] == ["one", "two"]
+
+
 def test_labels_are_the_best_consistent_ones():
     rng = np.random.default_rng(1)
     for _ in range(30):
