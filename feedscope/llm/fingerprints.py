@@ -6,6 +6,12 @@ length can be compared: the hashes below the threshold are the same sample of
 either. Fingerprints merge into that of the documents together. Short documents
 would keep too few hashes, so at least the ``LEAST`` smallest always stay.
 
+Against a document of over about 500 shingles, a short one is judged by the
+eighth of its hashes below the threshold. About 40 shingles are the fewest to
+judge so: that leaves five hashes on average, a standard error of up to 0.22, and
+none at all in one case of 200. The error falls to 0.1 at 200 shingles. Where no
+hash is left, the containment is unknown, not 0.
+
 A fingerprint is the hexadecimal form of the sorted hashes, 16 digits each.
 """
 
@@ -22,7 +28,7 @@ from .words import Words, runs, shingles
 
 SHINGLE_WORDS = 5
 LEAST = 64
-THRESHOLD = np.uint64((1 << 64) // 32)
+THRESHOLD = np.uint64((1 << 64) // 8)
 
 
 def _trim(hashes: np.ndarray) -> np.ndarray:
@@ -58,11 +64,12 @@ def merge_sketches(a: str, b: str) -> str:
     return _text(_trim(np.union1d(_hashes(a), _hashes(b))))
 
 
-def sketch_containment(a: str, b: str) -> float:
+def sketch_containment(a: str, b: str) -> float | None:
     """Estimated share of the first document's shingles that the second has.
 
     Both fingerprints are read up to the point to which both are complete. An
-    empty one is contained only in another empty one.
+    empty one is contained only in another empty one. None if the first has no
+    hash up to that point.
     """
     if a == b:
         return 1.0
@@ -74,7 +81,7 @@ def sketch_containment(a: str, b: str) -> float:
         if len(x) >= LEAST:
             end = max(x[-1], THRESHOLD)
             a, b = a[a <= end], b[b <= end]
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 0.0
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else None
 
 
 @pandas_udf(StringType())
@@ -91,5 +98,5 @@ def merged(left: pd.Series, right: pd.Series) -> pd.Series:
 
 @pandas_udf(DoubleType())
 def containment(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Share of the left document's shingles that the right one has."""
+    """Share of the left document's shingles that the right one has; null if the fingerprints cannot tell."""
     return pd.Series([sketch_containment(a or "", b or "") for a, b in zip(left, right, strict=True)], dtype="float64")

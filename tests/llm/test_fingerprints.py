@@ -26,6 +26,16 @@ def test_containment_estimate(long, short, shared):
     assert abs(got - exact) < 0.2
 
 
+@pytest.mark.parametrize("shingles,unknown", [(10, 0.35), (40, 0.03), (60, 0.01)])
+def test_short_text_inside_a_long_one(shingles, unknown):
+    rng = random.Random(shingles)
+    long = text_of(rng, 20000).split()
+    starts = [rng.randrange(len(long) - 100) for _ in range(400)]
+    whole, *parts = fp.sketches([" ".join(long), *(" ".join(long[s:s + shingles + 4]) for s in starts)])
+    got = [fp.sketch_containment(part, whole) for part in parts]
+    assert set(got) <= {1.0, None} and got.count(None) <= unknown * len(got)
+
+
 def test_merged_is_the_sketch_of_both():
     rng = random.Random(1)
     a, b = text_of(rng, 3000), text_of(rng, 100)
@@ -51,3 +61,6 @@ def test_columns(spark):
                                                                 fp.merged("f", "f").alias("m")).collect()
     assert rows[0] == rows[1] and all(r.c == 1.0 and r.m == r.f for r in rows)
     assert docs.limit(0).select(fp.fingerprint("text")).count() == 0
+    # One hash above the threshold, and a long document that keeps none there.
+    pair = spark.createDataFrame([("f" * 16, "".join(f"{i:016x}" for i in range(100)))], "a string, b string")
+    assert pair.select(fp.containment("a", "b").alias("c")).first().c is None
