@@ -6,6 +6,10 @@ a weighted comparison of their five-word shingles decides. Items enter the
 index under every block value a few bits away, which guarantees that every
 window within the radius is met.
 
+A document shorter than an item is one window of its whole length. Missing words
+move its fingerprint too far for the radius, so it meets items through shingles:
+a few more of them than a similar item can lack.
+
 A window is similar enough only if nearly all its shingles occur in items of
 its own length. A bitmap of fixed size tells which windows can be, and only
 those get a fingerprint. A fuller bitmap lets more windows through and loses
@@ -58,7 +62,7 @@ def _simhashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 
 def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """``(item_id, words, length, fp, marks)`` of items with at least one shingle."""
+    """``(item_id, words, length, fp, marks, shingles)`` of items with at least one shingle."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -69,11 +73,12 @@ def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
                 if n >= SHINGLE_WORDS:
                     own = shingles(hashes, SHINGLE_WORDS)
                     marks = _position(np.concatenate((own, _of_length(own, n))))
-                    rows.append((item, words.text(0, n), n, int(_simhashes(hashes, np.array([0]), n)[0]), marks))
-            yield pd.DataFrame(rows, columns=["item_id", "words", "length", "fp", "marks"])
+                    rows.append((item, words.text(0, n), n, int(_simhashes(hashes, np.array([0]), n)[0]), marks,
+                                 np.unique(own).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["item_id", "words", "length", "fp", "marks", "shingles"])
     source = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")).dropDuplicates()
     kind = source.schema["item_id"].dataType.simpleString()
-    return source.mapInPandas(read, f"item_id {kind}, words string, length int, fp long, marks array<long>")
+    return source.mapInPandas(read, f"item_id {kind}, words string, length int, fp long, marks array<long>, shingles array<long>")
 
 
 def _filter_bits(items: DataFrame) -> np.ndarray:
@@ -90,13 +95,18 @@ def _filter_bits(items: DataFrame) -> np.ndarray:
 
 
 def _windows(docs: DataFrame, text_col: str, lengths: list[int], bitmap: np.ndarray, similarity: float) -> DataFrame:
-    """``(row, start, length, fp, words)``: windows that can be similar to an item."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    # Two bags of n shingles with similarity s share at least 2sn / (1 + s).
-    least = {n: ceil(2 * similarity * (n - SHINGLE_WORDS + 1) / (1 + similarity) - 1e-9) for n in lengths}
+    """``(row, start, length, n_words, fp, words, keys)``: windows that can be similar to an item of ``length`` words.
+
+    ``keys`` are shingles of a window shorter than the item; every similar item has one of them.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def least(a: int, b: int) -> int:
+        """Shingles that similar bags of ``a`` and ``b`` share: with similarity s at least s(a + b) / (1 + s)."""
+        return ceil(similarity * (a + b) / (1 + similarity) - 1e-9)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap = shared.value
+        bitmap = sent.value
 
         def held(hashes: np.ndarray) -> np.ndarray:
             at = _position(hashes)
@@ -112,20 +122,23 @@ def _windows(docs: DataFrame, text_col: str, lengths: list[int], bitmap: np.ndar
                 for doc in np.unique(np.searchsorted(words.bounds, hits, side="right") - 1).tolist():
                     a, b = int(words.bounds[doc]), int(words.bounds[doc + 1])
                     for n in lengths:
-                        if n > b - a:
+                        width = min(n, b - a)
+                        size = width - SHINGLE_WORDS + 1
+                        shared = least(size, n - SHINGLE_WORDS + 1)
+                        if size < max(1, shared):
                             break
-                        own = held(_of_length(all_shingles[a:b - SHINGLE_WORDS + 1], n))
-                        count = np.concatenate(([0], np.cumsum(own, dtype=np.int64)))
-                        size = n - SHINGLE_WORDS + 1
-                        starts = np.flatnonzero(count[size:] - count[:-size] >= least[n])
+                        of_doc = all_shingles[a:b - SHINGLE_WORDS + 1]
+                        count = np.concatenate(([0], np.cumsum(held(_of_length(of_doc, n)), dtype=np.int64)))
+                        starts = np.flatnonzero(count[size:] - count[:-size] >= shared)
                         if len(starts):
-                            prints = _simhashes(hashes[a:b], starts, n)
-                            found += [(batch["row"].iloc[first + doc], s, n, p, words.text(a + s, a + s + n))
+                            prints = _simhashes(hashes[a:b], starts, width)
+                            keys = np.unique(of_doc[:size - shared + 1]).view(np.int64) if width < n else []
+                            found += [(batch["row"].iloc[first + doc], s, n, width, p, words.text(a + s, a + s + width), keys)
                                       for s, p in zip(starts.tolist(), prints.tolist(), strict=True)]
                 first += len(run)
-            yield pd.DataFrame(found, columns=["row", "start", "length", "fp", "words"])
+            yield pd.DataFrame(found, columns=["row", "start", "length", "n_words", "fp", "words", "keys"])
     return (docs.select("row", F.col(text_col).alias("text"))
-            .mapInPandas(read, "row long, start long, length int, fp long, words string"))
+            .mapInPandas(read, "row long, start long, length int, n_words long, fp long, words string, keys array<long>"))
 
 
 def _block(fp, i: int):
@@ -151,33 +164,37 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``(row, item_id, similarity, first_word, n_words)``: items that stand in documents.
 
     ``row`` is the ``row_key`` of the document. For each item the most similar
-    place counts, the first of several. Items of fewer than five words, null
-    ones included, have no shingle and are never found.
+    place counts, the first of several. Items and documents of fewer than five
+    words, null ones included, have no shingle and are never found.
     """
     items = saved(_items(benchmark, item_col, item_text_col), "benchmark-items")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
     docs = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias(text_col))
     windows = saved(_windows(docs, text_col, lengths, _filter_bits(items), similarity)
-                    .withColumn("passage", F.xxhash64("words")), "benchmark-windows")
+                    .withColumn("passage", F.xxhash64("words", "length")), "benchmark-windows")
     # A passage that many documents share is looked up once.
-    passages = windows.select("passage", "length", "fp", "words").distinct()
+    passages = windows.select("passage", "length", "fp", "words", "keys").distinct()
     flips = [sum(1 << b for b in c) for k in range(BLOCK_RADIUS + 1) for c in combinations(range(BLOCK_BITS), k)]
     index = (items.select("item_id", "length", "fp", "words", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
              .select("item_id", "length", F.col("fp").alias("item_fp"), F.col("words").alias("item_words"),
                      F.posexplode(F.array(*[_block(F.col("fp"), i).bitwiseXOR(F.col("flip")) for i in range(BLOCKS)]))
                      .alias("block", "value")))
-    probes = passages.select("*", F.posexplode(F.array(*[_block(F.col("fp"), i) for i in range(BLOCKS)]))
+    probes = passages.where(F.size("keys") == 0).select("*", F.posexplode(F.array(*[_block(F.col("fp"), i) for i in range(BLOCKS)]))
                              .alias("block", "value"))
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS
-    pairs = (probes.join(index, ["length", "block", "value"]).where(near)
-             .select("passage", "item_id", "words", "item_words").distinct()
+    columns = ["passage", "item_id", "words", "item_words"]
+    short = (passages.select("passage", "length", "words", F.explode("keys").alias("shingle"))
+             .join(items.select("item_id", "length", F.col("words").alias("item_words"), F.explode("shingles").alias("shingle")),
+                   ["length", "shingle"]))
+    pairs = (probes.join(index, ["length", "block", "value"]).where(near).select(columns)
+             .union(short.select(columns)).distinct()
              .select("passage", "item_id", shingle_similarity("words", "item_words").alias("similarity"))
              .where(F.col("similarity") >= similarity))
-    best = F.max_by(F.struct("start", "length"), F.struct("similarity", -F.col("start"))).alias("at")
-    return (windows.select("row", "start", "length", "passage").join(pairs, "passage")
+    best = F.max_by(F.struct("start", "n_words"), F.struct("similarity", -F.col("start"))).alias("at")
+    return (windows.select("row", "start", "n_words", "passage").join(pairs, "passage")
             .groupBy("row", "item_id").agg(F.max("similarity").alias("similarity"), best)
             .select("row", "item_id", "similarity", F.col("at.start").alias("first_word"),
-                    F.col("at.length").cast("long").alias("n_words")))
+                    "at.n_words"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

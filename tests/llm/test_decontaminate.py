@@ -19,7 +19,7 @@ def bag(words):
 
 
 def plain(docs, items):
-    """Best similarity of each (document, item) over all windows as long as the item."""
+    """Best similarity of each (document, item) over all windows as long as the item, or the whole of a shorter document."""
     out = {}
     for d, text in docs:
         words = words_of(text)
@@ -28,7 +28,7 @@ def plain(docs, items):
             if len(own) < 5:
                 continue
             want = bag(own)
-            for s in range(len(words) - len(own) + 1):
+            for s in range(max(1, len(words) - len(own) + 1)):
                 have = bag(words[s:s + len(own)])
                 sim = (have & want).total() / (have | want).total()
                 if sim >= 0.8 and round(sim, 9) > out.get((d, i), (0, 0))[0]:
@@ -69,6 +69,23 @@ def test_finds_exact_and_edited_passages(spark):
     assert len(got) > 70
 
 
+def test_finds_documents_shorter_than_the_item(spark):
+    rng = random.Random(6)
+    items = [(i, " ".join(rng.choices([f"w{i}" for i in range(400)], k=n))) for i, n in enumerate([5, 6, 9, 15, 15, 23, 40, 59, 59, 90] * 4)]
+    docs = []
+    for i, item in items:
+        words = item.split()
+        docs += [(10 * i + k, " ".join(words[:len(words) - cut])) for k, cut in enumerate((1, 2, len(words) // 7, len(words) // 4))]
+    docs += [(1000, "w1 w2 w3"), (1001, "w1")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontaminate.find_passages(frame, spark.createDataFrame(items, "item_id long, text string"))
+    keys = frame.select("doc_id", decontaminate.row_key("doc_id", "text").alias("row"))
+    rows = keys.join(found, "row").collect()
+    want = plain(docs, items)
+    assert {(r.doc_id, r.item_id): (round(r.similarity, 9), r.first_word) for r in rows} == want and len(want) > 80
+    assert all(r.n_words == len(dict(docs)[r.doc_id].split()) for r in rows)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
