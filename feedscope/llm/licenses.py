@@ -26,9 +26,9 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 # (label, keyword, name as a pattern over lower-case words); numbers of a version are separate words.
 NAMES = [
     ("0bsd", "bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)(?: license)?"),
-    ("afl-3.0", "academic free", r"academic free license(?: version| v)?(?: 3(?: 0)?)?"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version| v)?(?: 3(?: 0)?)?"),
-    ("apache-1.1", "apache", r"apache(?: software)? license(?: version| v)? 1 1"),
+    ("afl-3.0", "academic free", r"academic free license(?: version| v)?(?: ?3(?: 0)?)?"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version| v)?(?: ?3(?: 0)?)?"),
+    ("apache-1.1", "apache", r"apache(?: software)? license(?: version| v)? ?1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? license(?: version| v)? ?2(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic license(?: version)? 1(?: 0)?"),
     ("artistic-2.0", "artistic", r"artistic license(?: version)? 2(?: 0)?"),
@@ -61,17 +61,17 @@ NAMES = [
     ("cpl-1.0", "common public", r"common public license(?: version)?(?: 1 0)?"),
     ("ecl-2.0", "educational community", r"educational community license(?: version)?(?: 2 0)?"),
     ("elastic-2.0", "elastic", r"elastic license(?: version)?(?: 2 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license(?: version| v)? 1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: version| v)? 2(?: 0)?"),
-    ("eupl-1.2", "european union", r"european union public licen[cs]e(?: version| v)?(?: 1 2)?"),
-    ("gfdl-1.3", "free documentation", r"(?:gnu )?free documentation license(?: version| v)?(?: 1 [123])?"),
+    ("epl-1.0", "eclipse", r"eclipse public license(?: version| v)? ?1(?: 0)?"),
+    ("epl-2.0", "eclipse", r"eclipse public license(?: version| v)? ?2(?: 0)?"),
+    ("eupl-1.2", "european union", r"european union public licen[cs]e(?: version| v)?(?: ?1 2)?"),
+    ("gfdl-1.3", "free documentation", r"(?:gnu )?free documentation license(?: version| v)?(?: ?1 [123])?"),
     ("gpl-1.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?1(?: 0)?"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?2(?: 0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?3(?: 0)?"),
     ("isc", "isc", r"isc license"),
     ("lgpl-2.1", "general public", r"(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
     ("lgpl-3.0", "general public", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2.0", "general public", r"(?:gnu )?library general public license(?: version| v)?(?: 2(?: 0)?)?"),
+    ("lgpl-2.0", "general public", r"(?:gnu )?library general public license(?: version| v)?(?: ?2(?: 0)?)?"),
     ("lppl-1.3c", "latex", r"latex project public license(?: version)?(?: 1 3c?)?"),
     ("mit", "mit", r"(?:the )?mit(?: expat)? license"),
     ("mit-0", "mit", r"mit (?:no attribution|0) license"),
@@ -81,24 +81,120 @@ NAMES = [
     ("ms-rl", "microsoft", r"microsoft reciprocal license"),
     ("mulan-2.0", "mulan", r"mulan (?:psl|permissive software license)(?: v2| version 2)?"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source license"),
-    ("odbl-1.0", "open database", r"open database license(?: version| v)?(?: 1 0)?"),
-    ("odc-by-1.0", "open data commons", r"open data commons attribution license(?: version| v)?(?: 1 0)?"),
-    ("ofl-1.1", "open font", r"(?:sil )?open font license(?: version| v)?(?: 1 1)?"),
+    ("odbl-1.0", "open database", r"open database license(?: version| v)?(?: ?1 0)?"),
+    ("odc-by-1.0", "open data commons", r"open data commons attribution license(?: version| v)?(?: ?1 0)?"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font license(?: version| v)?(?: ?1 1)?"),
     ("openssl", "openssl", r"openssl license"),
-    ("osl-3.0", "open software", r"open software license(?: version| v)?(?: 3 0)?"),
-    ("pddl-1.0", "public domain", r"public domain dedication and license(?: version| v)?(?: 1 0)?"),
-    ("php-3.01", "php", r"php license(?: version| v)?(?: 3 01)?"),
+    ("osl-3.0", "open software", r"open software license(?: version| v)?(?: ?3 0)?"),
+    ("pddl-1.0", "public domain", r"public domain dedication and license(?: version| v)?(?: ?1 0)?"),
+    ("php-3.01", "php", r"php license(?: version| v)?(?: ?3 01)?"),
     ("postgresql", "postgresql", r"postgresql license"),
-    ("python-2.0", "python", r"python(?: software foundation)? license(?: version| v)?(?: 2)?"),
+    ("python-2.0", "python", r"python(?: software foundation)? license(?: version| v)?(?: ?2)?"),
     ("ruby", "ruby", r"ruby license"),
-    ("sspl-1.0", "server side", r"server side public license(?: version| v)?(?: 1)?"),
+    ("sspl-1.0", "server side", r"server side public license(?: version| v)?(?: ?1)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("upl-1.0", "universal permissive", r"universal permissive license(?: version| v)?(?: 1 0)?"),
+    ("upl-1.0", "universal permissive", r"universal permissive license(?: version| v)?(?: ?1 0)?"),
     ("vim", "vim", r"vim license"),
     ("w3c", "w3c", r"w3c software(?: notice and)? license"),
-    ("wtfpl", "wtf", r"wtfpl|do what the fuck you want to public license"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("zpl-2.1", "zope", r"zope public license(?: version| v)?(?: 2 1)?"),
+    ("zpl-2.1", "zope", r"zope public license(?: version| v)?(?: ?2 1)?"),
+]
+
+# A version's number follows, with or without "version" or "v" and a space.
+_V = r"(?: ?(?:version|v))? ?"
+_FSF = r"(?: as published by the free software foundation)?(?: either)?"
+
+# Short names, versions before the word license, and names without a version. They come
+# first, as they tell versions apart that the names above take together.
+NAMES[:0] = [
+    ("afl-2.0", "academic free", rf"academic free license{_V}2 0"),
+    ("afl-2.1", "academic free", rf"academic free license{_V}2 1"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("agpl-3.0", "agpl", rf"(?:gnu )?agpl{_V}3(?: 0)?"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license{_FSF}{_V}3(?: 0)?"),
+    ("agpl-3.0", "affero", r"version 3(?: 0)? of the (?:gnu )?affero general public license"),
+    ("agpl-3.0", "affero", r"affero gpl(?: ?v?3)?"),
+    ("apache", "apache", r"apache (?:software )?licen[cs]e"),
+    ("apache-1.0", "apache", rf"apache(?: software)? license{_V}1 0"),
+    ("apache-1.1", "apache", rf"apache{_V}1 1 license"),
+    ("apache-2.0", "apache", rf"apache{_V}2(?: 0)? licen[cs]ed?"),
+    ("apache-2.0", "apache", r"version 2(?: 0)? of the apache(?: software)? license"),
+    ("apache-2.0", "asl", r"asl ?v?2 0"),
+    ("artistic", "artistic", r"(?:perl )?artistic license"),
+    ("artistic-2.0", "artistic", rf"artistic{_V}2 0 license"),
+    ("bsd", "bsd", r"bsd (?:style )?licen[cs]ed?"),
+    ("bsd-2-clause", "bsd", r"(?:2|two) clause bsd|freebsd license|bsd 2 license"),
+    ("bsd-3-clause", "bsd", r"(?:3|three) clause bsd|bsd 3 license|bsd new license"),
+    ("bsd-4-clause", "bsd", r"(?:4|four) clause bsd|bsd 4 license"),
+    ("bsl-1.0", "boost", r"boost license(?: 1 0)?"),
+    ("busl-1.1", "busl", r"busl 1 1"),
+    ("cc-by", "cc by", r"cc by(?: license)?"),
+    ("cc-by-nc", "cc by nc", r"cc by nc(?: license)?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: license)?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: license)?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd(?: license)?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa(?: license)?"),
+    ("cc-by-sa-2.0", "cc by sa", r"cc by sa 2 0"),
+    ("cc-by-sa-2.5", "cc by sa", r"cc by sa 2 5"),
+    ("cc-by-2.5", "cc by", r"cc by 2 5"),
+    ("cc-by-3.0", "creative commons", r"creative commons attribution 3 0(?: \w+)? license"),
+    ("cc-by-4.0", "creative commons", r"creative commons attribution 4 0(?: international)?(?: public)? license"),
+    ("cc-by-nc-4.0", "creative commons", r"creative commons attribution non ?commercial 4 0(?: international)?(?: public)? license"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv\w*(?: \d \d)?(?: \w+)? license"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: \d \d)?(?: \w+)? license"),
+    ("cc-by-sa-3.0", "creative commons", r"creative commons attribution share ?alike 3 0(?: \w+)? license"),
+    ("cc-by-sa-4.0", "creative commons", r"creative commons attribution share ?alike 4 0(?: international)?(?: public)? license"),
+    ("cc", "creative commons", r"creative commons licen[cs]e"),
+    ("cc0-1.0", "creative commons", r"creative commons (?:zero|0)(?: 1 0)?(?: universal)?"),
+    ("cddl", "cddl", r"cddl"),
+    ("cddl-1.0", "cddl", rf"cddl{_V}1 0"),
+    ("cddl-1.1", "cddl", rf"cddl{_V}1 1"),
+    ("epl", "eclipse", r"eclipse public license"),
+    ("epl-1.0", "epl", r"epl ?v1(?: 0)?|epl 1 0 license"),
+    ("epl-2.0", "epl", r"epl ?v2(?: 0)?|epl 2 0 license"),
+    ("eupl-1.1", "european union", rf"european union public licen[cs]e{_V}1 1"),
+    ("eupl-1.2", "eupl", rf"eupl(?:{_V}1 2)?"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl"),
+    ("gfdl", "gnu fdl", r"gnu fdl"),
+    ("gfdl-1.2", "free documentation", rf"(?:gnu )?free documentation license{_V}1 2"),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?: license)?"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
+    ("gpl-2.0", "gpl", rf"(?:gnu )?gpl{_V}2(?: 0)?(?: license)?"),
+    ("gpl-3.0", "gpl", rf"(?:gnu )?gpl{_V}3(?: 0)?(?: license)?"),
+    ("gpl-2.0", "general public", rf"(?:gnu )?general public license{_FSF}{_V}2(?: 0)?"),
+    ("gpl-3.0", "general public", rf"(?:gnu )?general public license{_FSF}{_V}3(?: 0)?"),
+    ("gpl-2.0", "general public", r"version 2(?: 0)? of the (?:gnu )?general public license"),
+    ("gpl-3.0", "general public", r"version 3(?: 0)? of the (?:gnu )?general public license"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: license)?"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
+    ("lgpl-2.0", "lgpl", rf"(?:gnu )?lgpl{_V}2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{_V}2 1"),
+    ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl{_V}3(?: 0)?"),
+    ("lgpl-2.1", "lesser general", rf"(?:gnu )?lesser general public license{_FSF}{_V}2 1"),
+    ("lgpl-3.0", "lesser general", rf"(?:gnu )?lesser general public license{_FSF}{_V}3(?: 0)?"),
+    ("mit", "mit", r"mit (?:x11 |style )?licen[cs]ed?"),
+    ("mit", "expat", r"expat license"),
+    ("mit", "x11", r"x11 license"),
+    ("mpl", "mozilla", r"mozilla public licen[cs]e"),
+    ("mpl-1.0", "mozilla", rf"mozilla public license{_V}1 0"),
+    ("mpl-1.1", "mpl", r"mpl ?v?1 1"),
+    ("mpl-2.0", "mpl", r"mpl ?v?2 0|mplv?2"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: ?v?1 1| license)"),
+    ("osl-2.1", "open software", rf"open software license{_V}2 1"),
+    ("php-3.0", "php", rf"php license{_V}3 0"),
+    ("psf-2.0", "psf", r"psf license(?: agreement)?"),
+    ("sspl-1.0", "sspl", r"sspl(?: ?v?1)?"),
+    ("zpl-2.0", "zope", rf"zope public license{_V}2 0"),
+]
+
+# Names too short to count unless a document says that it is licensed under them.
+STATED = [
+    ("apache", "apache", r"apache"), ("apache-2.0", "apache", rf"apache{_V}2(?: 0)?"), ("artistic-2.0", "artistic", r"artistic 2 0"),
+    ("bsd", "bsd", r"bsd"), ("epl", "epl", r"epl"), ("epl-1.0", "epl", rf"epl{_V}1 0"), ("epl-2.0", "epl", rf"epl{_V}2 0"),
+    ("isc", "isc", r"isc"), ("mit", "mit", r"mit"), ("mpl", "mpl", r"mpl"), ("mpl-2.0", "mpl", rf"mpl{_V}2"), ("zlib", "zlib", r"zlib"),
 ]
 
 # (label, keyword, opening words of the license's own text)
@@ -120,7 +216,9 @@ KINDS = [
     (r"(?:{name})", 2, 0.7),
 ]
 # Every rule's text holds one of these, so other documents are not searched.
-SIGNS = r"licen[cs]|spdx|cc[^a-z0-9]+(?:by|0)|cc0|wtfpl|bsd|mulan|public\W+domain|redistribut|hereby\W+granted|any\W+purpose|any\W+express"
+SIGNS = (r"licen[cs]|spdx|gpl|(?<![a-z0-9])(?:[em]plv?\W?v?[12]|eupl|gfdl|gnu\W+fdl|cddl|busl|sspl|ofl|asl|ms\W+pl)(?![a-uw-z])|"
+         r"(?:released|distributed|available|published|provided|shared)\W+under|creative\W+commons|"
+         r"cc[^a-z0-9]+(?:by|0)|cc0|wtfpl|bsd|mulan|public\W+domain|redistribut|hereby\W+granted|any\W+purpose|any\W+express")
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULE = "array<struct<keyword:string,pattern:string,label:string,priority:int,score:double,base:boolean>>"
 
@@ -133,9 +231,10 @@ def signature_rules() -> list[dict]:
 
     rules = []
     for kind, priority, score in KINDS:
-        for label, keyword, name in NAMES:
+        names = {label: (label, "spdx", "") for label, _, _ in NAMES}.values() if "{tag}" in kind else NAMES
+        for label, keyword, name in [*names, *(STATED if "under" in kind else [])]:
             tag = " ".join(label.replace("-", " ").replace(".", " ").split())
-            rules.append(rule("spdx" if "{tag}" in kind else keyword, kind.format(name=name, tag=tag), label,
+            rules.append(rule(keyword, kind.format(name=name, tag=tag), label,
                               priority, score))
     rules += [rule(keyword, text, label, 3, 1.0) for label, keyword, text in TEXTS]
     return rules + [rule(phrase, phrase, label, 1, 0.5, True) for phrase, label in BASE_PHRASES.items()]
