@@ -7,7 +7,7 @@ index under every block value a few bits away, which guarantees that every
 window within the radius is met.
 
 A document shorter than an item is one window of its whole length. Missing words
-move its fingerprint too far for the radius, so it meets items through shingles:
+can move its fingerprint beyond the radius, so it meets items through shingles:
 a few more of them than a similar item can lack.
 
 A window is similar enough only if nearly all its shingles occur in items of
