@@ -14,6 +14,11 @@ _HALF = np.uint64(32)
 _FOLD = np.zeros(256, np.uint8)
 _FOLD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = [*range(48, 58), *range(97, 123), *range(128, 256)]
 _FOLD[65:91] = range(97, 123)
+# Everything but ASCII white space, A-Z lower-cased. A zero byte becomes one that UTF-8 never uses.
+NO_SPACE = np.arange(256, dtype=np.uint8)
+NO_SPACE[0] = 255
+NO_SPACE[[32, *range(9, 14)]] = 0
+NO_SPACE[65:91] = range(97, 123)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -64,12 +69,13 @@ def runs(texts: Iterable[str | bytes | None], most: int = 1 << 18) -> Iterator[l
 
 class Words:
     """The words of a run of texts: letters, digits and all characters beyond
-    ASCII, with A-Z lower-cased. ``bounds[i]:bounds[i + 1]`` are those of text i."""
+    ASCII, with A-Z lower-cased. ``bounds[i]:bounds[i + 1]`` are those of text i.
+    ``fold`` gives the letter that each byte becomes, 0 between words."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], fold: np.ndarray = _FOLD):
         data = [t.encode("utf-8", "surrogatepass") for t in texts]
-        octets = np.frombuffer(b"\0".join([b"", *data, b""]), np.uint8)
-        self.letters = _FOLD[octets]
+        octets = np.frombuffer(b"\n".join([b"", *data, b""]), np.uint8)
+        self.letters = fold[octets]
         inside = self.letters > 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
