@@ -31,7 +31,7 @@ ROUNDS = 4
 # Components are held within this bound, so that no sum of squares leaves 64 bits.
 LIMIT = 1 << 24
 # Terms added at a time before entries are struck out.
-_TERMS = 4
+_TERMS = 8
 _ROWS = 1024
 
 
