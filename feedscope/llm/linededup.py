@@ -85,21 +85,18 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``(doc, kept, n_lines, n_dropped)``: each input row with its remaining text.
 
     ``doc`` holds the row's own columns, so none of them can clash. Documents
-    are counted in ``batches`` consecutive ranges of the numeric ``id_col``;
-    the number of batches does not change the result. Each row counts as a
+    are counted in ``batches`` batches, dealt by a hash of the row; the number
+    of batches does not change the result. Each row counts as a
     document, rows with equal or null ids included. A null or empty text is
     one empty line and stays as it is, except that null becomes empty.
     """
     row = row_key(id_col, text_col).alias("row")
-    first, last = docs.agg(F.min(id_col), F.max(id_col)).first()
-    if first is None:
-        first = last = 0
-    batch = F.coalesce(F.width_bucket(F.col(id_col), F.lit(first), F.lit(last + 1), F.lit(batches)), F.lit(1))
+    batch = F.pmod(row_key(id_col, text_col), F.lit(batches))
     hashes = saved(docs.select(batch.cast("int").alias("batch"), row,
                                line_hashes(F.col(text_col), min_chars).alias("lines")),
                    "line-hashes", partition_by=["batch"])
     runs = LineRuns(min_docs)
-    for b in range(1, batches + 1):
+    for b in range(batches):
         runs.add(hashes.where(F.col("batch") == b))
     frequent = saved(runs.frequent(), "frequent-lines")
     drops = (hashes.select("row", F.posexplode("lines").alias("at", "line"))

@@ -39,6 +39,13 @@ def test_matches_plain_count(spark, min_docs, min_chars, batches):
     assert got == dict(enumerate(plain(TEXTS, min_docs, min_chars)))
 
 
+def test_ids_of_any_size_are_counted(spark):
+    ids = [0, -2**63, 2**63 - 1, *range(2**60, 2**60 + 9)]
+    docs = spark.createDataFrame([(i, f"shared line\nown {i}") for i in ids], "doc_id long, text string")
+    got = linededup.drop_frequent_lines(docs).collect()
+    assert sorted(r.kept for r in got) == sorted(f"own {i}" for i in ids)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linededup.drop_frequent_lines(docs).count() == 0
