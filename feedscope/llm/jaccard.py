@@ -2,16 +2,18 @@
 
 Documents are linked if their shingle sets have a Jaccard similarity of at
 least ``percent``; links join them into groups. Every distinct set keeps a
-bottom-k sketch, the smallest of its shingles' hashes. Similar sets have many
-sketch values in common, so they meet in the inverted list of a value that is
-rare in the corpus. Pairs from the lists are judged by the sketch of their
-union first, and those that may be similar by their whole sets.
+bottom-k sketch, the smallest of its shingles' hashes. Similar sets have most
+sketch values in common, and somewhere three in a row, so they meet in the
+inverted list of such a run. Runs stay rare however common single shingles
+become in a growing corpus. Pairs from the lists are judged by the sketch of
+their union first, and those that may be similar by their whole sets.
 
 A family of thousands of near copies fills its lists with pairs. So each list
 first compares its members with its most typical one only, which links most of
 a family. What can still change the groups are pairs across them. Short lists
-compare these directly. Sets from long lists meet once more in lists of all
-their shingles, where a set that is not similar to the others stands apart.
+compare these directly. Sets from long lists meet once more in lists of their
+rarest shingles, where a set that is not similar to the others stands apart;
+each first tries the partner that it shares most of these with.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ from .words import NO_SPACE, Words, runs, shingles
 SHINGLE_WORDS = 2
 PERCENT = 80
 SKETCH = 64
+# Sketch values in a row that make a key. At 80 percent, similar sets of any size differ in too few shingles to
+# break up all such runs; if only the sketches are known, all are broken up in one of 10 billion cases.
+RUN = 3
+LEAST_PERCENT = 80
 # Similar sets share fewer sketch values than asked for in one of so many cases.
 MISSED = 1e-9
 # Lists of up to so many sets compare them pair by pair.
@@ -107,22 +113,41 @@ def _share(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / F.lit(100))
 
 
-def _rare_lists(values: DataFrame) -> DataFrame:
-    """``(value, set, n, at, typical)``: the inverted lists of each set's rarest values.
+def _runs(values: Column) -> Column:
+    """Hashes of all runs of three sketch values; sets of four or five, which one shingle can split, add runs of two."""
+    def of(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(values) - length),
+                           lambda i: F.xxhash64(*[F.get(values, i + k) for k in range(length)]))
+    none = F.array().cast("array<long>")
+    return F.concat(F.when(F.size(values) >= RUN, of(RUN)).otherwise(none),
+                    F.when(F.size(values).between(4, 5), of(2)).otherwise(none))
 
-    ``values`` has a row ``(set, n, kept, least, value)`` for each of the
-    ``kept`` values of a set. Two sets that share ``least`` of them share one
-    of the first ``kept - least + 1`` in any order common to all sets; here the
-    rarest come first. ``at`` is the place in that order, from 1. Sets are more
-    ``typical`` the more sets share their values.
+
+def _run_lists(sets: DataFrame) -> DataFrame:
+    """``(value, set, n, at, typical)``: the inverted lists of runs that several sets have.
+
+    Sets are more ``typical`` the more sets share their runs. ``at`` is 1.
+    """
+    values = sets.select("set", "n", F.explode(F.array_distinct(_runs(F.col("values")))).alias("value"))
+    counts = saved(values.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "run-counts")
+    typical = F.sum("sets").over(Window.partitionBy("set"))
+    return values.join(counts, "value").select("value", "set", "n", F.lit(1).alias("at"), typical.alias("typical"))
+
+
+def _rare_lists(values: DataFrame, percent: int) -> DataFrame:
+    """``(value, set, n, at)``: the inverted lists of each set's rarest shingles.
+
+    ``values`` has a row ``(set, n, value)`` for each of the ``n`` shingles of a
+    set. Similar sets share so many that they share one of the first few in any
+    order common to all sets; here the rarest come first. ``at`` is the place
+    in that order, from 1.
     """
     counts = saved(values.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "value-counts")
     own = Window.partitionBy("set")
-    alone = F.col("kept") - F.count(F.lit(1)).over(own)
-    lists = (values.join(counts, "value")
-             .withColumn("at", alone + F.row_number().over(own.orderBy("sets", "value")))
-             .withColumn("typical", F.sum("sets").over(own)))
-    return saved(lists.where("at <= kept - least + 1").select("value", "set", "n", "at", "typical"), "lists")
+    alone = F.col("n") - F.count(F.lit(1)).over(own)
+    return (values.join(counts, "value")
+            .withColumn("at", alone + F.row_number().over(own.orderBy("sets", "value")))
+            .where(F.col("at") <= F.col("n") - _share(F.col("n"), percent) + 1).select("value", "set", "n", "at"))
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -138,9 +163,10 @@ def _central_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list's members from different groups that may still be similar.
+    """``(set, other, shared)``: pairs of a list's members from different groups that may still be similar.
 
     Members of the list's largest group are only compared with the others.
+    ``shared`` is the number of lists that bring the pair together.
     """
     sizes = lists.groupBy("value", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("value").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
@@ -151,7 +177,7 @@ def _pairs_across(lists: DataFrame, percent: int) -> DataFrame:
     room = (F.col("n") - F.col("at") + 1 >= least) & (F.col("m") - F.col("place") + 1 >= least)
     close = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     return (lists.join(others, "value").where((F.col("component") != F.col("apart")) & close & room)
-            .select(*_pair("set", "other")).distinct())
+            .groupBy("set", "other").agg(F.count(F.lit(1)).alias("shared")))
 
 
 class _Sets:
@@ -197,35 +223,39 @@ def similar_set_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``component`` tells groups apart, which ``group_id`` cannot where ids repeat
     or are null; it is null for documents without words, null and empty texts
     included, which are linked with nothing and have their own id as
-    ``group_id``. Null ids sort after all others.
+    ``group_id``. Null ids sort after all others. ``percent`` is 80 or more.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"similar sets are only sure to meet at {LEAST_PERCENT} percent or more")
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     found = saved(texts.select("id", "row", _sketched(F.col("text"), shingle_words, sketch).alias("s")).select("id", "row", "s.*"), "sketches")
     sets = saved(found.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.any_value("n").alias("n"),
                                                          F.any_value("values").alias("values")), "sets")
     known = _Sets(texts.select("row", "text"), sets, shingle_words, percent, sketch)
 
-    # A set well below the sketch size meets complete sketches only, so its exact share counts.
-    least = F.when(F.col("n") * 100 <= sketch * percent, _share(F.col("n"), percent)).otherwise(least_shared(percent, sketch))
-    lists = _rare_lists(sets.select("set", "n", F.size("values").alias("kept"), least.alias("least"), F.explode("values").alias("value")))
+    def grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
+        return (lists.drop("component").join(_components(links), "set", "left")
+                .withColumn("component", F.coalesce("component", "set")))
+
+    lists = saved(_run_lists(sets), "lists")
     central = saved(_central_pairs(lists, percent), "central-pairs")
     links = known.links(central)
-
-    def grouped(lists: DataFrame) -> DataFrame:
-        return lists.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-
-    groups = _components(links)
-    lists = saved(grouped(lists), "grouped-lists")
+    lists = saved(grouped(lists, links), "grouped-lists")
     mixed = saved(lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low != high").select("value", "members"), "mixed-lists")
     short = lists.join(mixed.where(F.col("members") <= short_list), "value", "left_semi")
     crowded = lists.join(mixed.where(F.col("members") > short_list), "value", "left_semi").select("set").distinct()
     whole = (known.texts(crowded).join(sets.select("set", "n"), "set")
-             .select("set", "n", F.col("n").alias("kept"), _share(F.col("n"), percent).alias("least"),
-                     F.explode(_all_values(F.col("text"), shingle_words)).alias("value")))
-    # The places in sketches say nothing about whole sets.
-    across = _pairs_across(short.withColumn("at", F.lit(1)), percent).union(_pairs_across(grouped(_rare_lists(whole)), percent))
-    groups = _components(links.union(known.links(across.distinct().subtract(central))))
+             .select("set", "n", F.explode(_all_values(F.col("text"), shingle_words)).alias("value")))
+    rare = saved(grouped(_rare_lists(whole, percent), links), "rare-lists")
+    links = links.union(known.links(_pairs_across(short, percent).select(*_pair("set", "other")).distinct().subtract(central)))
+    across = saved(_pairs_across(rare, percent), "pairs-across")
+    likeliest = across.groupBy("other").agg(F.max_by("set", F.struct("shared", "set")).alias("set"))
+    links = links.union(known.links(likeliest.select(*_pair("set", "other")).distinct()))
+    # Only pairs whose groups are still apart can change anything.
+    rare = saved(grouped(rare, links), "rare-lists")
+    links = links.union(known.links(_pairs_across(rare, percent).select(*_pair("set", "other")).distinct()))
+    groups = _components(links)
 
     of = found.select("id", "row", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(groups, "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
