@@ -13,7 +13,7 @@ executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import ranked
@@ -131,3 +131,42 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     tri = one.join(other, "a").where(F.col("b") < F.col("c")).join(closing, ["b", "c"], "left_semi")
     members = tri.select(F.explode(F.array("a", "b", "c")).alias("id"))
     return members.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def link_influence(shares: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per author, how often followers shared a link after the author had.
+
+    ``shares`` has ``(author_id, url, at)``, one row per author and URL. Sharers
+    of a URL never meet each other: each share goes out along the edges to the
+    accounts that its author follows, and meets their own share of the URL.
+    """
+    sharers = shares.select(F.col("author_id").alias("friend")).distinct()
+    followed = edges.where("id != friend").join(sharers, "friend", "left_semi")
+    later = (shares.select(F.col("author_id").alias("id"), "url", F.col("at").alias("later"))
+             .join(followed, "id").select(F.col("friend").alias("author_id"), "url", "id", "later"))
+    passed = later.join(shares, ["author_id", "url"]).where("at < later")
+    return ranked(passed.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("passed_on"), F.count_distinct("id").alias("followers"), F.count_distinct("url").alias("urls")),
+        "passed_on", "author_id")
+
+
+def shared_friend_pairs(edges: DataFrame, least: int = 10) -> DataFrame:
+    """``(a, b, shared)``: all pairs of users ``a < b`` who follow at least ``least`` of the same accounts.
+
+    Friends are put in order from the least to the most followed. Of the
+    accounts that a pair shares, the first has ``least - 1`` others behind it in
+    both lists, so only users who meet before the last ``least - 1`` friends are
+    compared. Accounts followed from everywhere come last and bring few together.
+    """
+    followers = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("followers"))
+    own = Window.partitionBy("id")
+    behind = F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("followers", "friend"))
+    heads = edges.join(followers, "friend").withColumn("behind", behind).where(F.col("behind") >= least - 1)
+    pairs = (heads.select("friend", F.col("id").alias("a")).join(heads.select("friend", F.col("id").alias("b")), "friend")
+             .where("a < b").select("a", "b").distinct())
+    # A friend list is as long as the profile line it came from.
+    lists = edges.groupBy("id").agg(F.collect_list("friend").alias("friends"))
+    return (pairs.join(lists.select(F.col("id").alias("a"), F.col("friends").alias("one")), "a")
+            .join(lists.select(F.col("id").alias("b"), F.col("friends").alias("other")), "b")
+            .select("a", "b", F.size(F.array_intersect("one", "other")).cast("bigint").alias("shared"))
+            .where(F.col("shared") >= least))

@@ -301,3 +301,10 @@ def author_mentions(posts: DataFrame) -> DataFrame:
     rows = posts.where(F.col("author_id").isNotNull() & F.col("text").contains("@"))
     names = rows.select("author_id", F.explode(F.regexp_extract_all("text", F.lit(MENTION), 1)).alias("name"))
     return count_by(names, ["author_id", "name"])
+
+
+def first_url_shares(posts: DataFrame) -> DataFrame:
+    """``(author_id, url, at)``: when each author first posted each URL token."""
+    return (posts.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
+            .select("author_id", "created_at", F.explode(X.url_tokens("text")).alias("url"))
+            .groupBy("author_id", "url").agg(F.min("created_at").alias("at")))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators.similarity import near_duplicate_groups
 from ..operators import engagement as E
+from ..operators import graph as G
+from ..operators import history as H
 from ..operators import sketches as S
 from ..operators import text as T
 from ..operators.iterative import pagerank
@@ -21,7 +23,7 @@ from ..sources.lexicon import clean_lexicon as clean_lexicon_rows
 from ..sources.lexicon import folded_lexicon_words, lexicon_words
 from ..sources.profiles import declared_followers, latest_profiles
 from ..sources.tables import read_table
-from .graph import EDGES_CTE, PROFILES_CTE, edges
+from .graph import EDGES_CTE, EXPORTED_CTE, PROFILES_CTE, edges
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +241,16 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Views are registered under the table names; ``posts`` and ``tokens`` are
 # spelled out as common table expressions so each statement stands alone.
 
+def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes of each post relative to its author's followers when it was posted."""
+    return H.engagement_rates(posts(spark, data_dir), read_table(spark, data_dir, "profile_lines"))
+
+
+def link_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors by how often followers shared a link after them."""
+    return G.link_influence(T.first_url_shares(posts(spark, data_dir)), edges(spark, data_dir))
+
+
 POSTS_CTE = r"""
 WITH posts AS (
   SELECT data.id AS id, data.text AS text, data.author_id AS author_id,
@@ -475,3 +487,23 @@ def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over who mentions whom: influence in conversation rather than follows."""
     return pagerank(mention_edges(spark, data_dir))
+ENGAGEMENT_RATES_SQL = EXPORTED_CTE + """
+, once AS (
+  SELECT data.id AS id, min(data.author_id) AS author_id, max(data.public_metrics.like_count) AS like_count,
+         CAST(min(data.created_at) AS DATE) AS day
+  FROM post_archive WHERE data.id IS NOT NULL GROUP BY 1),
+known AS (
+  SELECT o.id, max_by({'n': e.followers_count}, e.exported_on).n AS followers_count
+  FROM once o JOIN exported e ON e.id = o.author_id AND e.exported_on <= o.day GROUP BY 1)
+SELECT id, author_id, like_count, followers_count, CASE WHEN followers_count >= 1 THEN like_count / followers_count END
+FROM once LEFT JOIN known USING (id)"""
+LINK_INFLUENCE_SQL = EDGES_CTE + """
+, shares AS (
+  SELECT author_id, url, min(created_at) AS at FROM (
+    SELECT data.author_id AS author_id, data.created_at AS created_at,
+           unnest(regexp_split_to_array(data.text, '[ \\t\\n\\x0B\\f\\r]+')) AS url
+    FROM post_archive WHERE data.author_id IS NOT NULL AND data.created_at IS NOT NULL)
+  WHERE contains(url, 'http') GROUP BY ALL)
+SELECT u.author_id, count(*) AS passed_on, count(DISTINCT v.author_id) AS followers, count(DISTINCT u.url) AS urls
+FROM shares u JOIN shares v ON u.url = v.url AND u.at < v.at JOIN edges e ON e.id = v.author_id AND e.friend = u.author_id
+GROUP BY 1 ORDER BY passed_on DESC, author_id"""

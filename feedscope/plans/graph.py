@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.similarity import als_recommendations, similar_friend_sets
 from ..operators import graph as G
+from ..operators import history as H
 from ..operators import iterative as I
 from ..operators import profiles as PR
 from ..sources import profiles as SP
@@ -140,6 +141,21 @@ def minhash_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ DuckDB reference SQL
 
+def profile_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Versions of every account's screen name and language, kept as a table.
+
+    Exports that the table in ``table_dir`` (or a fresh work folder) does not have yet are added to it.
+    """
+    out = table_dir or work_dir(spark, "profile-history")
+    H.add_exports(_lines(spark, data_dir), out)
+    return H.read_history(spark, out)
+
+
+def shared_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of users who follow at least ten of the same accounts."""
+    return G.shared_friend_pairs(edges(spark, data_dir))
+
+
 EDGES_CTE = r"""
 WITH data_lines AS (
   SELECT file_name, line_no, regexp_replace(value, '\r$', '') AS line FROM profile_lines),
@@ -305,3 +321,19 @@ reach(id, label) AS (
   UNION
   SELECT u.b, r.label FROM reach r JOIN und u ON u.a = r.id)
 SELECT id, min(label) AS component FROM reach GROUP BY id"""
+EXPORTED_CTE = PROFILES_CTE + """
+, exported AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, exported_on ORDER BY file_name DESC, line_no DESC) AS back
+    FROM (SELECT *, TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS exported_on FROM profiles)
+    WHERE id IS NOT NULL) WHERE back = 1)
+"""
+PROFILE_HISTORY_SQL = EXPORTED_CTE + """
+, before AS (
+  SELECT *, lag(screen_name) OVER w AS old_name, lag(lang) OVER w AS old_lang, row_number() OVER w AS place
+  FROM exported WINDOW w AS (PARTITION BY id ORDER BY exported_on))
+SELECT id, screen_name, lang, exported_on AS valid_from, lead(exported_on) OVER (PARTITION BY id ORDER BY exported_on) AS valid_to
+FROM before WHERE place = 1 OR screen_name IS DISTINCT FROM old_name OR lang IS DISTINCT FROM old_lang"""
+SHARED_FRIEND_PAIRS_SQL = EDGES_CTE + """
+SELECT a.id AS a, b.id AS b, count(*) AS shared FROM edges a JOIN edges b ON a.friend = b.friend AND a.id < b.id
+GROUP BY ALL HAVING count(*) >= 10"""

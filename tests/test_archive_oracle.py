@@ -29,6 +29,7 @@ CHECKED = [
     ("author_hashtag_affinity", A.AUTHOR_HASHTAG_AFFINITY_SQL),
     ("distinct_url_count", A.DISTINCT_URL_COUNT_SQL), ("top_liked_per_hashtag", A.TOP_LIKED_PER_HASHTAG_SQL),
     ("rising_hashtags", A.RISING_HASHTAGS_SQL), ("negative_exposure", A.NEGATIVE_EXPOSURE_SQL), ("author_mentions", A.AUTHOR_MENTIONS_SQL),
+    ("engagement_rates", A.ENGAGEMENT_RATES_SQL), ("link_influence", A.LINK_INFLUENCE_SQL),
 ]
 
 
