@@ -23,7 +23,7 @@ from ..operators.ranking import ranked
 from ..operators.text import lexicon_hits
 from ..sources.feed import classify_feed_lines, feed_posts
 from . import runner
-from .sinks import batch_writer, latest_per_key, latest_snapshot, previous_batch
+from .sinks import KeyedTable, batch_writer, latest_snapshot, previous_batch
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -116,14 +116,9 @@ def top_liked_posts(lines: DataFrame, work: str, k: int = 20, timeout: float | N
 # ------------------------------------------------------------- upsert tables
 
 def _upserted_counts(counts: DataFrame, key: str, work: str, timeout: float | None) -> DataFrame:
-    spark = _spark(counts)
-    out = f"{work}/table"
-    runner.run(counts, f"{work}/checkpoint", timeout, output_mode="update",
-               foreach_batch=batch_writer(out))
-    schema = f"{key} string, n bigint"
-    if not _exists(spark, out):
-        return _empty(spark, schema)
-    return latest_per_key(spark, out, [key], schema)
+    table = KeyedTable(_spark(counts), f"{work}/table", key, f"{key} string, n bigint")
+    runner.run(counts, f"{work}/checkpoint", timeout, output_mode="update", foreach_batch=table.write)
+    return table.read()
 
 
 def url_counts(lines: DataFrame, work: str, timeout: float | None = None) -> DataFrame:
@@ -171,6 +166,36 @@ def flagged_posts(lines: DataFrame, lexicon: DataFrame, work: str, timeout: floa
                              batch_writer(f"{work}/table", alerts))
 
 
+ENRICHED_SCHEMA = ("file_name string, line_no int, id string, author_id string, created_at timestamp, like_count bigint, "
+                   "screen_name string, followers_count int, hashtags array<string>, urls array<string>, "
+                   "negative_words array<string>")
+
+
+def enriched_posts(lines: DataFrame, profiles: DataFrame, lexicon: DataFrame, work: str,
+                   timeout: float | None = None) -> DataFrame:
+    """Every arriving post line with its author's profile and the hashtags, links and negative words of its text.
+
+    ``profiles`` has one row per user id. The lists keep the order and the
+    repeats of the text and are empty, not null, without a match. Only tokens
+    that are in the lexicon are shuffled, with their places.
+    """
+    columns = [c.split()[0] for c in ENRICHED_SCHEMA.split(", ")]
+    known = profiles.select(F.col("id").alias("author_id"), "screen_name", "followers_count")
+    line = ["file_name", "line_no"]
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        tokens = batch.select(*line, F.posexplode(X.split_tokens("text")).alias("at", "word"))
+        hits = (tokens.join(lexicon, "word").groupBy(*line)
+                .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).getField("word").alias("negative_words")))
+        none = F.array().cast("array<string>")
+        return (batch.withColumns({"hashtags": F.coalesce(X.hashtag_tokens("text"), none), "urls": F.coalesce(X.url_tokens("text"), none)})
+                .join(known, "author_id", "left").join(hits, line, "left")
+                .withColumn("negative_words", F.coalesce("negative_words", none)).select(*columns))
+
+    posts = feed_posts(lines).drop("lang")
+    return _table_of_batches(posts, work, ENRICHED_SCHEMA, timeout, batch_writer(f"{work}/table", enrich))
+
+
 def late_posts(lines: DataFrame, work: str, max_delay_seconds: int = 3600,
                timeout: float | None = None) -> DataFrame:
     """Posts landing more than ``max_delay_seconds`` after their creation time."""

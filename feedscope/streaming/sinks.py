@@ -6,9 +6,9 @@ adding to it; together with the query checkpoint this gives exactly-once
 results. Readers then interpret the batch folders:
 
 * ``latest_snapshot``: the rows of the last batch (a leaderboard republished
-  whole after each batch);
-* ``latest_per_key``: for each key the row of its last batch (an upsert
-  table fed with changed rows).
+  whole after each batch).
+
+:class:`KeyedTable` keeps one row per key instead, for tables fed with changed rows.
 """
 
 from __future__ import annotations
@@ -28,27 +28,12 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def _batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id bigint")
-    return reader.parquet(path)
-
-
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows written by the last committed micro-batch, none if it wrote none."""
     last = previous_batch(spark, path, 1 << 62, schema)
     return spark.createDataFrame([], schema) if last is None else last
 
 
-def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str | None = None) -> DataFrame:
-    """For each key, its row from the last micro-batch that wrote it."""
-    df = _batches(spark, path, schema)
-    payload = [c for c in df.columns if c not in key and c != "batch_id"]
-    best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in payload])).alias("_m")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col("_m").getField(c).alias(c) for c in payload])
-
-
 def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
     """Rows written by the latest committed micro-batch before ``batch_id``.
 
@@ -77,3 +62,57 @@ def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -
     if best is None:
         return None
     return spark.read.schema(schema).parquet(f"{path}/batch_id={best}")
+
+
+class KeyedTable:
+    """A table of one row per key, upserted by micro-batches.
+
+    A batch writes its changed rows to one of ``every`` slots. When these are
+    full, all rows are merged into a base with one row per key, and the slots
+    behind it are emptied. So the table takes no more space than its keys and
+    the last few batches. Each row carries the batch that wrote it and the
+    latest row of a key counts, so a batch replayed after a failure at any
+    point gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, every: int = 10):
+        self.spark, self.path, self.key, self.every = spark, path, key, every
+        self.columns = [c.split()[0] for c in schema.split(", ")]
+        self.schema = f"{schema}, batch_id bigint"
+
+    def _slot(self, i: int) -> str:
+        return f"{self.path}/slot={i}"
+
+    def _complete(self) -> list[int]:
+        """The slots written to their end; the last two of all hold the base in turn."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        marks = [jvm.org.apache.hadoop.fs.Path(f"{self._slot(i)}/_SUCCESS") for i in range(self.every + 2)]
+        return [i for i, mark in enumerate(marks) if mark.getFileSystem(conf).exists(mark)]
+
+    def _rows(self, slots: list[int]) -> DataFrame:
+        if not slots:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*[self._slot(i) for i in slots])
+        latest = F.max_by(F.struct(*rows.columns), "batch_id").alias("latest")
+        return rows.groupBy(self.key).agg(latest).select("latest.*")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the changed rows of a batch; a ``foreachBatch`` function."""
+        (batch.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(self._slot(batch_id % self.every)))
+        if batch_id % self.every == self.every - 1:
+            self._compact()
+
+    def _compact(self) -> None:
+        complete = self._complete()
+        bases = [self.every, self.every + 1]
+        last = {i: self._rows([i]).agg(F.max("batch_id")).first()[0] for i in bases if i in complete}
+        # The base to replace is missing, unfinished, empty or older than the other.
+        target = min(bases, key=lambda i: -1 if last.get(i) is None else last[i])
+        behind = [i for i in complete if i != target]
+        self._rows(behind).write.mode("overwrite").parquet(self._slot(target))
+        for i in behind:
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self._slot(i))
+
+    def read(self) -> DataFrame:
+        return self._rows(self._complete()).select(*self.columns)

@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-
 from feedscope.streaming import jobs as J
+from feedscope.streaming.sinks import KeyedTable
 from feedscope.streaming.sources import land_line_records, line_record_stream
 
 
@@ -132,3 +132,43 @@ def test_any_number_of_files_per_batch_gives_the_same_rows(spark, work):
                    for n in (1, 2, None)]
         assert results[0] == results[1] == results[2] and results[0], job.__name__
         assert len(set(results[0])) == len(results[0])
+
+
+def test_keyed_table_keeps_one_row_per_key(spark, work):
+    import os
+    schema = "word string, n bigint"
+    table = KeyedTable(spark, f"{work}/table", "word", schema, every=4)
+    want = {}
+
+    def write(b):
+        changed = {w: b * 10 for w in ("always", f"new{b}", f"third{b % 3}")}
+        want.update(changed)
+        table.write(spark.createDataFrame(list(changed.items()), schema), b)
+
+    for b in range(11):
+        write(b)
+        if b in (3, 7):  # just compacted
+            on_disk = spark.read.parquet(*[f"{work}/table/{d}" for d in os.listdir(f"{work}/table")])
+            assert on_disk.count() == len(want)
+            write(b)  # a batch replayed after its compaction
+        assert {r.word: r.n for r in table.read().collect()} == want
+
+
+def test_enriched_posts_keep_order_and_survive_a_restart(spark, work):
+    # Made-up posts; "bad" stands twice in one of them and the lexicon was read with a repeated row.
+    text = "bad #a http://x.example/1 awful bad #b #a"
+    files = [("f1", h(10), [("2026-03-06T09:10:00.000Z", text)]), ("f2", h(11), [("2026-03-06T10:10:00.000Z", "fine")])]
+    profiles = spark.createDataFrame([("nobody", "x", 1)], "id string, screen_name string, followers_count int")
+    lexicon = spark.createDataFrame([("bad",), ("awful",)], "word string")
+    landed = f"{work}/landed"
+    land_line_records(spark, make_lines(spark, files[:1]), landed)
+
+    def run():
+        return {r.file_name: r for r in J.enriched_posts(line_record_stream(spark, landed), profiles, lexicon, f"{work}/e").collect()}
+
+    first = run()["f1"]
+    assert (first.hashtags, first.urls, first.negative_words) == (["#a", "#b", "#a"], ["http://x.example/1"], ["bad", "awful", "bad"])
+    assert first.screen_name is None
+    _land_more(spark, files[1:], landed, "more")
+    both = run()
+    assert both["f1"] == first and len(both) == 2 and both["f2"].hashtags == both["f2"].negative_words == []
