@@ -190,7 +190,8 @@ class _Sets:
     def texts(self, sets: DataFrame) -> DataFrame:
         """``(set, text)`` of the given sets."""
         rows = saved(self.sets.select("set", "row").join(sets, "set", "left_semi"), "set-rows")
-        return saved(self.docs.join(rows, "row").select("set", "text"), "set-texts")
+        # The sets asked for grow with the documents, so they are merged in, never broadcast.
+        return saved(self.docs.join(rows.hint("merge"), "row").select("set", "text"), "set-texts")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The ``(a, b)`` pairs of similar sets."""
