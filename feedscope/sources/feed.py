@@ -50,11 +50,14 @@ LINE_SCHEMA = "file_name string, line_no int, landed_at timestamp, value string"
 def _envelope(value: F.Column) -> F.Column:
     """The single JSON object of a line as a variant; null for anything else.
 
-    The parser stops after the first value, so the line is read as the only
-    item of an array: text after the object then makes it invalid or a second item.
+    The parser stops after the first value, so the line is read as the first of
+    two items of an array. The second is a hash of the line, which no text after
+    the object can put in its place.
     """
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", "array<variant>")
-    only = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    mark = F.xxhash64(value).cast("string")
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    whole = (F.size(items) == 2) & F.try_variant_get(F.get(items, F.lit(1)), "$", "string").eqNullSafe(mark)
+    only = F.when(whole, F.get(items, F.lit(0)))
     return F.when(_is_object(only), only)
 
 

@@ -4,6 +4,8 @@
 import json
 import random
 
+import pytest
+
 from feedscope.sources.feed import classify_feed_lines
 
 
@@ -65,3 +67,11 @@ def test_strict_json_and_mistyped_fields(spark):
     assert [rows[i].kind for i in range(len(values))] == [py_kind(v) for v in values]
     assert (rows[5].like_count, rows[6].like_count, rows[7].like_count, rows[9].like_count) == (3, 7, None, None)
     assert rows[0].rejected == values[0] and rows[5].rejected is None
+
+
+@pytest.mark.parametrize("tail", ["]", "] junk", ",", ',"x"]', " {}", "\r"])
+def test_text_after_the_object(spark, tail):
+    line = '{"data":{"id":"1"}}' + tail
+    lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no int, value string")
+    # Only white space may follow.
+    assert classify_feed_lines(lines).first().kind == ("post" if tail == "\r" else "unreadable")
