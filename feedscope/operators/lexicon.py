@@ -11,13 +11,14 @@ from ..functions import text as X
 def with_hit_counts(rows: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:
     """``rows`` plus ``hits``: the number of tokens of ``text`` equal to a lexicon word.
 
-    Equal texts have equal hits, so each distinct text is matched once and the
-    counts are joined back by a hash of the text.
+    Rows meet their hits by a hash of the text, so no text is shuffled. Tokens
+    meet the lexicon first; the hits of all rows with one text are then divided
+    by the number of those rows.
     """
     key = F.xxhash64(text).alias("_text")
-    texts = rows.select(key, F.col(text).alias("_words")).dropDuplicates(["_text"])
-    tokens = texts.select("_text", F.explode(X.split_tokens("_words")).alias("token"))
-    hits = (tokens.join(words.select(F.col("word").alias("token")), "token")
-            .groupBy("_text").agg(F.count(F.lit(1)).alias("hits")))
+    tokens = rows.select(key, F.explode(X.split_tokens(text)).alias("token"))
+    found = tokens.join(words.select(F.col("word").alias("token")), "token").select("_text", F.lit(0).alias("row"), F.lit(1).alias("hit"))
+    hits = (rows.select(key, F.lit(1).alias("row"), F.lit(0).alias("hit")).unionAll(found)
+            .groupBy("_text").agg((F.sum("hit") / F.sum("row")).cast("bigint").alias("hits")).where("hits > 0"))
     return (rows.withColumn("_text", key).join(hits, "_text", "left").drop("_text")
             .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("bigint")))

@@ -241,9 +241,8 @@ def negative_share_by_hour(posts: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def hashtag_negativity(posts: DataFrame, words: DataFrame) -> DataFrame:
-    rows = with_hit_counts(posts.where(F.col("text").contains("#")), words)
-    occ = rows.select((F.col("hits") > 0).alias("flag"),
-                      F.explode(F.array_distinct(X.hashtag_tokens("text"))).alias("hashtag"))
+    tagged = posts.where(F.col("text").contains("#")).select("text", F.array_distinct(X.hashtag_tokens("text")).alias("tags"))
+    occ = with_hit_counts(tagged, words).select((F.col("hits") > 0).alias("flag"), F.explode("tags").alias("hashtag"))
     return (occ.groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("flag"), 1)).alias("flagged"))

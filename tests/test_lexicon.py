@@ -59,3 +59,12 @@ def test_lexicon_csv_header_option(spark, tmp_path):
     assert as_rows == {(None, "word"), (1, "bad"), (2, "awful")}
     skipped = {(r.id, r.word) for r in read_lexicon_csv(spark, str(path), header=True).collect()}
     assert skipped == {(1, "bad"), (2, "awful")}
+
+
+def test_hits_of_repeated_texts(spark):
+    # Made-up posts that repeat texts, also by several authors.
+    rows = [(f"a{i % 3}", t) for i, t in enumerate(["bad bad awful", "bad bad awful", "fine", "bad", None, "", "bad bad awful", "bad"])]
+    df = spark.createDataFrame(rows, "author_id string, text string")
+    counted = with_hit_counts(df, lexicon_words(lexicon(spark)))
+    assert sorted((r.text or "", r.hits) for r in counted.collect()) == sorted(
+        (t or "", (t or "").split().count("bad") + (t or "").split().count("awful")) for _, t in rows)
