@@ -1,10 +1,9 @@
-"""Near-duplicate texts and learned follow recommendations.
+"""Near-duplicate texts, similar friend sets and learned follow recommendations.
 
-Near duplicates: each post's MinHash signature over word shingles is
-computed by one aggregation keyed by (post, band), and every band becomes
-a bucket node. Posts and buckets form a bipartite graph whose
-connected components are the groups. A template bucket holding a third of
-all posts is just a node with many edges: no pair of posts is ever emitted.
+Sets (the word shingles of a text, the friends of a user) are hashed into
+MinHash buckets inside the row, and sets that share a bucket are compared in
+full. Near copies only meet a few texts of each bucket at a time, so a template
+that a third of all posts follow never produces all its pairs.
 
 Recommendations: implicit-feedback ALS from Spark ML on the follow edges,
 with ids mapped to dense integers by a distributed, partition-offset numbering.
@@ -16,11 +15,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import reliable_checkpoint, saved
 from .iterative import connected_components
 
-# Bucket nodes sort after every post id, so a component's smallest member is a post.
-BUCKET_PREFIX = "~"
+SHINGLE_WORDS = 5
 
 
 def normalized_text(text: F.Column) -> F.Column:
@@ -33,47 +31,73 @@ def normalized_text(text: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(t, r"[\s\p{Z}]+", " "))
 
 
-# Every run of three words, found with a zero-width lookahead at each word start.
-THREE_WORDS = r"(?<! )(?=([^ ]+ [^ ]+ [^ ]+))"
+def word_shingles(text: F.Column) -> F.Column:
+    """Distinct hashes of all runs of five words; a shorter text is one shingle."""
+    words = F.split(text, " ")
+    runs = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
+    return F.array_distinct(F.transform(runs, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
 
 
-def minhash_bands(posts: DataFrame, bands: int = 8, rows: int = 4) -> DataFrame:
-    """``(id, bucket)``: one bucket key per band of the MinHash signature of each text of a post.
+def minhash_buckets(items: F.Column, bands: int, rows: int) -> F.Column:
+    """One bucket per band of ``rows`` MinHash values of an array.
 
-    Shingles are word 3-grams (the whole text when shorter). Each shingle is
-    hashed with ``bands * rows`` salts; the per-band minima come from one
-    aggregation keyed by (post, band), partial before its shuffle.
+    Two sets with Jaccard similarity J share a bucket with probability
+    1 - (1 - J^rows)^bands.
     """
-    norm = (posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
-            .select("id", normalized_text(F.col("text")).alias("t"))
-            .where(F.col("t") != "").distinct().select("id", "t", F.xxhash64("t").alias("v")))
-    grams = norm.select("id", "v", "t", F.regexp_extract_all("t", F.lit(THREE_WORDS), 1).alias("g"))
-    sh = grams.select("id", "v", F.explode(F.when(F.size("g") > 0, F.col("g")).otherwise(F.array("t"))).alias("s"))
-    salted = sh.select("id", "v", "s", F.explode(F.sequence(F.lit(0), F.lit(bands * rows - 1))).alias("i"))
-    hashed = salted.select("id", "v", (F.col("i") / rows).cast("int").alias("band"), (F.col("i") % rows).alias("j"),
-                           F.xxhash64("i", "s").alias("h"))
-    minima = hashed.groupBy("id", "v", "band").agg(
-        *[F.min(F.when(F.col("j") == k, F.col("h"))).alias(f"m{k}") for k in range(rows)])
-    key = F.xxhash64("band", *[F.col(f"m{k}") for k in range(rows)])
-    return minima.select("id", F.concat(F.lit(BUCKET_PREFIX), F.col("band").cast("string"), F.lit(":"),
-                                        key.cast("string")).alias("bucket"))
-
-
-def near_duplicate_groups(posts: DataFrame, bands: int = 8, rows: int = 4, min_size: int = 2) -> DataFrame:
+    def least(salt: int) -> F.Column:
+        return F.array_min(F.transform(items, lambda x: F.xxhash64(x, F.lit(salt))))
+    return F.array(*[F.xxhash64(F.lit(band), *[least(band * rows + row) for row in range(rows)]) for band in range(bands)])
+
+
+def similar_text_links(texts: DataFrame, similarity: float = 0.8, bands: int = 16, rows: int = 4, leaders: int = 4) -> DataFrame:
+    """``(id, friend)``: links that join all similar texts of ``(v, shingles)`` into connected groups.
+
+    In each round the first few texts of a bucket, its leaders, are compared
+    with the others in it and leave. Texts that already belong to one group need
+    no comparison, and a bucket with one group left is done. Leaders grow
+    fourfold, so rounds are few however large a bucket is, and no pair of texts
+    that share a bucket and are in different groups stays uncompared.
+    """
+    members = texts.select(F.explode(minhash_buckets(F.col("shingles"), bands, rows)).alias("bucket"), "v", F.col("v").alias("group"))
+    links = None
+    while True:
+        unsettled = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
+        members = saved(members.join(unsettled, "bucket", "left_semi"), "near-copies")
+        if links is not None and members.isEmpty():
+            return links
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("v"))
+        first = members.withColumn("place", place).where(F.col("place") <= leaders).drop("place")
+        pairs = (members.join(first.select("bucket", F.col("v").alias("leader"), F.col("group").alias("other")), "bucket")
+                 .where(F.col("group") != F.col("other"))
+                 .select(F.least("v", "leader").alias("id"), F.greatest("v", "leader").alias("friend")).distinct())
+        shared = F.size(F.array_intersect("one", "two"))
+        found = (pairs.join(texts.select(F.col("v").alias("id"), F.col("shingles").alias("one")), "id")
+                 .join(texts.select(F.col("v").alias("friend"), F.col("shingles").alias("two")), "friend")
+                 .where(shared >= similarity * (F.size("one") + F.size("two") - shared)).select("id", "friend"))
+        links = saved(found if links is None else links.union(found), "near-copies")
+        groups = connected_components(links).select(F.col("id").alias("v"), "component")
+        members = (members.join(first, ["bucket", "v"], "left_anti").join(groups, "v", "left")
+                   .select("bucket", "v", F.coalesce("component", "group").alias("group")))
+        leaders *= 4
+
+
+def near_duplicate_groups(posts: DataFrame, similarity: float = 0.8, min_size: int = 2) -> DataFrame:
     """``(id, group_id, group_size)`` for posts whose texts are near copies.
 
-    Two texts share a bucket when one of ``bands`` bands of ``rows`` MinHash
-    values agrees, which happens with probability 1 - (1 - J^rows)^bands for
-    shingle Jaccard similarity J (about one half at J = 0.6 for 8 x 4).
-    Groups are the connected components of posts through shared buckets,
-    labelled by their smallest post id.
+    Texts that are equal once links, mentions and numbers are set aside are
+    copies. Others are linked if they share at least ``similarity`` of their
+    five-word shingles; such a pair goes unseen with a probability of 0.0002 at
+    most. Groups are connected through links and carry their smallest post id.
+    A post stored with several texts counts with one of them.
     """
-    links = minhash_bands(posts, bands, rows).select("id", F.col("bucket").alias("friend"))
-    components = connected_components(links)
-    members = components.where(~F.col("id").startswith(BUCKET_PREFIX))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (members.join(sizes, "component").where(F.col("group_size") >= min_size)
-            .select("id", F.col("component").alias("group_id"), "group_size"))
+    norm = (posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+            .select("id", normalized_text(F.col("text")).alias("t")).where(F.col("t") != "").withColumn("v", F.xxhash64("t")))
+    texts = saved(norm.select("v", "t").dropDuplicates(["v"]).select("v", word_shingles(F.col("t")).alias("shingles")), "near-copies")
+    groups = connected_components(similar_text_links(texts.where(F.size("shingles") > 1), similarity))
+    members = (norm.groupBy("id").agg(F.min("v").alias("v")).join(groups.withColumnRenamed("id", "v"), "v", "left")
+               .select("id", F.coalesce("component", "v").alias("component")))
+    sizes = members.groupBy("component").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return (members.join(sizes.where(F.col("group_size") >= min_size), "component").select("id", "group_id", "group_size"))
 
 
 def dense_index(ids: DataFrame, column: str = "id") -> DataFrame:
@@ -122,21 +146,6 @@ def als_recommendations(edges: DataFrame, targets: DataFrame, k: int = 10, rank:
             .select("id", "candidate", "score", F.col("rank").cast("int")))
 
 
-def friend_set_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``(rep, band, key)``: MinHash band keys of each distinct friend set.
-
-    Every friend is hashed with ``bands * rows`` salts; per-band minima come
-    from one aggregation keyed by (set, band), partial before its shuffle.
-    """
-    salted = (sets.select("rep", F.explode("friends").alias("f"))
-              .select("rep", "f", F.explode(F.sequence(F.lit(0), F.lit(bands * rows - 1))).alias("i")))
-    hashed = salted.select("rep", (F.col("i") / rows).cast("int").alias("band"), (F.col("i") % rows).alias("j"),
-                           F.xxhash64("i", "f").alias("h"))
-    minima = hashed.groupBy("rep", "band").agg(
-        *[F.min(F.when(F.col("j") == k, F.col("h"))).alias(f"m{k}") for k in range(rows)])
-    return minima.select("rep", "band", F.xxhash64("band", *[F.col(f"m{k}") for k in range(rows)]).alias("key"))
-
-
 def similar_friend_sets(edges: DataFrame, min_friends: int = 5, threshold: float = 0.5,
                         bands: int = 20, rows: int = 4) -> DataFrame:
     """Pairs ``a < b`` of users whose friend sets have Jaccard similarity of at
@@ -159,10 +168,10 @@ def similar_friend_sets(edges: DataFrame, min_friends: int = 5, threshold: float
     same = (members.withColumnRenamed("id", "a").join(members.withColumnRenamed("id", "b"), "rep")
             .where(F.col("a") < F.col("b"))
             .select("a", "b", F.lit(1.0).alias("estimate")))
-    band_keys = friend_set_bands(sets.select("rep", "friends"), bands, rows)
-    left = band_keys.select(F.col("rep").alias("x"), "band", "key")
-    right = band_keys.select(F.col("rep").alias("y"), "band", "key")
-    candidates = (left.join(right, ["band", "key"]).where(F.col("x") < F.col("y"))
+    buckets = sets.select("rep", F.explode(minhash_buckets(F.col("friends"), bands, rows)).alias("bucket"))
+    left = buckets.select(F.col("rep").alias("x"), "bucket")
+    right = buckets.select(F.col("rep").alias("y"), "bucket")
+    candidates = (left.join(right, "bucket").where(F.col("x") < F.col("y"))
                   .select("x", "y").distinct())
     fx = sets.select(F.col("rep").alias("x"), F.col("friends").alias("fx"))
     fy = sets.select(F.col("rep").alias("y"), F.col("friends").alias("fy"))

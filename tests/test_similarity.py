@@ -93,3 +93,26 @@ def test_similar_friend_sets_against_brute_force(spark):
         assert abs(est - truth[p]) <= 0.1
     assert got[("dup1", "dup2")] == 1.0
     assert not any("tiny" in p for p in got)
+
+
+def test_only_similar_texts_group(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    # Made-up posts: windows that move on by five words, and a family in which each text adds words to the one before.
+    rows = [(f"w{i}", " ".join(words[5 * i:5 * i + 20])) for i in range(12)]
+    rows += [(f"x{i:02}", " ".join(words[1000:1030 + 3 * i])) for i in range(30)]
+    for f in range(20):
+        base = words[1500 + 60 * f:1560 + 60 * f]
+        rows += [(f"y{f:02}{m}", " ".join(base[:-1] + [rng.choice(words)])) for m in range(8)]
+    got = {r.id: (r.group_id, r.group_size) for r in near_duplicate_groups(spark.createDataFrame(rows, "id string, text string")).collect()}
+
+    shingles = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    group = {i: i for i, _ in rows}
+    for a in shingles:
+        for b in shingles:
+            if a < b and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    sizes = [*group.values()]
+    assert got == {i: (g, sizes.count(g)) for i, g in group.items() if sizes.count(g) > 1}
+    assert got["x29"] == ("x00", 30) and "w0" not in got
