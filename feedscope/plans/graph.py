@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.similarity import als_recommendations, similar_friend_sets
+from ..operators import communities as C
 from ..operators import graph as G
 from ..operators import history as H
 from ..operators import iterative as I
@@ -129,6 +130,11 @@ def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.connected_components(edges(spark, data_dir))
 
 
+def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that follow each other more than the rest, with their share of modularity."""
+    return C.follow_communities(edges(spark, data_dir))
+
+
 def follow_distance(spark: SparkSession, data_dir: str, screen_name: str = DEFAULT_TARGET) -> DataFrame:
     """Follow-hop distance from the target to every account it reaches."""
     return I.follow_distance(edges(spark, data_dir), _targets(spark, data_dir, screen_name))
