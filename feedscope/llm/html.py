@@ -27,7 +27,8 @@ from pyspark.sql.types import StringType
 from ..sources.tables import read_table
 from .trees import BoostedTrees, fit
 
-_ATTRIBUTES = r"""(?>"[^"]*"|'[^']*'|[^>])*+"""
+# A quote opens a value only after an equals sign; any other is a stray character.
+_ATTRIBUTES = r"""(?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 _IN_HEAD = "|".join(rf"<{tag}\b{_ATTRIBUTES}>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style", "template", "noscript", "noframes", "title"))
 # A head ends before the first thing that cannot stand in one, also without an end tag.
 _HEAD = (rf"<head\b(?!-){_ATTRIBUTES}>(?>\s+|<!--.*?(?:-->|\Z)|{_IN_HEAD}"
@@ -61,6 +62,7 @@ PARTS = {
 }
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption dl dd dt table td th tr tbody".split())
 LISTS = {"ul", "ol", "li"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass
@@ -156,7 +158,9 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         for k, v in enumerate(below[i]):
             up[k] += v
     whole = below[0][0] + 1
-    rows, heritage = [], []
+    rows, heritage, after = [], [], {}
+    for n in nodes:
+        after.update(zip(n.children, n.children[1:]))
     for i, n in enumerate(nodes):
         own = [0] * len(PARTS)
         for w in (n.tag, *n.marks):
@@ -166,10 +170,12 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         heritage.append([max(a, b) for a, b in zip(own, above, strict=True)])
         chars, linked, stops, elements = below[i]
         siblings = nodes[n.parent].children if i else [0]
-        beside = below[n.parent][0] if i else whole
+        beside, beside_linked, beside_stops = below[n.parent][:3] if i else (whole, 0, 0)
+        next_chars, next_linked = below[after[i]][:2] if i in after else (0, 0)
         rows.append([n.depth, len(n.children), len(siblings), math.log1p(chars), math.log1p(n.chars), linked / (chars + 1),
                      chars / elements, stops / (chars + 1), chars / whole, chars / (beside + 1), elements,
-                     n.tag in PROSE, n.tag in LISTS, *own, *above])
+                     n.tag in PROSE, n.tag in LISTS, n.tag in HEADINGS, n.tag == "h1", beside_linked / (beside + 1), beside_stops / (beside + 1), math.log1p(beside),
+                     math.log1p(next_chars), next_linked / (next_chars + 1), *own, *above])
     return np.array(rows, float)
 
 
@@ -196,59 +202,120 @@ def choose(nodes: list[Node], odds: np.ndarray, change: float = 3.0) -> list[boo
     return [x == article for x in labels]
 
 
-def training_pages(n: int = 1200, seed: int = 11) -> list[tuple[str, list[str]]]:
+def training_pages(n: int = 1500, seed: int = 11) -> list[tuple[str, list[str]]]:
     """Invented pages and the text blocks of their articles.
 
+    Headings, lists, tables and links stand in articles as well as around them.
     Layouts vary in tags, attribute words and order; some parts carry no telling
     name, so that text and link density have to decide.
     """
     rng = random.Random(seed)
-    tags = {"menu": ["nav", "ul", "div"], "header": ["header", "div"], "footer": ["footer", "div"], "sidebar": ["aside", "div"],
+    tags = {"menu": ["nav", "ul", "div", "table"], "header": ["header", "div"], "footer": ["footer", "div"], "sidebar": ["aside", "div"],
             "notice": ["div", "section"], "advert": ["div", "aside"], "form": ["form", "div"], "comments": ["section", "div"]}
 
     def sentence(low: int, high: int) -> str:
         words = ["".join(rng.choices("abcdefghijklmnoprstuvwé", k=rng.randrange(1, 11))) for _ in range(rng.randrange(low, high))]
         return " ".join(w + rng.choice(["", "", "", "", "", ",", "."]) for w in words).capitalize() + "."
 
-    def mark(part: str) -> str:
-        if rng.random() < 0.15:
+    def label() -> str:
+        return sentence(1, 4)[:-1]
+
+    def link(text: str) -> str:
+        return f'<a href="/{rng.randrange(999)}">{text}</a>'
+
+    def heading(levels: str = "2234") -> str:
+        level = rng.choice(levels)
+        return f"<h{level}>{label()}</h{level}>"
+
+    def mark(part: str, named: float = 0.85) -> str:
+        if rng.random() > named:
             return ""
-        return f' {rng.choice(["class", "id"])}="{rng.choice(PARTS[part].split())}{rng.choice(["", "-box", " wide", "_1"])}"'
+        return f' {rng.choice(["class", "id"])}="{rng.choice(PARTS[part].split())}{rng.choice(["", "-box", " wide", "_1", "-area"])}"'
+
+    def links(tag: str = "ul") -> str:
+        items = [link(label()) for _ in range(rng.randrange(2, 9))]
+        if tag == "table":
+            return "".join(f"<tr><td>{x}</td></tr>" for x in items)
+        return rng.choice([" | ", " ", "<br>"]).join(items) if rng.random() < 0.25 else "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
 
     def extra(part: str) -> str:
         tag = rng.choice(tags[part])
-        if part in ("menu", "sidebar", "footer") and rng.random() < 0.6:
-            items = [f'<a href="/{i}">{sentence(1, 4)[:-1]}</a>' for i in range(rng.randrange(2, 9))]
-            inner = "".join(f"<li>{x}</li>" for x in items)
-            inner = inner if tag == "ul" else f"<ul>{inner}</ul>"
+        if part == "menu" or part in ("sidebar", "footer") and rng.random() < 0.7:
+            inner = links(tag)
+            if tag == "ul":
+                inner = "".join(f"<li>{link(label())}</li>" for _ in range(rng.randrange(2, 9)))
+            elif part != "menu":
+                inner = "".join(f"<div{mark(part, 0.5)}>{heading() if rng.random() < 0.7 else ''}{links()}</div>" for _ in range(rng.randrange(1, 4)))
+        elif part == "header":
+            title = rng.choice([link(label()), label()])
+            inner = rng.choice(["<h1>{}</h1>", "<h2>{}</h2>", "<p>{}</p>", "<div>{}</div>", "{}"]).format(title) + rng.choice(["", f"<p>{sentence(2, 8)}</p>"])
         elif part == "comments":
-            inner = "".join(f"<div{mark(part)}><p>{sentence(3, 40)}</p></div>" for _ in range(rng.randrange(1, 6)))
+            item = rng.choice(["div", "li"])
+            posts = "".join(f"<{item}{mark(part, 0.6)}>{rng.choice(['', f'<div>{label()}</div>', f'<h4>{label()}</h4>'])}<p>{sentence(3, 40)}</p>"
+                            f"{rng.choice(['', link(label())])}</{item}>" for _ in range(rng.randrange(1, 6)))
+            inner = rng.choice(["", heading()]) + (f"<ol>{posts}</ol>" if item == "li" else posts)
         elif part == "form":
-            inner = f"<label>{sentence(1, 4)}</label><input name=q><button>{sentence(1, 2)}</button>"
+            inner = rng.choice(["", heading()]) + f"<label>{sentence(1, 4)}</label><input name=q><button>{sentence(1, 2)}</button>"
         else:
             inner = rng.choice(["{}", "<p>{}</p>", "<span>{}</span>"]).format(sentence(2, 25))
-        named = tag in ("nav", "header", "footer", "aside", "form")
-        return f"<{tag}{mark(part) if not named or rng.random() < 0.5 else ''}>{inner}</{tag}>"
+        # Prose beside an article is only known by its name; lists of links and forms also by what they hold.
+        prose = part in ("header", "notice", "advert", "comments")
+        named = tag in ("nav", "header", "footer", "aside", "form") and part not in ("notice", "advert", "comments")
+        return f"<{tag}{mark(part, 1 if prose else 0.85) if not named or rng.random() < 0.6 else ''}>{inner}</{tag}>"
+
+    def piece(plain: bool, within: str) -> str:
+        # Outside any element of its own, an article's list of links is a menu to every reader.
+        kinds = ["p"] * 6 + ["heading", "list", "quote", "code", "table", "figure"] + ["links"] * bool(within)
+        kind = "p" if plain else rng.choice(kinds)
+        few = range(rng.randrange(1, 7))
+        if kind == "heading":
+            return heading()
+        if kind in ("list", "links"):
+            tag = rng.choice(["ul", "ol"])
+            return f"<{tag}>" + "".join(f"<li>{link(sentence(1, 9)) if kind == 'links' else sentence(1, 20)}</li>" for _ in few) + f"</{tag}>"
+        if kind == "table":
+            return "<table>" + "".join(f"<tr><td>{label()}</td><td>{label()}</td></tr>" for _ in few) + "</table>"
+        if kind == "p":
+            text = sentence(1, rng.choice([3, 20, 200]))
+            return "<p>" + rng.choice(["{}", "{}", "<b>{}</b>", "<b>{}<br>", link("{}")]).format(text) + rng.choice(["</p>", "</p>", ""])
+        return {"quote": "<blockquote><p>{}</p></blockquote>", "code": "<pre><code>{}</code></pre>",
+                "figure": "<figure><img src=i><figcaption>{}</figcaption></figure>"}[kind].format(sentence(2, 20))
 
     pages = []
     for _ in range(n):
-        blocks = [sentence(2, 12)] + [sentence(1, rng.choice([3, 20, 200])) for _ in range(rng.randrange(0, 12))]
-        body = [f"<h1>{blocks[0]}</h1>"] + [f"<p>{rng.choice(['{}', '<b>{}</b>', '<b>{}<br>']).format(b)}" + rng.choice(["</p>", ""])
-                                            for b in blocks[1:]]
+        plain = rng.random() < 0.4
+        tag = rng.choice(["article", "article", "main", "div", "section", ""])
+        title = f"<h1>{sentence(2, 12)}</h1>"
+        pieces = [rng.choice([title, title, f"<header{mark('article', 0.5)}>{title}</header>"])] + [
+            piece(plain, tag) for _ in range(rng.randrange(tag != "article", 12))]
+        blocks = [b for p in pieces for b in parse(p)[1]]
+        if not plain and len(pieces) > 1 and rng.random() < 0.4:
+            pieces[1:] = [f"<div{mark('article', 0.7)}>{''.join(pieces[1:])}</div>"]
         for _ in range(rng.choice([0, 0, 0, 1])):
-            body.insert(rng.randrange(1, len(body) + 1), extra(rng.choice(["advert", "form", "sidebar", "notice"])))
-        tag = rng.choice(["article", "article", "main", "div", "section"])
-        main = f"<{tag}{mark('article') if tag != 'article' or rng.random() < 0.3 else ''}>{''.join(body)}</{tag}>"
+            pieces.insert(rng.randrange(1, len(pieces) + 1), extra(rng.choice(["advert", "form", "sidebar", "notice"])))
+        main = "".join(pieces)
+        if tag:
+            main = f"<{tag}{mark('article') if tag != 'article' or rng.random() < 0.3 else ''}>{main}</{tag}>"
         before = [extra(p) for p in ("notice", "header", "menu", "advert") if rng.random() < 0.6]
         after = [extra(p) for p in ("sidebar", "comments", "form", "advert", "footer") if rng.random() < 0.5]
-        inner = "".join([*before, main, *after])
+        if rng.random() < 0.05:
+            before, after = [], []
+        layout = rng.random()
+        if layout < 0.1:
+            cells = "".join(f"<td>{x}</td>" for x in (links(), main, rng.choice(["", links()])) if x)
+            inner = "".join([*before[:2], f"<table><tr>{cells}</tr></table>", *after[-1:]])
+        elif layout < 0.35:
+            cut = rng.randrange(len(after) + 1)
+            inner = "".join([*before, f"<div{mark('article', 0.7)}>", main, *after[:cut], "</div>", *after[cut:]])
+        else:
+            inner = "".join([*before, main, *after])
         pages.append((f"<html><body>{f'<div class=page>{inner}</div>' if rng.random() < 0.4 else inner}</body></html>", blocks))
     return pages
 
 
 @lru_cache(maxsize=1)
-def train(pages: int = 1200) -> BoostedTrees:
-    """Fit the trees on invented pages; takes a few seconds."""
+def train(pages: int = 1500) -> BoostedTrees:
+    """Fit the trees on invented pages; takes about ten seconds."""
     rows, labels = [], []
     for page, article in training_pages(pages):
         nodes, blocks = parse(page)
@@ -267,7 +334,7 @@ def train(pages: int = 1200) -> BoostedTrees:
             if own + other and (not own or not other or 0 in name):
                 rows.append(x)
                 labels.append(own > 0)
-    return fit(np.array(rows), np.array(labels, float))
+    return fit(np.array(rows), np.array(labels, float), trees=60, depth=5)
 
 
 def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
