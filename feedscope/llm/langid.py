@@ -11,7 +11,6 @@ is the vocabulary times the number of languages, reaches the driver.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
@@ -19,6 +18,7 @@ from itertools import chain, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ PRIOR, UNKNOWN = 0.01, 1e-7
 CACHED_WORDS = 150_000
 # Characters of text whose new words are scored together.
 RUN_CHARS = 1 << 21
-_WORDS = re.compile(r"[^\W\d_]+")
+_WORDS = regex.compile(r"\p{L}+")
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 

@@ -62,6 +62,8 @@ def test_odd_rows(spark, path):
     got = docs.select("text", langid.predict(docs.text, spark, trained).alias("p")).collect()
     assert [r.p.lang for r in got] == ["en", "de", "und", "und", "und", "und", "en"]
     assert all(0 <= r.p.score <= 1 for r in got)
+    numerals = spark.createDataFrame([("½ ² ① Ⅷ 12",), ("½ the house",)], "text string")
+    assert [r.p.lang for r in numerals.select(langid.predict(numerals.text, spark, trained).alias("p")).collect()] == ["und", "en"]
     untrained = langid.train(docs.limit(0), path)
     assert {r.p.lang for r in docs.select(langid.predict(docs.text, spark, untrained).alias("p")).collect()} == {"und"}
 
