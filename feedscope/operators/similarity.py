@@ -33,9 +33,11 @@ def normalized_text(text: F.Column) -> F.Column:
 
 def word_shingles(text: F.Column) -> F.Column:
     """Distinct hashes of all runs of five words; a shorter text is one shingle."""
-    words = F.split(text, " ")
-    runs = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
-    return F.array_distinct(F.transform(runs, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+    def runs(words: F.Column) -> F.Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+    # As the item of an array, a text is split once and not again for every run.
+    return F.array_distinct(F.get(F.transform(F.array(F.split(text, " ")), runs), F.lit(0)))
 
 
 def minhash_buckets(items: F.Column, bands: int, rows: int) -> F.Column:
@@ -58,7 +60,8 @@ def similar_text_links(texts: DataFrame, similarity: float = 0.8, bands: int = 1
     fourfold, so rounds are few however large a bucket is, and no pair of texts
     that share a bucket and are in different groups stays uncompared.
     """
-    members = texts.select(F.explode(minhash_buckets(F.col("shingles"), bands, rows)).alias("bucket"), "v", F.col("v").alias("group"))
+    members = saved(texts.select(F.explode(minhash_buckets(F.col("shingles"), bands, rows)).alias("bucket"), "v",
+                                 F.col("v").alias("group")), "near-copies")
     links = None
     while True:
         unsettled = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
