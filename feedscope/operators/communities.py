@@ -49,8 +49,9 @@ def follow_communities(edges: DataFrame, least_gain: float = 1e-4) -> DataFrame:
     Direction is ignored, and accounts that only follow themselves are left out.
     ``community`` is the smallest id in it and ``modularity`` the community's
     share: the shares of all communities add up to the modularity of the whole
-    division. A level ends when two turns in a row bring no new low in the
-    number of moves, and the search when a level adds less than ``least_gain``.
+    division. A level ends when two turns in a row move under one node in a
+    hundred or bring no new low in the number of moves, and the search when a
+    level adds less than ``least_gain``.
     The same edges always give the same communities.
     """
     pairs = undirected_pairs(edges.where("id IS NOT NULL AND friend IS NOT NULL"))
@@ -65,9 +66,9 @@ def follow_communities(edges: DataFrame, least_gain: float = 1e-4) -> DataFrame:
         fewest, idle, turn = None, 0, 0
         while idle < 2:
             step = saved(_moved(links, state, total, turn), "communities")
-            moves = step.where("moved").count()
-            idle = 0 if fewest is None or moves < fewest else idle + 1
-            fewest = moves if fewest is None else min(moves, fewest)
+            nodes, moves = step.agg(F.count(F.lit(1)), F.count_if("moved")).first()
+            idle = 0 if 100 * moves >= nodes and (fewest is None or moves < fewest) else idle + 1
+            fewest = fewest if idle else moves
             state, turn = step.drop("moved"), turn + 1
         names = state.select("node", "community")
         merged = saved(links.join(names, "node").select(F.col("community").alias("into"), F.col("other").alias("node"), "weight")
