@@ -208,9 +208,12 @@ TEXTS = [
     ("unlicense", "public domain", r"this is free and unencumbered software released into the public domain"),
 ]
 
+# Stands before a license identifier in place of a space.
+IDENTIFIER = "\x01"
+
 # Kinds of statement: (pattern around the name, priority, how surely it licenses the document).
 KINDS = [
-    (r"spdx license identifier {tag}", 3, 1.0),
+    (f"{IDENTIFIER}{{tag}}", 3, 1.0),
     (r"(?:licensed|released|distributed|available|published|provided|shared) under (?:the terms of )?(?:the |a )?(?:{name})",
      3, 0.95),
     (r"(?:{name})", 2, 0.7),
@@ -223,19 +226,39 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULE = "array<struct<keyword:string,pattern:string,label:string,priority:int,score:double,base:boolean>>"
 
 
+def _tags() -> dict[str, str]:
+    """The words that each label's identifier falls into."""
+    return {label: label.replace("-", " ").replace(".", " ") for label, _, _ in NAMES}
+
+
+def _mark_identifiers(words: Column) -> Column:
+    """Put the mark for the space before each license identifier, so that offsets stay.
+
+    Identifiers follow "SPDX-License-Identifier:" or a manifest's "license:", and
+    then "or" or "and" in the same expression, such as "MIT OR GPL-2.0-only WITH
+    Classpath-exception-2.0".
+    """
+    known = "|".join(sorted(_tags().values(), key=len, reverse=True))
+    suffix = r"(?: only| or later)?(?: with [a-z]+(?: [a-z]+)? exception(?: \d+)*)?"
+    # \G is the end of the identifier before.
+    pattern = rf"((?<= )(?:spdx license identifier|license)|\G(?!^) (?:or|and)) ((?:{known}){suffix})(?= )"
+    return F.when(F.contains(words, F.lit(" license ")), F.regexp_replace(words, pattern, f"$1{IDENTIFIER}$2")).otherwise(words)
+
+
 def signature_rules() -> list[dict]:
     """All rules in order; of equal detections the earlier rule's stays."""
     def rule(keyword: str, pattern: str, label: str, priority: int, score: float, base: bool = False) -> dict:
-        return {"keyword": keyword, "pattern": f"(?<= )(?:{pattern})(?= )", "label": label, "priority": priority,
+        start = "" if pattern.startswith(IDENTIFIER) else f"(?<=[ {IDENTIFIER}])"
+        return {"keyword": keyword, "pattern": f"{start}(?:{pattern})(?=[ {IDENTIFIER}])", "label": label, "priority": priority,
                 "score": score, "base": base}
 
     rules = []
     for kind, priority, score in KINDS:
-        names = {label: (label, "spdx", "") for label, _, _ in NAMES}.values() if "{tag}" in kind else NAMES
-        for label, keyword, name in [*names, *(STATED if "under" in kind else [])]:
-            tag = " ".join(label.replace("-", " ").replace(".", " ").split())
-            rules.append(rule(keyword, kind.format(name=name, tag=tag), label,
-                              priority, score))
+        if "{tag}" in kind:
+            rules += [rule(kind.format(tag=tag), kind.format(tag=tag), label, priority, score) for label, tag in _tags().items()]
+        else:
+            rules += [rule(keyword, kind.format(name=name), label, priority, score)
+                      for label, keyword, name in [*NAMES, *(STATED if "under" in kind else [])]]
     rules += [rule(keyword, text, label, 3, 1.0) for label, keyword, text in TEXTS]
     return rules + [rule(phrase, phrase, label, 1, 0.5, True) for phrase, label in BASE_PHRASES.items()]
 
@@ -300,10 +323,13 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def detect(words: Column) -> Column:
         ready = F.filter(rules, lambda r: F.contains(words, r["keyword"]))
-        return F.struct(words.alias("words"), _outermost(F.flatten(F.transform(ready, lambda r: _places(words, r)))).alias("found"))
+        return _outermost(F.flatten(F.transform(ready, lambda r: _places(words, r))))
+
+    # One-element arrays bind the words, so they are made once for all rules.
+    def scanned(words: Column) -> Column:
+        return F.struct(words.alias("words"), F.get(F.transform(F.array(_mark_identifiers(words)), detect), 0).alias("found"))
 
-    # The one-element array binds the words, so they are made once for all rules.
-    scan = F.get(F.transform(F.array(words), lambda w: F.when(w.isNotNull(), detect(w))), 0)
+    scan = F.get(F.transform(F.array(words), lambda w: F.when(w.isNotNull(), scanned(w))), 0)
     return (docs.select(F.struct(*docs.columns).alias("doc"))
             .select("doc", n_words.alias("n_words"), scan.alias("scan"))
             .select("doc", "n_words", "scan.words", "scan.found"))

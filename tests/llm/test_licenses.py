@@ -2,6 +2,8 @@
 
 import re
 
+import regex
+
 from feedscope.llm import licenses
 
 TEXTS = [
@@ -78,6 +80,19 @@ def test_every_label_is_found_in_its_sentence(spark, tmp_path):
     assert [(label, text, got[i].labels) for i, (label, text) in enumerate(pairs) if label not in got[i].labels.split(",")] == []
 
 
+def test_license_expressions_and_package_manifests(spark, tmp_path):
+    wanted = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}": {"mit", "apache-2.0"},
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) AND Zlib OR EPL-2.0": {"gpl-2.0", "zlib", "epl-2.0"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later AND BSD-3-Clause": {"lgpl-2.1", "bsd-3-clause"},
+        "SPDX-License-Identifier: MIT\n# Ruby and Python examples, or Vim": {"mit"},
+        '{"name": "x", "license": "EPL-2.0"}': {"epl-2.0"},
+        "They serve isc or mit students": set(),
+    }
+    got = scan(spark, tmp_path, list(enumerate(wanted)))
+    assert [set(filter(None, got[i].labels.split(","))) for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_clashing_columns_and_empty_table(spark):
     docs = spark.createDataFrame([("MIT License", 1, 2), ("MIT License", 1, 2)], "text string, words int, found int")
     assert [(r.doc.words, len(r.found)) for r in licenses.scan_licenses(docs).collect()] == [(1, 2)] * 2
@@ -86,7 +101,7 @@ def test_clashing_columns_and_empty_table(spark):
 
 def test_hundreds_of_rules_have_valid_keywords():
     rules = licenses.signature_rules()
-    assert len(rules) > 200 and all(re.compile(r["pattern"]) for r in rules)
+    assert len(rules) > 200 and all(regex.compile(r["pattern"]) for r in rules)
 
 
 def test_whole_table(spark, small_dir):
