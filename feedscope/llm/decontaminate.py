@@ -6,9 +6,11 @@ a weighted comparison of their five-word shingles decides. Items enter the
 index under every block value a few bits away, which guarantees that every
 window within the radius is met.
 
-A document shorter than an item is one window of its whole length. Missing words
-can move its fingerprint beyond the radius, so it meets items through shingles:
-a few more of them than a similar item can lack.
+In a short window, one changed word can move the fingerprint beyond the radius.
+Windows of fewer than 64 words therefore also meet items through shingles: a few
+more of them than a similar item can lack. So does a document shorter than an
+item, which is one window of its whole length. An item of fewer than five words
+is one shingle, found where exactly its words stand.
 
 A window is similar enough only if nearly all its shingles occur in items of
 its own length. A bitmap of fixed size tells which windows can be, and only
@@ -42,6 +44,7 @@ SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 2
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 FILTER_BITS = 27
+SHORT_WINDOW = 64
 
 
 def _of_length(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -62,7 +65,7 @@ def _simhashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 
 def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """``(item_id, words, length, fp, marks, shingles)`` of items with at least one shingle."""
+    """``(item_id, words, length, fp, marks, shingles)`` of items with at least one word."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -70,8 +73,8 @@ def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
                 words = Words([text or ""])
                 hashes = words.hashes()
                 n = len(hashes)
-                if n >= SHINGLE_WORDS:
-                    own = shingles(hashes, SHINGLE_WORDS)
+                if n:
+                    own = shingles(hashes, min(n, SHINGLE_WORDS))
                     marks = _position(np.concatenate((own, _of_length(own, n))))
                     rows.append((item, words.text(0, n), n, int(_simhashes(hashes, np.array([0]), n)[0]), marks,
                                  np.unique(own).view(np.int64)))
@@ -97,7 +100,7 @@ def _filter_bits(items: DataFrame) -> np.ndarray:
 def _windows(docs: DataFrame, text_col: str, lengths: list[int], bitmap: np.ndarray, similarity: float) -> DataFrame:
     """``(row, start, length, n_words, fp, words, keys)``: windows that can be similar to an item of ``length`` words.
 
-    ``keys`` are shingles of a window shorter than the item; every similar item has one of them.
+    ``keys`` are shingles of a window that is short or shorter than the item; every similar item has one of them.
     """
     sent = docs.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -112,16 +115,30 @@ def _windows(docs: DataFrame, text_col: str, lengths: list[int], bitmap: np.ndar
             at = _position(hashes)
             return bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1
 
+        def phrases(words: Words, hashes: np.ndarray, n: int) -> Iterator[tuple]:
+            """The first place in each document of every phrase that may be an item of ``n`` words."""
+            every = shingles(hashes, n)
+            starts = np.flatnonzero(held(_of_length(every, n)))
+            docs = np.searchsorted(words.bounds, starts, side="right") - 1
+            inside = starts + n <= words.bounds[docs + 1]
+            starts, docs = starts[inside], docs[inside]
+            _, first = np.unique(np.stack((docs, every[starts].view(np.int64))), axis=1, return_index=True)
+            for s, doc in zip(starts[first].tolist(), docs[first].tolist(), strict=True):
+                yield doc, s - int(words.bounds[doc]), n, n, 0, words.text(s, s + n), every[s:s + 1].view(np.int64)
+
         for batch in batches:
             found, first = [], 0
             for run in runs(batch["text"]):
                 words = Words(run)
                 hashes = words.hashes()
+                for n in lengths:
+                    if n < SHINGLE_WORDS:
+                        found += [(batch["row"].iloc[first + doc], *rest) for doc, *rest in phrases(words, hashes, n)]
                 all_shingles = shingles(hashes, SHINGLE_WORDS)
                 hits = np.flatnonzero(held(all_shingles))
                 for doc in np.unique(np.searchsorted(words.bounds, hits, side="right") - 1).tolist():
                     a, b = int(words.bounds[doc]), int(words.bounds[doc + 1])
-                    for n in lengths:
+                    for n in (n for n in lengths if n >= SHINGLE_WORDS):
                         width = min(n, b - a)
                         size = width - SHINGLE_WORDS + 1
                         shared = least(size, n - SHINGLE_WORDS + 1)
@@ -132,8 +149,9 @@ def _windows(docs: DataFrame, text_col: str, lengths: list[int], bitmap: np.ndar
                         starts = np.flatnonzero(count[size:] - count[:-size] >= shared)
                         if len(starts):
                             prints = _simhashes(hashes[a:b], starts, width)
-                            keys = np.unique(of_doc[:size - shared + 1]).view(np.int64) if width < n else []
-                            found += [(batch["row"].iloc[first + doc], s, n, width, p, words.text(a + s, a + s + width), keys)
+                            keyed = width < max(n, SHORT_WINDOW)
+                            found += [(batch["row"].iloc[first + doc], s, n, width, p, words.text(a + s, a + s + width),
+                                       np.unique(of_doc[s:s + size - shared + 1]).view(np.int64) if keyed else [])
                                       for s, p in zip(starts.tolist(), prints.tolist(), strict=True)]
                 first += len(run)
             yield pd.DataFrame(found, columns=["row", "start", "length", "n_words", "fp", "words", "keys"])
@@ -150,7 +168,7 @@ def shingle_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of word shingles, each weighted by its occurrences."""
     def bag(text: str) -> Counter:
         words = text.split(" ")
-        return Counter(zip(*(words[i:] for i in range(SHINGLE_WORDS)), strict=False))
+        return Counter(zip(*(words[i:] for i in range(min(len(words), SHINGLE_WORDS))), strict=False))
 
     def one(a: str, b: str) -> float:
         a, b = bag(a), bag(b)
@@ -164,8 +182,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``(row, item_id, similarity, first_word, n_words)``: items that stand in documents.
 
     ``row`` is the ``row_key`` of the document. For each item the most similar
-    place counts, the first of several. Items and documents of fewer than five
-    words, null ones included, have no shingle and are never found.
+    place counts, the first of several. Items without words, null ones included,
+    are never found, and documents without words hold none.
     """
     items = saved(_items(benchmark, item_col, item_text_col), "benchmark-items")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
@@ -179,7 +197,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
              .select("item_id", "length", F.col("fp").alias("item_fp"), F.col("words").alias("item_words"),
                      F.posexplode(F.array(*[_block(F.col("fp"), i).bitwiseXOR(F.col("flip")) for i in range(BLOCKS)]))
                      .alias("block", "value")))
-    probes = passages.where(F.size("keys") == 0).select("*", F.posexplode(F.array(*[_block(F.col("fp"), i) for i in range(BLOCKS)]))
+    probes = passages.where(F.col("length") >= SHINGLE_WORDS).select("*", F.posexplode(F.array(*[_block(F.col("fp"), i) for i in range(BLOCKS)]))
                              .alias("block", "value"))
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS
     columns = ["passage", "item_id", "words", "item_words"]

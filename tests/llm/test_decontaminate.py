@@ -15,7 +15,8 @@ def words_of(text):
 
 
 def bag(words):
-    return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    n = min(5, len(words))
+    return Counter(tuple(words[i:i + n]) for i in range(len(words) - n + 1)) if n else Counter()
 
 
 def plain(docs, items):
@@ -25,7 +26,7 @@ def plain(docs, items):
         words = words_of(text)
         for i, item in items:
             own = words_of(item)
-            if len(own) < 5:
+            if not own or len(words) < min(5, len(own)):
                 continue
             want = bag(own)
             for s in range(max(1, len(words) - len(own) + 1)):
@@ -86,6 +87,26 @@ def test_finds_documents_shorter_than_the_item(spark):
     assert all(r.n_words == len(dict(docs)[r.doc_id].split()) for r in rows)
 
 
+def test_finds_short_items_with_a_changed_word(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choices([f"w{i}" for i in range(4000)], k=rng.choice([13, 14, 15, 30])))) for i in range(1500)]
+    docs = [(i, f"some words before {text.rsplit(' ', 1)[0]} changed and some after") for i, text in items]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontaminate.find_passages(frame, spark.createDataFrame(items, "item_id long, text string"))
+    keys = frame.select("doc_id", decontaminate.row_key("doc_id", "text").alias("row"))
+    assert keys.join(found, "row").where("doc_id = item_id").count() == len(items)
+
+
+def test_finds_items_of_few_words_where_exactly_they_stand(spark):
+    items = [(1, "Blue whale"), (2, "forty-two"), (3, "Paris"), (4, "a b c d"), (5, "blue"), (6, "!")]
+    docs = [(1, "The blue whale, a blue whale"), (2, "whale blue"), (3, "blue"), (4, "paris"), (5, "x a b c d e"), (6, "forty"), (7, "two a b c"), (8, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontaminate.find_passages(frame, spark.createDataFrame(items, "item_id long, text string"))
+    keys = frame.select("doc_id", decontaminate.row_key("doc_id", "text").alias("row"))
+    got = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in keys.join(found, "row").collect()}
+    assert got == plain(docs, items) and len(got) == 6
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
