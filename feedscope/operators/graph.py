@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import saved
 from .ranking import ranked
 
 
@@ -170,3 +171,51 @@ def shared_friend_pairs(edges: DataFrame, least: int = 10) -> DataFrame:
             .join(lists.select(F.col("id").alias("b"), F.col("friends").alias("other")), "b")
             .select("a", "b", F.size(F.array_intersect("one", "other")).cast("bigint").alias("shared"))
             .where(F.col("shared") >= least))
+
+
+def shared_friend_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
+    """``(id, candidate, shared, rank)``: for each user the ``k`` others who follow most of the same accounts.
+
+    Equal counts go by the smaller candidate. One account in common is enough
+    only for the first few followers of that account, so these come first. Then
+    each user looks for others through its friends, from the least to the most
+    followed, a few more of them in each round. Someone who shares none of the
+    earlier friends shares at most the rest of the list, so a user is done once
+    its last place is held by more than the rest. Most users never come to the
+    accounts followed from everywhere.
+    """
+    own = Window.partitionBy("id")
+    followers = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("followers"))
+    place = F.row_number().over(own.orderBy("followers", "friend"))
+    # ``left``: friends from this one to the end of the list.
+    ordered = saved(edges.join(followers, "friend").select("id", "friend", place.alias("place"), (F.count(F.lit(1)).over(own) - place + 1).alias("left")),
+                    "shared-friends")
+    lists = saved(edges.groupBy("id").agg(F.collect_list("friend").alias("friends")), "shared-friends")
+    others = ordered.select("friend", F.col("id").alias("candidate"), F.col("left").alias("other_left"))
+
+    def best(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The first ``k`` of the pairs and those known, with their ranks."""
+        found = (pairs.join(lists.withColumnRenamed("friends", "one"), "id")
+                 .join(lists.select(F.col("id").alias("candidate"), F.col("friends").alias("other")), "candidate")
+                 .select("id", "candidate", F.size(F.array_intersect("one", "other")).cast("bigint").alias("shared")))
+        found = found if known is None else found.union(known.select(found.columns)).distinct()
+        rank = F.row_number().over(own.orderBy(F.desc("shared"), "candidate"))
+        return saved(found.withColumn("rank", rank).where(F.col("rank") <= k), "shared-friends")
+
+    # One more than k, as a user may be among them.
+    nearest = F.row_number().over(Window.partitionBy("friend").orderBy("candidate"))
+    first = others.select("friend", "candidate", nearest.alias("n")).where(F.col("n") <= k + 1)
+    top = best(edges.join(first, "friend").where("id != candidate").select("id", "candidate").distinct())
+    done, step = 0, 4
+    while True:
+        last = top.where(F.col("rank") == k).select("id", F.col("shared").alias("bound"), F.col("candidate").alias("last"))
+        open_places = (ordered.where(F.col("place") > done).join(last, "id", "left")
+                       .where(F.col("left") >= F.greatest(F.lit(2), F.coalesce("bound", F.lit(2)))))
+        if open_places.isEmpty():
+            return top.select("id", "candidate", "shared", F.col("rank").cast("int").alias("rank"))
+        most = F.least("left", "other_left")
+        better = F.col("bound").isNull() | (most > F.col("bound")) | ((most == F.col("bound")) & (F.col("candidate") < F.col("last")))
+        pairs = (open_places.where(F.col("place") <= done + step).join(others.where("other_left > 1"), "friend")
+                 .where((F.col("id") != F.col("candidate")) & better).select("id", "candidate").distinct())
+        top = best(pairs, top)
+        done, step = done + step, step * 4

@@ -162,6 +162,11 @@ def shared_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.shared_friend_pairs(edges(spark, data_dir))
 
 
+def all_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the five others who follow most of the same accounts."""
+    return G.shared_friend_recommendations(edges(spark, data_dir))
+
+
 EDGES_CTE = r"""
 WITH data_lines AS (
   SELECT file_name, line_no, regexp_replace(value, '\r$', '') AS line FROM profile_lines),
@@ -340,6 +345,10 @@ PROFILE_HISTORY_SQL = EXPORTED_CTE + """
   FROM exported WINDOW w AS (PARTITION BY id ORDER BY exported_on))
 SELECT id, screen_name, lang, exported_on AS valid_from, lead(exported_on) OVER (PARTITION BY id ORDER BY exported_on) AS valid_to
 FROM before WHERE place = 1 OR screen_name IS DISTINCT FROM old_name OR lang IS DISTINCT FROM old_lang"""
+ALL_USER_RECOMMENDATIONS_SQL = EDGES_CTE + """
+, shared AS (SELECT a.id, b.id AS candidate, count(*) AS shared FROM edges a JOIN edges b ON a.friend = b.friend AND a.id <> b.id GROUP BY ALL)
+SELECT id, candidate, shared, row_number() OVER (PARTITION BY id ORDER BY shared DESC, candidate)::INT AS rank
+FROM shared QUALIFY rank <= 5"""
 SHARED_FRIEND_PAIRS_SQL = EDGES_CTE + """
 SELECT a.id AS a, b.id AS b, count(*) AS shared FROM edges a JOIN edges b ON a.friend = b.friend AND a.id < b.id
 GROUP BY ALL HAVING count(*) >= 10"""

@@ -1,6 +1,7 @@
 """Profile versions and follower counts over dated exports."""
 
 import datetime as dt
+import random
 
 from feedscope.operators import graph as G
 from feedscope.operators import history as H
@@ -70,3 +71,16 @@ def test_pairs_with_few_friends_in_common(spark):
     for least in (1, 2, 3, 4):
         want = {(a, b, n) for a in friends for b in friends if a < b and (n := len({*friends[a]} & {*friends[b]})) >= least}
         assert {tuple(r) for r in G.shared_friend_pairs(edges, least).collect()} == want
+
+
+def test_best_matches_of_every_user(spark):
+    rng = random.Random(5)
+    for users, accounts, k in ((60, 12, 5), (40, 300, 3), (80, 40, 1)):
+        # A few accounts are followed by nearly everyone.
+        friends = {f"u{i}": {f"f{int(accounts * rng.random() ** 3)}" for _ in range(rng.randrange(1, 40))} for i in range(users)}
+        edges = spark.createDataFrame([(i, f) for i, fs in friends.items() for f in fs], "id string, friend string")
+        want = set()
+        for a in friends:
+            order = sorted((-len(friends[a] & friends[b]), b) for b in friends if a != b and friends[a] & friends[b])
+            want |= {(a, b, -n, rank) for rank, (n, b) in enumerate(order[:k], 1)}
+        assert {tuple(r) for r in G.shared_friend_recommendations(edges, k).collect()} == want

@@ -93,7 +93,8 @@ def test_follow_changes(spark, lines):
 GRAPH_SQL = ["read_follow_edges", "follower_recommender", "mutual_follows", "top_followed_accounts",
              "friends_of_friends", "follow_degree_distribution", "jaccard_similar_users", "triangle_counts",
              "read_user_profiles", "latest_profiles", "profile_file_health", "follower_count_audit",
-             "follow_changes", "follow_components", "profile_history", "shared_friend_pairs"]
+             "follow_changes", "follow_components", "profile_history", "shared_friend_pairs",
+             "all_user_recommendations"]
 
 
 @pytest.mark.parametrize("name", GRAPH_SQL)
