@@ -242,7 +242,9 @@ def _mark_identifiers(words: Column) -> Column:
     suffix = r"(?: only| or later)?(?: with [a-z]+(?: [a-z]+)? exception(?: \d+)*)?"
     # \G is the end of the identifier before.
     pattern = rf"((?<= )(?:spdx license identifier|license)|\G(?!^) (?:or|and)) ((?:{known}){suffix})(?= )"
-    return F.when(F.contains(words, F.lit(" license ")), F.regexp_replace(words, pattern, f"$1{IDENTIFIER}$2")).otherwise(words)
+    # A pattern that begins with a long literal is searched fast, and most documents have no identifier.
+    has_one = words.rlike(f" license (?:identifier )?(?:{known}) ")
+    return F.when(has_one, F.regexp_replace(words, pattern, f"$1{IDENTIFIER}$2")).otherwise(words)
 
 
 def signature_rules() -> list[dict]:
