@@ -3,7 +3,8 @@
 Every stage takes (spark, documents, folder of the tables) and returns the
 documents that stay, with the columns they came with; the last returns token
 ids. ``run`` writes the result of each stage and reads it as the next one's
-input, so a failed stage restarts from the one before.
+input, so the loss of an executor never reaches back beyond the stage at work.
+A run that fails as a whole starts again from the documents.
 """
 
 from __future__ import annotations
