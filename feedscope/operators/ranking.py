@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import saved
+
 
 def ranked(df: DataFrame, by: str, key: str | list[str], k: int | None = None) -> DataFrame:
     """Order by ``by`` descending then ``key`` ascending; keep the first ``k`` if given."""
@@ -28,3 +30,17 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, rank_col: st
     w = Window.partitionBy(group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k))
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their place from 0 in the given order as an int ``number``.
+
+    Spark sorts the rows over the cluster; one row for each partition then says
+    how many rows come before it. The same rows always get the same numbers if no two are equal in ``order``.
+    """
+    placed = saved(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()), "numbers")
+    part, inside = F.shiftright("number", 33), F.col("number").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    return (placed.join(F.broadcast(before), part == F.col("part"))
+            .select(*rows.columns, (F.col("before") + inside).cast("int").alias("number")))

@@ -73,6 +73,19 @@ def test_pairs_with_few_friends_in_common(spark):
         assert {tuple(r) for r in G.shared_friend_pairs(edges, least).collect()} == want
 
 
+def test_pairs_follow_popular_and_other_accounts(spark):
+    rng = random.Random(8)
+    friends = {f"u{i}": {f"f{int(90 * rng.random() ** 2)}" for _ in range(rng.randrange(1, 40))} for i in range(70)}
+    edges = spark.createDataFrame([(i, f) for i, fs in friends.items() for f in fs], "id string, friend string")
+    want = {(a, b, n) for a in friends for b in friends if a < b and (n := len(friends[a] & friends[b])) >= 6}
+    for popular in (0, 10, 70):
+        pairs = G.shared_friend_pairs(edges, 6, popular)
+        assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    # A pair is written where it was found: the plan joins users once and sums up no pairs.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Aggregate" not in plan
+
+
 def test_best_matches_of_every_user(spark):
     rng = random.Random(5)
     for users, accounts, k in ((60, 12, 5), (40, 300, 3), (80, 40, 1)):
