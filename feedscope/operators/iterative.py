@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint, saved
+from .ranking import numbered
 
 # Steps chained lazily between two reliable checkpoints. Each step reads the
 # previous state once, so the plan grows linearly within a block.
@@ -31,14 +32,17 @@ class _Steps:
         return reliable_checkpoint(df)
 
 
-def _weighted_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges without self loops, weighted 1/out-degree, and the node set."""
-    e = edges.where(F.col("id") != F.col("friend")).select(F.col("id").alias("src"), F.col("friend").alias("dst"))
-    nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
+def _weighted_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(src, dst, w, onward)``: edges between numbered nodes, weighted 1/out-degree, by ``src``.
+
+    ``onward`` tells whether ``dst`` has edges out of it.
+    """
+    numbers = nodes.select("id", "number")
+    e = (edges.join(numbers.withColumnRenamed("number", "src"), "id")
+         .join(numbers.select(F.col("id").alias("friend"), F.col("number").alias("dst")), "friend").select("src", "dst"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-                .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    return weighted, nodes
+    return saved(e.join(outdeg, "src").join(outdeg.select(F.col("src").alias("dst"), F.lit(True).alias("onward")), "dst", "left")
+                 .select("src", "dst", (1.0 / F.col("deg")).alias("w"), F.coalesce("onward", F.lit(False)).alias("onward")), "ranks")
 
 
 def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
@@ -51,44 +55,53 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
     to the solution of y = (1 - d) v + d P^T y, whose iteration needs no
     per-step dangling-mass scalar; the result is normalised to sum to 1.
     """
-    weighted, nodes = _weighted_edges(edges)
-    if teleport is None:
-        n = nodes.count()
-        base = nodes.select("id", F.lit((1.0 - damping) / max(n, 1)).alias("b"))
-    else:
+    edges = saved(edges.where(F.col("id") != F.col("friend")).select("id", "friend"), "ranks")
+    nodes = edges.select("id").union(edges.select("friend"))
+    if teleport is not None:
         # Target ids are walk states even without edges: the jump lands there.
-        t = teleport.select("id").distinct()
-        nodes = nodes.union(t).distinct()
-        n_t = t.count()
-        if n_t == 0:
-            return nodes.sparkSession.createDataFrame([], "id string, rank double")
-        base = nodes.join(t.select("id", F.lit((1.0 - damping) / n_t).alias("b")), "id", "left") \
-            .select("id", F.coalesce("b", F.lit(0.0)).alias("b"))
-    base = base.repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+        targets = teleport.select("id").distinct()
+        nodes = nodes.union(targets)
+    nodes = saved(numbered(nodes.distinct(), "id"), "ranks")
+    jumps = nodes.count() if teleport is None else targets.count()
+    if not jumps:
+        return nodes.select("id", F.lit(0.0).alias("rank")).limit(0)
+    start = F.lit((1.0 - damping) / jumps)
+    base = nodes.select("number", start.alias("b")) if teleport is None else (
+        nodes.join(targets.withColumn("b", start), "id", "left").select("number", F.coalesce("b", F.lit(0.0)).alias("b")))
+    base = saved(base, "ranks")
+    weighted = _weighted_edges(edges, nodes)
+    # The same number of partitions everywhere, so that no step shuffles the edges.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    onward = weighted.where("onward").select("src", "dst", "w").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    inner = (base.join(weighted.select(F.col("src").alias("number")).distinct(), "number", "left_semi")
+             .repartition(parts, "number").persist(StorageLevel.MEMORY_AND_DISK))
+
+    def step(own: DataFrame, along: DataFrame, y: DataFrame) -> DataFrame:
+        """Each step reads the previous vector once (for the messages) and the static base vector for every node's own term."""
+        messages = (along.join(y.select(F.col("number").alias("src"), "y"), "src")
+                    .groupBy(F.col("dst").alias("number")).agg(F.sum(F.col("y") * F.col("w")).alias("m")))
+        return own.join(messages, "number", "left").select("number", (F.col("b") + damping * F.coalesce("m", F.lit(0.0))).alias("y"))
+
     steps = _Steps()
-    y = steps.keep(base.select("id", F.col("b").alias("y")))
+    y = steps.keep(inner.select("number", F.col("b").alias("y")))
     # The damped walk converges from any start; a node k hops away is reached in step k.
     while True:
         z = y
         for _ in range(STEPS_PER_CHECKPOINT):
-            # Each step reads the previous vector once (for the messages) and
-            # the static base vector for every node's own term.
-            msgs = (weighted.join(z.select(F.col("id").alias("src"), "y"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("y") * F.col("w")).alias("m")))
-            z = (base.join(msgs, "id", "left")
-                 .select("id", (F.col("b") + damping * F.coalesce("m", F.lit(0.0))).alias("y")))
+            z = step(inner, onward, z)
         z = steps.keep(z)
-        change = (z.join(y.withColumnRenamed("y", "prev"), "id")
+        change = (z.join(y.withColumnRenamed("y", "prev"), "number")
                   .agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.greatest(F.col("y"), F.lit(1e-300))))
                   .first()[0])
         y = z
         if change is None or change < tol * STEPS_PER_CHECKPOINT:
             break
+    # Nodes without out-edges pass nothing on, so one last step gives them their part.
+    y = saved(step(base, weighted, y), "ranks")
     total = y.agg(F.sum("y")).first()[0] or 1.0
-    result = y.where(F.col("y") > 0).select("id", (F.col("y") / F.lit(total)).alias("rank"))
-    weighted.unpersist()
-    base.unpersist()
-    return result
+    onward.unpersist()
+    inner.unpersist()
+    return nodes.join(y.where(F.col("y") > 0), "number").select("id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:

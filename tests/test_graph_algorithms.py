@@ -4,6 +4,7 @@ import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedscope.operators import graph as G
 from feedscope.operators import iterative as I
@@ -116,3 +117,17 @@ def test_rank_reaches_a_far_account(spark):
     edges = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(45)], "id string, friend string")
     rank = I.personalized_pagerank(edges, spark.createDataFrame([("000",)], "id string"))
     assert rank.count() == 46
+
+
+def test_rank_reads_the_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(friend):
+        seen.add(1)
+        return friend
+
+    rows = random_edges()
+    edges = spark.createDataFrame(rows, "id string, friend string").withColumn("friend", F.udf(count, "string")("friend"))
+    assert I.pagerank(edges.where("friend IS NOT NULL")).count() == len({x for e in rows if e[0] != e[1] for x in e})
+    # The filters may each call the function again for a row, but no step reads the edges anew.
+    assert seen.value <= 2 * len(rows)
