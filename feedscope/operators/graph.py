@@ -13,6 +13,8 @@ executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -238,49 +240,116 @@ def _pairs_of_blocks(least: int, cell: tuple, users: pa.Table) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b)), "shared": shared[one, other].astype(np.int64)})
 
 
+def _keys(shared: Column, candidate: Column) -> Column:
+    """One number for each match that is greater the better it is: by shared accounts, then by the smaller candidate."""
+    return F.call_function("shiftleft", shared.cast("bigint"), F.lit(32)) - candidate
+
+
+def _best_in_front(k: int, users: np.ndarray, numbers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pattern of popular accounts with the keys of its ``k`` best matches among a few users."""
+    for batch in batches:
+        wanted, found = batch["bits_0"].to_numpy(), np.zeros((len(batch), k), np.int64)
+        for at in range(0, len(wanted), 64):
+            keys = (np.bitwise_count(wanted[at:at + 64, None].view(np.uint64) & users).astype(np.int64) << 32) - numbers
+            best = np.partition(keys, max(0, len(users) - k), axis=1)[:, -k:]
+            found[at:at + 64, :best.shape[1]] = np.maximum(best, 0)
+        yield pa.record_batch({"bits_0": batch["bits_0"], "keys": pa.array(list(found), pa.list_(pa.int64()))})
+
+
+def _better_in_block(k: int, patterns: pa.Table, users: pa.Table) -> pa.Table:
+    """``(bits_0, key)``: up to ``k`` matches of each pattern that are better than its ``bound``."""
+    bits, numbers = users["bits_0"].to_numpy().view(np.uint64), users["number"].to_numpy().astype(np.int64)
+    order = np.argsort(-np.bitwise_count(bits).astype(np.int64), kind="stable")
+    bits, numbers = bits[order], numbers[order]
+    follows = -np.bitwise_count(bits).astype(np.int64)
+    patterns = patterns.sort_by("bound")
+    wanted, bounds = patterns["bits_0"].to_numpy(), patterns["bound"].to_numpy()
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for at in range(0, len(wanted), 64):
+        bound = bounds[at:at + 64]
+        least = (bound >> 32) + 1
+        near = np.searchsorted(follows, -least[0], "right")  # the others follow too few
+        shared = np.bitwise_count(wanted[at:at + 64, None].view(np.uint64) & bits[:near])
+        one, other = np.nonzero(shared >= least[:, None].astype(np.uint8))
+        keys = (shared[one, other].astype(np.int64) << 32) - numbers[other]
+        one, keys = one[keys > bound[one]], keys[keys > bound[one]]
+        order = np.lexsort((-keys, one))
+        one, keys = one[order], keys[order]
+        first = np.arange(len(one)) - np.searchsorted(one, one) < k
+        found.append((wanted[at:at + 64][one[first]], keys[first]))
+    return pa.table({"bits_0": np.concatenate([f[0] for f in found]), "key": np.concatenate([f[1] for f in found])})
+
+
+def _popular_matches(users: DataFrame, k: int) -> DataFrame:
+    """``(bits_0, best)``: for each pattern of popular accounts the keys of the ``k`` users who follow most of them, best first.
+
+    A few users, the first ones and those who follow most, already hold good
+    matches for nearly every pattern. Other users are then compared, block by
+    block, only where they can be better than these.
+    """
+    same = Window.partitionBy("bits_0")
+    followers = saved(users.where("bits_0 != 0").select("bits_0", "number", F.row_number().over(same.orderBy("number")).alias("n"))
+                      .where(F.col("n") <= k), "shared-friends")
+    many = F.bit_count("bits_0")
+    front = {r.number: r.bits_0 for order in ([F.col("number")], [many.desc(), F.col("number")])
+             for r in followers.orderBy(*order).limit(BLOCK_USERS).collect()}
+    bits, numbers = np.array([*front.values()], np.int64).view(np.uint64), np.array([*front], np.int64)
+    found = saved(followers.where("n = 1").select("bits_0").mapInArrow(
+        lambda batches: _best_in_front(k, bits, numbers, batches), "bits_0 bigint, keys array<bigint>"), "shared-friends")
+    size = 16 * BLOCK_USERS
+    last = followers.agg(F.max("number")).first()[0] or 0
+    blocks = F.sequence(F.lit(0), F.lit(last // size))
+    unsettled = found.select("bits_0", F.array_min("keys").alias("bound"))
+    cells = unsettled.withColumn("j", F.explode(blocks)).where(_keys(many, F.col("j") * size) > F.col("bound"))
+    parts = 1 + unsettled.count() // (4 * BLOCK_USERS)
+    cells = cells.withColumn("i", F.pmod(F.xxhash64("bits_0"), F.lit(parts)))
+    others = (followers.select("bits_0", "number", F.floor(F.col("number") / size).cast("int").alias("j"))
+              .withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))))
+    better = cells.groupBy("i", "j").cogroup(others.groupBy("i", "j")).applyInArrow(
+        lambda patterns, users: _better_in_block(k, patterns, users), "bits_0 bigint, key bigint")
+    every = found.select("bits_0", F.explode("keys").alias("key")).where("key > 0").union(better).distinct()
+    return (every.withColumn("n", F.row_number().over(same.orderBy(F.desc("key")))).where(F.col("n") <= k)
+            .groupBy("bits_0").agg(F.sort_array(F.collect_list("key"), asc=False).alias("best")))
+
+
 def shared_friend_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     """``(id, candidate, shared, rank)``: for each user the ``k`` others who follow most of the same accounts.
 
-    Equal counts go by the smaller candidate. One account in common is enough
-    only for the first few followers of that account, so these come first. Then
-    each user looks for others through its friends, from the least to the most
-    followed, a few more of them in each round. Someone who shares none of the
-    earlier friends shares at most the rest of the list, so a user is done once
-    its last place is held by more than the rest. Most users never come to the
-    accounts followed from everywhere.
+    Equal counts go by the smaller candidate. The 64 most followed accounts are
+    bits of one number, and users who follow the same of them look for others
+    together. Someone who shares none but these accounts is found in this way.
+    All others share a less followed account. They meet there with the rest of
+    their lists, and only pairs that are better than the ``k`` matches found
+    before leave the place where they meet.
     """
-    own = Window.partitionBy("id")
-    followers = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("followers"))
-    place = F.row_number().over(own.orderBy("followers", "friend"))
-    # ``left``: friends from this one to the end of the list.
-    ordered = saved(edges.join(followers, "friend").select("id", "friend", place.alias("place"), (F.count(F.lit(1)).over(own) - place + 1).alias("left")),
-                    "shared-friends")
-    lists = saved(edges.groupBy("id").agg(F.collect_list("friend").alias("friends")), "shared-friends")
-    others = ordered.select("friend", F.col("id").alias("candidate"), F.col("left").alias("other_left"))
-
-    def best(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The first ``k`` of the pairs and those known, with their ranks."""
-        found = (pairs.join(lists.withColumnRenamed("friends", "one"), "id")
-                 .join(lists.select(F.col("id").alias("candidate"), F.col("friends").alias("other")), "candidate")
-                 .select("id", "candidate", F.size(F.array_intersect("one", "other")).cast("bigint").alias("shared")))
-        found = found if known is None else found.union(known.select(found.columns)).distinct()
-        rank = F.row_number().over(own.orderBy(F.desc("shared"), "candidate"))
-        return saved(found.withColumn("rank", rank).where(F.col("rank") <= k), "shared-friends")
-
+    edges = saved(edges.where("id IS NOT NULL AND friend IS NOT NULL").select("id", "friend"), "shared-friends")
+    users = saved(numbered(_friend_sets(edges, 64), "id"), "shared-friends")
+    others = F.slice(F.filter(F.coalesce("best", F.array().cast("array<bigint>")), lambda m: F.pmod(-m, F.lit(1 << 32)) != F.col("number")), 1, k)
     # One more than k, as a user may be among them.
-    nearest = F.row_number().over(Window.partitionBy("friend").orderBy("candidate"))
-    first = others.select("friend", "candidate", nearest.alias("n")).where(F.col("n") <= k + 1)
-    top = best(edges.join(first, "friend").where("id != candidate").select("id", "candidate").distinct())
-    done, step = 0, 4
-    while True:
-        last = top.where(F.col("rank") == k).select("id", F.col("shared").alias("bound"), F.col("candidate").alias("last"))
-        open_places = (ordered.where(F.col("place") > done).join(last, "id", "left")
-                       .where(F.col("left") >= F.greatest(F.lit(2), F.coalesce("bound", F.lit(2)))))
-        if open_places.isEmpty():
-            return top.select("id", "candidate", "shared", F.col("rank").cast("int").alias("rank"))
-        most = F.least("left", "other_left")
-        better = F.col("bound").isNull() | (most > F.col("bound")) | ((most == F.col("bound")) & (F.col("candidate") < F.col("last")))
-        pairs = (open_places.where(F.col("place") <= done + step).join(others.where("other_left > 1"), "friend")
-                 .where((F.col("id") != F.col("candidate")) & better).select("id", "candidate").distinct())
-        top = best(pairs, top)
-        done, step = done + step, step * 4
+    users = saved(users.join(_popular_matches(users, k + 1), "bits_0", "left").withColumn("best", others)
+                  .withColumn("bound", F.when(F.size("best") == k, F.element_at("best", -1)).otherwise(0)), "shared-friends")
+    heads = (users.select("number", "bits_0", "bound", "rest", F.posexplode("rest").alias("place", "friend"))
+             .select("number", "bits_0", "bound", "friend", F.slice("rest", F.col("place") + 1, F.size("rest")).alias("rest"))
+             .where(_keys(F.size("rest") + F.bit_count("bits_0"), F.lit(0)) > F.col("bound")))
+    both, common = _popular(heads, "x.", "y."), F.array(F.array_intersect("x.rest", "y.rest"))
+
+    def better(shared: Column) -> Column:
+        return (_keys(shared, F.col("y.number")) > F.col("x.bound")) | (_keys(shared, F.col("x.number")) > F.col("y.bound"))
+
+    # Read through lambdas, the long code of array_intersect stays out of the loop over pairs, as in shared_friend_pairs.
+    met = (heads.alias("x").join(heads.alias("y"), "friend")
+           .where((F.col("x.number") < F.col("y.number")) & better(both + F.least(F.size("x.rest"), F.size("y.rest")))
+                  & F.exists(common, lambda c: better(both + F.size(c))))
+           .select(F.col("x.number").alias("a"), F.col("y.number").alias("b"), F.col("x.bound").alias("bound_a"), F.col("y.bound").alias("bound_b"),
+                   (both + F.transform(common, F.size)[0]).alias("shared")))
+    ways = F.array(*[F.struct(F.col(u).alias("number"), _keys(F.col("shared"), F.col(v)).alias("key"), F.col(f"bound_{u}").alias("bound")) for u, v in ("ab", "ba")])
+    found = (met.select(F.explode(ways).alias("m")).where("m.key > m.bound").select("m.number", "m.key")
+             .union(users.select("number", F.explode("best").alias("key"))))
+    # Two users meet at each account that they share; only the first time, all of these are counted.
+    shared, candidate = F.ceil(F.col("key") / (1 << 32)), F.pmod(-F.col("key"), F.lit(1 << 32)).cast("int")
+    pairs = found.select("number", candidate.alias("other"), shared.alias("shared")).groupBy("number", "other").agg(F.max("shared").alias("shared"))
+    place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("shared"), "other"))
+    names = users.select("number", "id")
+    return (pairs.withColumn("rank", place).where(F.col("rank") <= k).join(names, "number")
+            .join(names.select(F.col("number").alias("other"), F.col("id").alias("candidate")), "other")
+            .select("id", "candidate", "shared", F.col("rank").cast("int").alias("rank")))

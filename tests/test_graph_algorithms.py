@@ -131,3 +131,34 @@ def test_rank_reads_the_edges_once(spark):
     assert I.pagerank(edges.where("friend IS NOT NULL")).count() == len({x for e in rows if e[0] != e[1] for x in e})
     # The filters may each call the function again for a row, but no step reads the edges anew.
     assert seen.value <= 2 * len(rows)
+
+
+def best_matches(edges, k=5):
+    """For each user the others who share most friends, from all pairs."""
+    follows = collections.defaultdict(set)
+    for u, f in edges:
+        follows[u].add(f)
+    rows = set()
+    for u in follows:
+        shared = sorted((-len(follows[u] & follows[v]), v) for v in follows if v != u and follows[u] & follows[v])
+        rows |= {(u, v, -n, rank + 1) for rank, (n, v) in enumerate(shared[:k])}
+    return rows
+
+
+def test_recommendations_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(G, "BLOCK_USERS", 4)
+    rng = random.Random(8)
+    # Made-up users: most friends are among a few popular accounts, some among hundreds of others.
+    edges = {(f"u{u:03}", f"p{min(89, int(rng.expovariate(0.08)))}") for u in range(300) for _ in range(rng.randint(0, 25))}
+    edges |= {(f"u{u:03}", f"r{rng.randrange(400)}") for u in range(300) for _ in range(rng.randint(0, 12))} | {("alone", "x")}
+    got = G.shared_friend_recommendations(spark.createDataFrame(sorted(edges), "id string, friend string")).collect()
+    assert len(got) == len({(r.id, r["rank"]) for r in got})
+    assert {tuple(r) for r in got} == best_matches(edges)
+
+
+def test_recommendations_where_all_follow_the_same_accounts(spark):
+    # Made-up users who follow three of eight accounts: 30,000 of them make 400 million pairs, far more than fit on a disk with their lists.
+    edges = spark.range(30000).selectExpr("format_string('%05d', id) AS id", "explode(array(id % 8, (id + 1) % 8, (id + 3) % 8)) AS friend")
+    got = G.shared_friend_recommendations(edges.selectExpr("id", "CAST(friend AS string) AS friend"))
+    assert {tuple(r) for r in got.where("id = '00009'").collect()} == {
+        ("00009", f"{1 + 8 * n:05}", 3, place + 1) for place, n in enumerate([0, 2, 3, 4, 5])}
