@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from feedscope.operators import communities
 from feedscope.operators.communities import follow_communities
 
 
@@ -38,3 +39,18 @@ def test_planted_communities(spark):
 def test_no_links(spark):
     rows = [("a", "a"), (None, "b"), ("c", None)]
     assert follow_communities(spark.createDataFrame(rows, "id string, friend string")).count() == 0
+
+
+def test_turns_move_numbers_and_not_ids(spark, monkeypatch):
+    turns = []
+
+    def saved(df, job, keep=communities.saved):
+        if "moved" in df.columns:
+            turns.append((dict(df.dtypes), df._jdf.queryExecution().optimizedPlan().toString()))
+        return keep(df, job)
+
+    monkeypatch.setattr(communities, "saved", saved)
+    edges = [(f"{c}{i}", f"{c}{j}") for c in "ab" for i in range(5) for j in range(i)] + [("a0", "b0")]
+    assert follow_communities(spark.createDataFrame(edges, "id string, friend string")).count() == 10
+    # Links stay where they are kept: a turn reads them from there.
+    assert turns and all("string" not in types.values() and "InMemoryRelation" in plan for types, plan in turns)
