@@ -126,7 +126,8 @@ def als_recommendations(edges: DataFrame, targets: DataFrame, k: int = 10, rank:
     their largest out-degree, which always leaves ``k`` unfollowed candidates
     when there are as many.
     """
-    e = edges.where(F.col("id") != F.col("friend"))
+    # Written once, as five steps read the edges.
+    e = saved(edges.where(F.col("id") != F.col("friend")).select("id", "friend"), "follow-model")
     users = reliable_checkpoint(dense_index(e.select("id")))
     items = reliable_checkpoint(dense_index(e.select(F.col("friend").alias("id"))))
     train = (e.join(users.withColumnRenamed("idx", "u"), "id")

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from feedscope.operators.similarity import als_recommendations, dense_index, near_duplicate_groups
 
 # Made-up posts: two templates with small edits, and unrelated texts.
@@ -116,3 +118,19 @@ def test_only_similar_texts_group(spark):
     sizes = [*group.values()]
     assert got == {i: (g, sizes.count(g)) for i, g in group.items() if sizes.count(g) > 1}
     assert got["x29"] == ("x00", 30) and "w0" not in got
+
+
+def test_als_reads_the_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(friend):
+        seen.add(1)
+        return friend
+
+    # Made-up graph: each user follows seven of thirty accounts.
+    rows = [(f"u{u}", f"a{(u * u + 3 * n) % 30}") for u in range(40) for n in range(7)]
+    edges = spark.createDataFrame(rows, "id string, friend string").withColumn("friend", F.udf(count, "string")("friend"))
+    recs = als_recommendations(edges, spark.createDataFrame([("u1",)], "id string"), k=3)
+    assert recs.count() == 3
+    # The filter may call the function again for a row, but no step reads the edges anew.
+    assert seen.value <= 2 * len(rows)
