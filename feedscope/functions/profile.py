@@ -33,7 +33,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(value: Column | str) -> Column:
     """Remove one trailing carriage return (CRLF exports)."""
-    return F.regexp_replace(_col(value), r"\r\z", "")
+    v = _col(value)
+    return F.when(v.endswith("\r"), F.substr(v, F.lit(1), F.length(v) - 1)).otherwise(v)
 
 
 def trim_space(c: Column) -> Column:

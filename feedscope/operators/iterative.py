@@ -9,8 +9,11 @@ partially aggregated messages.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint, saved
@@ -45,6 +48,25 @@ def _weighted_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                  .select("src", "dst", (1.0 / F.col("deg")).alias("w"), F.coalesce("onward", F.lit(False)).alias("onward")), "ranks")
 
 
+def _products_of_changes(ys: list[str]) -> list[Column]:
+    """Sums over all nodes of the products of each two steps' changes, relative to the node's largest value."""
+    most = F.greatest(*[F.abs(y) for y in ys], F.lit(1e-300))
+    changes = [(F.col(b) - F.col(a)) / most for a, b in pairwise(ys)]
+    return [F.sum(one * other) for one, other in combinations_with_replacement(changes, 2)]
+
+
+def _shares(products: list[float]) -> list[float]:
+    """Shares of a block's vectors, adding to 1, whose mix changes least in a step (reduced rank extrapolation).
+
+    It comes much closer to the limit than the last vector does.
+    """
+    gram = np.zeros((STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT))
+    gram[np.triu_indices(STEPS_PER_CHECKPOINT)] = products
+    gram += np.triu(gram, 1).T
+    shares = np.linalg.solve(gram + np.eye(len(gram)) * 1e-14 * np.trace(gram), np.ones(len(gram)))
+    return (shares / shares.sum()).tolist()
+
+
 def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
                tol: float) -> DataFrame:
     """Stationary vector of the damped random walk on ``edges``.
@@ -70,38 +92,49 @@ def _rank_walk(edges: DataFrame, teleport: DataFrame | None, damping: float,
         nodes.join(targets.withColumn("b", start), "id", "left").select("number", F.coalesce("b", F.lit(0.0)).alias("b")))
     base = saved(base, "ranks")
     weighted = _weighted_edges(edges, nodes)
-    # The same number of partitions everywhere, so that no step shuffles the edges.
+    # As many partitions as any shuffle has, so that no step shuffles the edges.
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     onward = weighted.where("onward").select("src", "dst", "w").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    inner = (base.join(weighted.select(F.col("src").alias("number")).distinct(), "number", "left_semi")
-             .repartition(parts, "number").persist(StorageLevel.MEMORY_AND_DISK))
 
-    def step(own: DataFrame, along: DataFrame, y: DataFrame) -> DataFrame:
-        """Each step reads the previous vector once (for the messages) and the static base vector for every node's own term."""
-        messages = (along.join(y.select(F.col("number").alias("src"), "y"), "src")
-                    .groupBy(F.col("dst").alias("number")).agg(F.sum(F.col("y") * F.col("w")).alias("m")))
-        return own.join(messages, "number", "left").select("number", (F.col("b") + damping * F.coalesce("m", F.lit(0.0))).alias("y"))
+    def step(own: DataFrame, along: DataFrame, state: DataFrame, kept: tuple = ()) -> DataFrame:
+        """Every vector of ``state`` one step further, as y1, y2, ..., beside the ``kept`` columns of ``own``.
+
+        Each step reads the previous state once (for the messages) and ``own`` for every node's own term.
+        """
+        ys = state.columns[1:]
+        messages = (along.join(state.withColumnRenamed("number", "src"), "src").groupBy(F.col("dst").alias("number"))
+                    .agg(*[F.sum(F.col(y) * F.col("w")).alias(f"m{i}") for i, y in enumerate(ys, 1)]))
+        return own.join(messages, "number", "left").select(
+            "number", *kept, *[(F.col("b") + damping * F.coalesce(f"m{i}", F.lit(0.0))).alias(f"y{i}") for i in range(1, len(ys) + 1)])
 
     steps = _Steps()
-    y = steps.keep(inner.select("number", F.col("b").alias("y")))
+    last = f"y{STEPS_PER_CHECKPOINT}"
+    own = saved(base.join(weighted.select(F.col("src").alias("number")).distinct(), "number", "left_semi")
+                .withColumn("y0", F.col("b")), "ranks")
+    least = 2.0
     # The damped walk converges from any start; a node k hops away is reached in step k.
     while True:
-        z = y
-        for _ in range(STEPS_PER_CHECKPOINT):
-            z = step(inner, onward, z)
-        z = steps.keep(z)
-        change = (z.join(y.withColumnRenamed("y", "prev"), "number")
-                  .agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.greatest(F.col("y"), F.lit(1e-300))))
-                  .first()[0])
-        y = z
+        # The vectors of all steps so far move on together, so that a node ends with its own value in each of them.
+        block = own.select("number", "y0")
+        for _ in range(STEPS_PER_CHECKPOINT - 1):
+            block = step(own, onward, block, ("y0",))
+        block = steps.keep(step(own, onward, block, ("b", "y0")))
+        change, *products = block.agg(F.max(F.abs(F.col(last) - F.col("y0")) / F.greatest(last, F.lit(1e-300))),
+                                      *_products_of_changes(block.columns[2:])).first()
         if change is None or change < tol * STEPS_PER_CHECKPOINT:
             break
+        # Only a change halved since the last mix allows another, so plain steps finish the walk where mixing doesn't help.
+        start = F.col(last)
+        if change < least / 2:
+            least = change
+            start = sum(F.col(f"y{i}") * F.lit(share) for i, share in enumerate(_shares(products), 1))
+        own = block.select("number", "b", start.alias("y0"))
+    y = block.select("number", last)
     # Nodes without out-edges pass nothing on, so one last step gives them their part.
     y = saved(step(base, weighted, y), "ranks")
-    total = y.agg(F.sum("y")).first()[0] or 1.0
+    total = y.agg(F.sum("y1")).first()[0] or 1.0
     onward.unpersist()
-    inner.unpersist()
-    return nodes.join(y.where(F.col("y") > 0), "number").select("id", (F.col("y") / F.lit(total)).alias("rank"))
+    return nodes.join(y.where(F.col("y1") > 0), "number").select("id", (F.col("y1") / F.lit(total)).alias("rank"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:

@@ -21,7 +21,7 @@ from ..operators.iterative import pagerank
 from ..sources.archive import archive_posts, archive_row_kinds
 from ..sources.lexicon import clean_lexicon as clean_lexicon_rows
 from ..sources.lexicon import folded_lexicon_words, lexicon_words
-from ..sources.profiles import declared_followers, latest_profiles
+from ..sources.profiles import declared_followers, latest_names, latest_profiles
 from ..sources.tables import read_table
 from .graph import EDGES_CTE, EXPORTED_CTE, PROFILES_CTE, edges
 
@@ -477,7 +477,7 @@ def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     Mentioned names are resolved through the latest profile lines, matching
     screen names exactly; a name used by several accounts links to each.
     """
-    names = (latest_profiles(read_table(spark, data_dir, "profile_lines"))
+    names = (latest_names(read_table(spark, data_dir, "profile_lines"))
              .where(F.col("screen_name").isNotNull())
              .select(F.col("id").alias("friend"), F.col("screen_name").alias("name")))
     mentions = T.author_mentions(posts(spark, data_dir)).select(F.col("author_id").alias("id"), "name")

@@ -134,6 +134,15 @@ def latest_profiles(profile_lines: DataFrame) -> DataFrame:
     return latest_lines(parsed)
 
 
+def latest_names(profile_lines: DataFrame) -> DataFrame:
+    """``(id, screen_name)`` of :func:`latest_profiles`, without parsing the friend lists."""
+    line, fields = F.col("line"), F.col("fields")
+    name = F.when(F.size(fields) == 9, P.empty_to_null(P.trim_space(fields.getItem(1))))
+    lines = (data_lines(profile_lines).withColumn("fields", P.masked_fields(line))
+             .select(P.user_id(line).alias("id"), "file_name", "line_no", name.alias("screen_name")))
+    return latest_lines(lines).select("id", "screen_name")
+
+
 def declared_followers(profile_lines: DataFrame) -> DataFrame:
     """Per user id, the follower count declared on its latest line: the fourth
     masked field, trimmed, when it is all digits; otherwise 0."""

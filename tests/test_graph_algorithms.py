@@ -51,6 +51,16 @@ def test_pagerank_matches_power_iteration(spark, edges):
     assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-3
 
 
+def test_pagerank_settles_in_few_steps(spark, edges, monkeypatch):
+    keep, blocks = I.reliable_checkpoint, []
+    monkeypatch.setattr(I, "reliable_checkpoint", lambda df: blocks.append(df) or keep(df))
+    got = {r.id: r.rank for r in I.pagerank(edges).collect()}
+    want = brute_pagerank(random_edges())
+    assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-4
+    # Plain power iteration takes about twice as many steps.
+    assert len(blocks) <= 7
+
+
 def test_personalized_pagerank(spark, edges):
     src = spark.createDataFrame([("u01",), ("u02",)], "id string")
     got = {r.id: r.score for r in I.personalized_pagerank(edges, src).collect()}

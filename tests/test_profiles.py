@@ -36,6 +36,12 @@ def lines(spark):
     return spark.createDataFrame(LINES, "file_name string, line_no int, value string")
 
 
+def test_latest_names_are_those_of_the_latest_profiles(lines):
+    names = {(r.id, r.screen_name) for r in SP.latest_names(lines).collect()}
+    assert names == {(r.id, r.screen_name) for r in SP.latest_profiles(lines).collect()}
+    assert {("1", "ana"), ("6", None), ("8", "gus"), ("9", None)} <= names
+
+
 def test_edges_take_friends_from_last_group(spark, lines):
     edges = {(r.id, r.friend) for r in SP.follow_edges(lines).collect()}
     assert ("7", "10") in edges and ("7", "t7") not in edges
